@@ -28,9 +28,9 @@ def top_k_per_group(
     w1 = Window.partitionBy(*group, "__bucket").orderBy(*order)
     pre = (
         df.withColumn("__bucket", bucket)
-        .withColumn("__r", F.row_number().over(w1))
-        .where(F.col("__r") <= k)
-        .drop("__r", "__bucket")
+        .withColumn("__bucket_rank", F.row_number().over(w1))
+        .where(F.col("__bucket_rank") <= k)
+        .drop("__bucket_rank", "__bucket")
     )
     w2 = Window.partitionBy(*group).orderBy(*order)
     return pre.withColumn(rank_col, F.row_number().over(w2).cast("int")).where(
