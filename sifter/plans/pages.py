@@ -31,7 +31,7 @@ from sifter.operators.links import assign_sites, dedup_requests as dedup_of
 from sifter.operators.links import follow_links as follow_of
 from sifter.operators.links import resolve_hrefs as resolve_of
 from sifter.operators.ordering import renumber
-from sifter.sources.captures import SUCCESS, capture_link, latest_captures as latest_of
+from sifter.sources.captures import is_success, capture_link, latest_captures as latest_of
 from sifter.sources.captures import scan_captures as scan_of
 from sifter.sources.captures import with_url_key
 from sifter.sources.tables import Store
@@ -105,7 +105,7 @@ def seed_keys(spark: SparkSession, base: str) -> DataFrame:
     s = Store(spark, base)
     starts = with_url_key(s.start_urls.select("start_id", "site_id", "kind", "url"))
     ok = (
-        with_url_key(s.captures.where(SUCCESS).select("url"))
+        with_url_key(s.captures.where(is_success()).select("url"))
         .select("url_key")
         .where(F.col("url_key").isNotNull())
         .distinct()
@@ -298,8 +298,8 @@ def ad_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     """Per ad key: first and last 2xx sighting, first later 404, capture count."""
     rows = _ad_captures(_captures(spark, base))
     span = rows.groupBy("url_key").agg(
-        F.min(F.when(SUCCESS, F.col("fetched_at"))).alias("first_seen"),
-        F.max(F.when(SUCCESS, F.col("fetched_at"))).alias("last_seen"),
+        F.min(F.when(is_success(), F.col("fetched_at"))).alias("first_seen"),
+        F.max(F.when(is_success(), F.col("fetched_at"))).alias("last_seen"),
         F.count(F.lit(1)).alias("captures"),
     ).where(F.col("first_seen").isNotNull())
     gone = (
@@ -317,7 +317,7 @@ def ad_lifetimes(spark: SparkSession, base: str) -> DataFrame:
 
 def new_ads_per_day(spark: SparkSession, base: str) -> DataFrame:
     """Ads first seen per host and UTC day (by fetch time, late rows included)."""
-    rows = _ad_captures(_captures(spark, base)).where(SUCCESS)
+    rows = _ad_captures(_captures(spark, base)).where(is_success())
     first = rows.groupBy("url_key").agg(F.min("fetched_at").alias("first_seen"))
     first = with_url_columns(first, "url_key", {"host": "host"})
     return first.groupBy("host", utc_day(F.col("first_seen")).alias("day")).agg(
@@ -344,7 +344,7 @@ def front_page_churn(spark: SparkSession, base: str, front_url: str = FRONT_PAGE
         .select("url_key")
     )
     rows = with_url_key(
-        caps.where(SUCCESS).select("page_id", "url", "final_url", "fetched_at", "html")
+        caps.where(is_success()).select("page_id", "url", "final_url", "fetched_at", "html")
     ).join(front, "url_key", "left_semi")
     rows = rows.dropDuplicates(["page_id"]).withColumn("link", capture_link())
     ex = extract_fields(rows, (AD_LINKS,), keep=("page_id", "fetched_at"))

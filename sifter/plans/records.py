@@ -18,7 +18,7 @@ from sifter.plans.crawl import Crawl
 from sifter.plans.pages import is_ad_key
 from sifter.session import scratch_path
 from sifter.sources import feeds
-from sifter.sources.captures import SUCCESS, capture_link, with_url_key
+from sifter.sources.captures import is_success, capture_link, with_url_key
 from sifter.sources.tables import Store
 
 # -- feed exports -------------------------------------------------------------
@@ -176,7 +176,7 @@ def current_contacts(captures: DataFrame, keys: DataFrame) -> DataFrame:
     rows = with_url_key(
         captures.select("page_id", "url", "final_url", "status", "fetched_at", "html")
     ).join(keys.select("url_key").distinct(), "url_key", "left_semi")
-    latest = rows.where(SUCCESS).groupBy("url_key").agg(
+    latest = rows.where(is_success()).groupBy("url_key").agg(
         F.max(F.struct("fetched_at", "page_id")).alias("best")
     )
     chosen = rows.join(
@@ -255,7 +255,7 @@ def upsert_contacts(spark: SparkSession, base: str) -> DataFrame:
 def contact_history_of(captures: DataFrame) -> DataFrame:
     """Periods of unchanged (name, category, number) per ad key, over its 2xx captures."""
     rows = with_url_key(
-        captures.where(SUCCESS).select("page_id", "url", "fetched_at", "html")
+        captures.where(is_success()).select("page_id", "url", "fetched_at", "html")
     ).where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key")))
     rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
     fields = extract_fields(rows, CONTACT_FIELDS, keep=("url_key", "page_id", "fetched_at"), base_col=None)

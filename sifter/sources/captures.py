@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 
 from sifter.functions.urls import strip_fragment, with_url_columns
 
-SUCCESS = F.col("status").between(200, 299)
+
+
+def is_success():
+    """2xx status; NULL or any other status is not a success."""
+    return F.col("status").between(200, 299)
 
 
 def with_url_key(captures: DataFrame, src: str = "url", dst: str = "url_key") -> DataFrame:
@@ -37,7 +41,7 @@ def scan_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
     Only 2xx rows count; the status filter reaches the parquet scan.
     """
     cols = ["page_id", "url", "final_url", "fetched_at"] + (["html"] if with_html else [])
-    ok = with_url_key(captures.where(SUCCESS).select(*cols)).where(F.col("url_key").isNotNull())
+    ok = with_url_key(captures.where(is_success()).select(*cols)).where(F.col("url_key").isNotNull())
     chosen = ok.groupBy("url_key").agg(F.min(F.struct(*cols)).alias("c"))
     out = [
         "url_key",
@@ -54,7 +58,7 @@ def scan_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
 def captured_keys(captures: DataFrame) -> DataFrame:
     """URL keys that have a successful capture (narrow: reads url and status)."""
     return (
-        with_url_key(captures.where(SUCCESS).select("url"))
+        with_url_key(captures.where(is_success()).select("url"))
         .select("url_key")
         .where(F.col("url_key").isNotNull())
         .distinct()
@@ -70,7 +74,7 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     keyed = with_url_key(captures.select("page_id", "status", "fetched_at", "url")).where(
         F.col("url_key").isNotNull()
     )
-    ok = SUCCESS
+    ok = is_success()
     agg = keyed.groupBy("url_key").agg(
         F.max(F.when(ok, F.struct("fetched_at", "page_id"))).alias("best"),
         F.count_distinct("page_id").alias("captures"),
