@@ -155,6 +155,7 @@ def extract_fields(
     keep: Sequence[str] = ("url_key",),
     html_col: str = "html",
     base_col: str | None = "link",
+    spread_input: bool = True,
 ) -> DataFrame:
     """One column per declared field, computed from one parse per page.
 
@@ -167,7 +168,9 @@ def extract_fields(
     keep = tuple(keep)
     fields = tuple(fields)
     need = list(dict.fromkeys(list(keep) + [html_col] + ([base_col] if base_col else [])))
-    src = spread(pages.select(*need))
+    src = pages.select(*need)
+    if spread_input and not src.isStreaming:
+        src = spread(src)
     in_schema = {f.name: f for f in src.schema.fields}
     out_schema = T.StructType(
         [T.StructField(k, in_schema[k].dataType, True) for k in keep] + _field_types(fields)
