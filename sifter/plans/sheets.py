@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from sifter.functions.phones import WHITESPACE_CLASS, explode_phones, is_blank, split_number
 from sifter.operators.ordering import renumber
+from sifter.session import scratch_path
+from sifter.sources.workbooks import MAX_SHEET_ROWS, read_workbooks, write_workbooks
 from sifter.sources.tables import Store
 
 SHEET_COLUMNS = ("link", "name", "category", "number", "price")
@@ -126,7 +128,57 @@ def sheet_phone_quality(spark: SparkSession, base: str) -> DataFrame:
     return sheet_phone_quality_of(explode_phones(rows, "__phones"))
 
 
+OUTPUT_COLUMNS = ("link", "name", "category", "number", "price", "phone")
+
+
+def clean(rows: DataFrame) -> DataFrame:
+    """Sheet rows (file_name, row_num, sheet columns) split, exploded, renumbered."""
+    rows = explode_phones(rows.withColumn("__phones", split_number("number")), "__phones")
+    rows = renumber(rows, ["file_name", "row_num", "phone_pos"], "row_id")
+    return rows.select("file_name", "row_num", *SHEET_COLUMNS, "phone_pos", "phone", "row_id")
+
+
+def clean_contact_workbooks(
+    spark: SparkSession, src: str, dst: str, max_rows: int = MAX_SHEET_ROWS
+) -> DataFrame:
+    """The cleaning job on workbook files: read first sheets, one row per phone, write.
+
+    Reads every workbook under ``src`` (first sheet, header row 1, markers as
+    NULL), gives each phone its own row numbered in source order, writes
+    workbooks of at most ``max_rows`` rows under ``dst`` and returns the rows.
+    """
+    rows = read_workbooks(spark, src, SHEET_COLUMNS, NA_MARKERS)
+    cleaned = clean(rows)
+    staged = scratch_path(spark, "cleaned")
+    cleaned.write.parquet(staged)
+    cleaned = spark.read.schema(cleaned.schema).parquet(staged)
+    write_workbooks(cleaned, dst, OUTPUT_COLUMNS, order_col="row_id", max_rows=max_rows)
+    return cleaned
+
+
+def clean_contact_sheets(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """The cleaning job over the contact_sheets table, writing workbooks to ``dst``."""
+    cleaned = clean_rows(Store(spark, base).contact_sheets)
+    staged = scratch_path(spark, "cleaned")
+    cleaned.write.parquet(staged)
+    cleaned = spark.read.schema(cleaned.schema).parquet(staged)
+    write_workbooks(cleaned, dst or scratch_path(spark, "clean-workbooks"), OUTPUT_COLUMNS, "row_id")
+    return cleaned
+
+
+def write_contact_workbooks(
+    spark: SparkSession, base: str, max_rows: int = MAX_SHEET_ROWS, dst: str | None = None
+) -> DataFrame:
+    """Write the cleaned rows as workbooks and return what reads back from them."""
+    dst = dst or scratch_path(spark, "workbooks")
+    write_workbooks(clean_rows(Store(spark, base).contact_sheets), dst, OUTPUT_COLUMNS, "row_id", max_rows)
+    return read_workbooks(spark, dst, OUTPUT_COLUMNS).select(*OUTPUT_COLUMNS)
+
+
 __all__ = [
+    "clean_contact_sheets",
+    "clean_contact_workbooks",
+    "write_contact_workbooks",
     "NA_MARKERS",
     "WHITESPACE_CLASS",
     "clean_rows",
