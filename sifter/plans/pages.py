@@ -417,3 +417,19 @@ def approx_html_size_quantiles(spark: SparkSession, base: str) -> DataFrame:
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+# -- SQL statements of the same results, for checking with another engine ------
+
+DUPLICATE_CAPTURES_SQL = """
+SELECT page_id, count(*) AS copies FROM captures GROUP BY page_id HAVING count(*) > 1
+"""
+
+LATE_CAPTURE_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT page_id, fetched_at, ingested_at FROM captures)
+SELECT DATE '1970-01-01' + CAST(floor(epoch(fetched_at) / 86400) AS INTEGER) AS day,
+       count(*) AS captures,
+       sum(CASE WHEN epoch_us(ingested_at) - epoch_us(fetched_at) > 3600000000 THEN 1 ELSE 0 END) AS late,
+       CAST(floor(max(epoch_us(ingested_at) - epoch_us(fetched_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM d GROUP BY 1
+"""

@@ -188,3 +188,40 @@ __all__ = [
     "repeated_sheet_rows",
     "sheet_phone_quality",
 ]
+
+# -- SQL statements of the same results, for checking with another engine ------
+
+_MARKERS_SQL = ", ".join("'" + m.replace("'", "''") + "'" for m in NA_MARKERS)
+_FIRST_SHEET_SQL = f"""
+SELECT DISTINCT file_name, row_num,
+  {", ".join(f"CASE WHEN {c} IN ({_MARKERS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in SHEET_COLUMNS)}
+FROM contact_sheets WHERE sheet_index = 0
+"""
+
+READ_CONTACT_SHEETS_SQL = _FIRST_SHEET_SQL
+
+SPLIT_PHONES_SQL = f"""
+SELECT file_name, row_num, number,
+       string_split_regex(number, ',[\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]*') AS phones
+FROM ({_FIRST_SHEET_SQL})
+"""
+
+EXPLODE_PHONES_SQL = f"""
+WITH s AS ({SPLIT_PHONES_SQL})
+SELECT file_name, row_num, CAST(i AS INTEGER) AS phone_pos,
+       CASE WHEN phones IS NULL THEN NULL ELSE phones[i + 1] END AS phone
+FROM s, LATERAL (SELECT unnest(range(CASE WHEN phones IS NULL THEN 1 ELSE len(phones) END)) AS i)
+"""
+
+RENUMBER_ROWS_SQL = f"""
+SELECT file_name, row_num, phone_pos,
+       row_number() OVER (ORDER BY file_name, row_num, phone_pos) - 1 AS row_id
+FROM ({EXPLODE_PHONES_SQL})
+"""
+
+REPEATED_SHEET_ROWS_SQL = """
+WITH r AS (SELECT file_name, sheet_index, row_num, count(*) AS n FROM contact_sheets
+           GROUP BY file_name, sheet_index, row_num)
+SELECT file_name, sheet_index, count(*) AS rows, sum(n - 1) AS extra_copies
+FROM r GROUP BY file_name, sheet_index HAVING sum(n - 1) >= 1
+"""
