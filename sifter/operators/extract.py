@@ -92,13 +92,36 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
     return pa.string()
 
 
-def _extractor(fields: tuple, keep: tuple, html_col: str, base_col: str | None, out_schema: T.StructType):
+def _first_rows(batch: pa.RecordBatch, key_col: str, order_col: str) -> pa.RecordBatch:
+    """Rows of ``batch`` with the smallest ``order_col`` per ``key_col``."""
+    keys = batch.column(key_col).to_pylist()
+    orders = batch.column(order_col).to_pylist()
+    best: dict = {}
+    for i, (k, o) in enumerate(zip(keys, orders)):
+        j = best.get(k)
+        if j is None or o < orders[j]:
+            best[k] = i
+    if len(best) == len(keys):
+        return batch
+    return batch.take(pa.array(sorted(best.values()), pa.int64()))
+
+
+def _extractor(
+    fields: tuple,
+    keep: tuple,
+    html_col: str,
+    base_col: str | None,
+    out_schema: T.StructType,
+    first_per: tuple | None = None,
+):
     arrow_fields = []
     for sf in out_schema.fields:
         arrow_fields.append((sf.name, sf.dataType))
 
     def run(batches: Iterable[pa.RecordBatch]):
         for batch in batches:
+            if first_per:
+                batch = _first_rows(batch, *first_per)
             htmls = batch.column(html_col).to_pylist()
             bases = batch.column(base_col).to_pylist() if base_col else [None] * len(htmls)
             cols: dict[str, list] = {}
@@ -156,6 +179,7 @@ def extract_fields(
     html_col: str = "html",
     base_col: str | None = "link",
     spread_input: bool = True,
+    first_per: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One column per declared field, computed from one parse per page.
 
@@ -163,11 +187,16 @@ def extract_fields(
     ``<name>_target``: the value resolved (RFC 3986) against the page's base,
     which is its first ``<base href>`` resolved against ``base_col``, else
     ``base_col`` itself; unresolvable or non-http(s) results are NULL.
+
+    ``first_per=(key, order)`` parses, within each Arrow batch, only the row
+    with the smallest ``order`` per ``key`` (a map-side partial choice; the
+    caller still chooses across batches).
     """
     ship_package(pages.sparkSession)
     keep = tuple(keep)
     fields = tuple(fields)
-    need = list(dict.fromkeys(list(keep) + [html_col] + ([base_col] if base_col else [])))
+    extra = list(first_per) if first_per else []
+    need = list(dict.fromkeys(list(keep) + [html_col] + ([base_col] if base_col else []) + extra))
     src = pages.select(*need)
     if spread_input and not src.isStreaming:
         src = spread(src)
@@ -175,7 +204,7 @@ def extract_fields(
     out_schema = T.StructType(
         [T.StructField(k, in_schema[k].dataType, True) for k in keep] + _field_types(fields)
     )
-    fn = _extractor(fields, keep, html_col, base_col, out_schema)
+    fn = _extractor(fields, keep, html_col, base_col, out_schema, tuple(first_per) if first_per else None)
     return src.mapInArrow(fn, out_schema)
 
 

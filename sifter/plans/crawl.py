@@ -37,7 +37,7 @@ from sifter.operators.links import assign_sites
 from sifter.operators.ranking import top_k_per_group
 from sifter.operators.traverse import walk_pagination
 from sifter.session import cut_lineage
-from sifter.sources.captures import scan_captures
+from sifter.sources.captures import parse_chosen, scan_captures
 from sifter.sources.tables import Store
 
 
@@ -75,11 +75,7 @@ class Crawl:
     @cached_property
     def parsed(self) -> DataFrame:
         """Every chosen page parsed once: anchors, next link and contact fields."""
-        out = extract_fields(
-            self.scan,
-            LISTING_FIELDS + CONTACT_FIELDS,
-            keep=("url_key", "page_id", "link"),
-        )
+        out = parse_chosen(self.captures, LISTING_FIELDS + CONTACT_FIELDS)
         return cut_lineage(out, "parsed")
 
     @cached_property

@@ -55,6 +55,31 @@ def scan_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
     return chosen.select(*out)
 
 
+def parse_chosen(captures: DataFrame, fields, keep=("url_key", "page_id", "link"), key_filter=None) -> DataFrame:
+    """Fields of each URL key's chosen capture, parsed before any shuffle.
+
+    Successful captures are parsed where they are read (a narrow
+    ``mapInArrow``, repeated keys collapsed within each Arrow batch), and
+    the first capture per key is then chosen among the compact parsed rows.
+    The HTML is never shuffled: only extracted fields cross the network.
+    ``key_filter`` (a Column on url_key) narrows the pages before parsing.
+    """
+    from sifter.operators.extract import extract_fields
+
+    ok = with_url_key(
+        captures.where(is_success()).select("page_id", "url", "final_url", "fetched_at", "html")
+    ).where(F.col("url_key").isNotNull())
+    if key_filter is not None:
+        ok = ok.where(key_filter)
+    ok = ok.withColumn("link", capture_link()).withColumn("html", F.coalesce(F.col("html"), F.lit("")))
+    keep_all = tuple(dict.fromkeys(("url_key", "page_id", *keep)))
+    parsed = extract_fields(ok, fields, keep=keep_all, first_per=("url_key", "page_id"))
+    value_cols = [c for c in parsed.columns if c not in ("url_key", "page_id")]
+    chosen = parsed.groupBy("url_key").agg(F.min(F.struct("page_id", *value_cols)).alias("c"))
+    out = chosen.select("url_key", "c.page_id", *[F.col(f"c.{c}").alias(c) for c in value_cols])
+    return out.select(*keep_all, *[c for c in value_cols if c not in keep_all])
+
+
 def captured_keys(captures: DataFrame) -> DataFrame:
     """URL keys that have a successful capture (narrow: reads url and status)."""
     return (
