@@ -32,6 +32,7 @@ from sifter.operators.links import follow_links as follow_of
 from sifter.operators.links import resolve_hrefs as resolve_of
 from sifter.operators.ordering import renumber
 from sifter.sources.captures import is_success, capture_link, latest_captures as latest_of
+from sifter.sources.captures import parse_chosen
 from sifter.sources.captures import scan_captures as scan_of
 from sifter.sources.captures import with_url_key
 from sifter.sources.tables import Store
@@ -177,43 +178,41 @@ def _scan(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Exactly one contact record per chosen capture, NULLs where nothing matches."""
-    return extract_fields(_scan(spark, base), CONTACT_FIELDS, keep=("url_key", "link"))
+    return parse_chosen(_captures(spark, base), CONTACT_FIELDS, keep=("url_key", "link"))
 
 
 def extract_names(spark: SparkSession, base: str) -> DataFrame:
-    return extract_fields(_scan(spark, base), (NAME,), keep=("url_key",), base_col=None)
+    return parse_chosen(_captures(spark, base), (NAME,), keep=("url_key",))
 
 
 def extract_categories(spark: SparkSession, base: str) -> DataFrame:
-    return extract_fields(_scan(spark, base), (CATEGORY,), keep=("url_key",), base_col=None)
+    return parse_chosen(_captures(spark, base), (CATEGORY,), keep=("url_key",))
 
 
 def extract_numbers(spark: SparkSession, base: str) -> DataFrame:
-    return extract_fields(_scan(spark, base), (NUMBER,), keep=("url_key",), base_col=None)
+    return parse_chosen(_captures(spark, base), (NUMBER,), keep=("url_key",))
 
 
 def extract_page_fields(spark: SparkSession, base: str) -> DataFrame:
     """Several declared fields from one parse per page: title, contact fields, next link."""
-    out = extract_fields(
-        _scan(spark, base), (TITLE, NAME, CATEGORY, NUMBER, NEXT_LINK), keep=("url_key", "link")
-    )
+    out = parse_chosen(_captures(spark, base), (TITLE, NAME, CATEGORY, NUMBER, NEXT_LINK), keep=("url_key", "link"))
     return out.drop("next_href_target")
 
 
 def _ad_link_rows(spark: SparkSession, base: str) -> DataFrame:
-    ex = extract_fields(_scan(spark, base), (AD_LINKS,), keep=("url_key",))
+    ex = parse_chosen(_captures(spark, base), (AD_LINKS,), keep=("url_key",))
     return resolve_of(ex)
 
 
 def extract_ad_links(spark: SparkSession, base: str) -> DataFrame:
     """Every ad anchor href of every chosen capture, raw, in document order."""
-    ex = extract_fields(_scan(spark, base), (AD_LINKS,), keep=("url_key",), base_col=None)
-    return explode_values(ex, "ad_hrefs").select("url_key", "pos", "href")
+    ex = parse_chosen(_captures(spark, base), (AD_LINKS,), keep=("url_key",))
+    return explode_values(ex.drop("ad_hrefs_target"), "ad_hrefs").select("url_key", "pos", "href")
 
 
 def extract_next_links(spark: SparkSession, base: str) -> DataFrame:
     """Each chosen capture's next-page href, when it has a non-empty one."""
-    ex = extract_fields(_scan(spark, base), (NEXT_LINK,), keep=("url_key",), base_col=None)
+    ex = parse_chosen(_captures(spark, base), (NEXT_LINK,), keep=("url_key",))
     return ex.where(F.col("next_href").isNotNull()).select("url_key", "next_href")
 
 
@@ -225,8 +224,7 @@ def resolve_hrefs(spark: SparkSession, base: str) -> DataFrame:
 def filter_allowed_domains(spark: SparkSession, base: str) -> DataFrame:
     """Resolved ad links whose host the page's site may follow."""
     s = Store(spark, base)
-    scan = scan_of(s.captures)
-    ex = extract_fields(scan, (AD_LINKS,), keep=("url_key", "link"))
+    ex = parse_chosen(s.captures, (AD_LINKS,), keep=("url_key", "link"))
     rows = resolve_of(ex.select("url_key", "ad_hrefs", "ad_hrefs_target"))
     rows = rows.where(F.col("target").isNotNull())
     page = with_url_columns(ex.select("url_key", "link"), "link", {"host": "page_host"})
@@ -260,10 +258,9 @@ def dedup_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def follow_links(spark: SparkSession, base: str) -> DataFrame:
     """The chosen capture behind each deduplicated ad request."""
-    scan = _scan(spark, base)
-    ex = extract_fields(scan, (AD_LINKS,), keep=("url_key",))
+    ex = parse_chosen(_captures(spark, base), (AD_LINKS,), keep=("url_key", "page_id", "link"))
     requests = dedup_of(resolve_of(ex))
-    return follow_of(requests, scan.select("url_key", "page_id", "link"))
+    return follow_of(requests, ex.select("url_key", "page_id", "link"))
 
 
 # -- ad pages -----------------------------------------------------------------
@@ -274,7 +271,10 @@ def ad_pages(captures: DataFrame) -> DataFrame:
 
 
 def ad_contacts(captures: DataFrame) -> DataFrame:
-    return extract_fields(ad_pages(captures), CONTACT_FIELDS, keep=("url_key", "link"))
+    """Contact fields of every ad page's chosen capture (ad keys filtered before parsing)."""
+    return parse_chosen(
+        captures, CONTACT_FIELDS, keep=("url_key", "link"), key_filter=is_ad_key(F.col("url_key"))
+    )
 
 
 def ad_phone_rows_of(captures: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def parse_chosen(captures: DataFrame, fields, keep=("url_key", "page_id", "link"
     value_cols = [c for c in parsed.columns if c not in ("url_key", "page_id")]
     chosen = parsed.groupBy("url_key").agg(F.min(F.struct("page_id", *value_cols)).alias("c"))
     out = chosen.select("url_key", "c.page_id", *[F.col(f"c.{c}").alias(c) for c in value_cols])
-    return out.select(*keep_all, *[c for c in value_cols if c not in keep_all])
+    keep = tuple(keep)
+    return out.select(*keep, *[c for c in value_cols if c not in keep])
 
 
 def captured_keys(captures: DataFrame) -> DataFrame:
