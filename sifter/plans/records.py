@@ -252,11 +252,17 @@ def upsert_contacts(spark: SparkSession, base: str) -> DataFrame:
 
 # -- history -------------------------------------------------------------------------
 
-def contact_history_of(captures: DataFrame) -> DataFrame:
-    """Periods of unchanged (name, category, number) per ad key, over its 2xx captures."""
+def contact_history_of(captures: DataFrame, only_keys: DataFrame | None = None) -> DataFrame:
+    """Periods of unchanged (name, category, number) per ad key, over its 2xx captures.
+
+    ``only_keys`` (a url_key column) restricts the work to those keys before
+    any page is parsed.
+    """
     rows = with_url_key(
         captures.where(is_success()).select("page_id", "url", "fetched_at", "html")
     ).where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key")))
+    if only_keys is not None:
+        rows = rows.join(only_keys.select("url_key").distinct(), "url_key", "left_semi")
     rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
     fields = extract_fields(rows, CONTACT_FIELDS, keep=("url_key", "page_id", "fetched_at"), base_col=None)
     w = Window.partitionBy("url_key").orderBy("fetched_at", "page_id")
@@ -281,12 +287,42 @@ def contact_history_of(captures: DataFrame) -> DataFrame:
     )
 
 
+def extend_contact_history(captures: DataFrame, table: str) -> DataFrame:
+    """Create or extend the history table at ``table``; return its current version.
+
+    Each run records the latest ingested_at it has seen. A later run takes
+    the captures ingested after that mark, recomputes the history of only
+    the ad keys they touch (from all of those keys' captures, so late rows
+    land in the right period), and writes a new version that replaces those
+    keys' periods. A run with nothing new writes nothing.
+    """
+    spark = captures.sparkSession
+    versions = _versions(spark, table)
+    if not versions:
+        hist = contact_history_of(captures)
+        mark = captures.agg(F.max("ingested_at").alias("mark"))
+        nxt = 0
+    else:
+        last = versions[-1]
+        old_mark = spark.read.parquet(f"{table}/marks/version={last}").first()["mark"]
+        new = captures.where(F.col("ingested_at") > F.lit(old_mark))
+        touched = with_url_key(new.where(is_success()).select("url")).select("url_key").distinct()
+        if touched.limit(1).count() == 0:
+            return spark.read.parquet(f"{table}/version={last}")
+        old = spark.read.parquet(f"{table}/version={last}")
+        redo = contact_history_of(captures, only_keys=touched)
+        hist = old.join(touched, "url_key", "left_anti").unionByName(redo)
+        mark = captures.agg(F.max("ingested_at").alias("mark"))
+        nxt = last + 1
+    hist.write.parquet(f"{table}/version={nxt}")
+    mark.write.mode("overwrite").parquet(f"{table}/marks/version={nxt}")
+    return spark.read.parquet(f"{table}/version={nxt}")
+
+
 def contact_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    """History of each ad page's contact fields, written as a table later runs extend."""
+    """History of each ad page's contact fields, kept as a table later runs extend."""
     table = table or scratch_path(spark, "contact-history")
-    hist = contact_history_of(Store(spark, base).captures)
-    hist.write.mode("overwrite").parquet(table)
-    return spark.read.schema(hist.schema).parquet(table)
+    return extend_contact_history(Store(spark, base).captures, table)
 
 
 # -- advertisers -------------------------------------------------------------------------

@@ -12,8 +12,8 @@ Writing: a Python data source (``format("sifter_xlsx")``). Each task writes
 its rows, in order, to workbooks of at most ``max_rows`` data rows under
 hidden temporary names; the job commit renames them into place and an abort
 deletes them, so a failed write leaves no partial file visible. Every value
-is written as an inline string cell (leading zeros and '+' survive), NULL as
-an empty cell, with one header row and no index column. Output file names
+is written as an inline string cell (leading zeros and '+' survive), NULL and
+'' as an empty cell, with one header row and no index column. Output file names
 carry the first row's order number, so name order is row order when the
 input is range-partitioned on that order.
 
@@ -62,7 +62,7 @@ def _col_letter(i: int) -> str:
 
 
 def _cell(ref: str, value) -> str:
-    if value is None:
+    if value is None or value == "":
         return ""
     text = escape(_ILLEGAL_XML.sub("", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

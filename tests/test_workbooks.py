@@ -56,6 +56,9 @@ def test_round_trip_and_rollover(spark, scratch):
     assert len(files) >= 3 and not [f for f in os.listdir(out) if f.startswith("_tmp")]
     back = read_workbooks(spark, out, ["a", "b", "c"]).collect()
     assert sorted((r.a, r.b, r.c) for r in back) == sorted((a, b, c) for _, a, b, c in data)
+    blank = spark.createDataFrame([(0, "", None)], "row_id long, a string, b string")
+    write_workbooks(blank, os.path.join(scratch, "blank"), ["a", "b"], order_col="row_id")
+    assert [tuple(r)[2:] for r in read_workbooks(spark, os.path.join(scratch, "blank"), ["a", "b"]).collect()] == [(None, None)]
     firsts = []
     for f in files:
         rows = [r for r in back if r.file_name == f]
