@@ -38,6 +38,8 @@ from sifter.operators.ranking import top_k_per_group
 from sifter.operators.traverse import walk_pagination
 from sifter.session import cut_lineage
 from sifter.sources.captures import parse_chosen, scan_captures
+
+CRAWL_FIELDS = LISTING_FIELDS + CONTACT_FIELDS
 from sifter.sources.tables import Store
 
 
@@ -55,12 +57,15 @@ class Crawl:
         start_urls: DataFrame,
         sites: DataFrame,
         robots_files: DataFrame,
+        parsed: DataFrame | None = None,
     ):
         self.spark = spark
         self.captures = captures
         self.start_urls = start_urls
         self.sites = sites
         self.robots_files = robots_files
+        if parsed is not None:
+            self.__dict__["parsed"] = parsed
 
     @classmethod
     def from_store(cls, spark: SparkSession, base: str, captures: DataFrame | None = None) -> "Crawl":
@@ -74,8 +79,12 @@ class Crawl:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every chosen page parsed once: anchors, next link and contact fields."""
-        out = parse_chosen(self.captures, LISTING_FIELDS + CONTACT_FIELDS)
+        """Every chosen page parsed once: anchors, next link and contact fields.
+
+        A caller that keeps parsed pages (for example per ingestion batch)
+        can pass them to the constructor instead.
+        """
+        out = parse_chosen(self.captures, CRAWL_FIELDS)
         return cut_lineage(out, "parsed")
 
     @cached_property

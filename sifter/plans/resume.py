@@ -1,8 +1,11 @@
 """The crawl run in installments as captures are ingested.
 
-Captures are taken in batches by ``ingested_at``. After each batch the job
-writes the contact table of everything ingested so far and then a commit
-marker for that batch, both under a state folder on the shared filesystem.
+Captures are taken in batches by ``ingested_at``. Each batch parses only the
+captures it adds (stored per batch); the crawl then runs over the union of
+the parsed batches, choosing each key's first successful capture across
+them. After each batch the job writes the contact table of everything
+ingested so far and then a commit marker for that batch, all under a state
+folder on the shared filesystem.
 A restart reads the markers and continues after the last committed batch;
 a batch already committed is not applied again, and a batch interrupted
 before its marker is redone from scratch (its contact version is simply
@@ -16,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.plans.crawl import Crawl
+from sifter.plans.crawl import CRAWL_FIELDS, Crawl
 from sifter.session import scratch_path
+from sifter.sources.captures import parse_chosen
 from sifter.sources.tables import Store
 
 
@@ -35,6 +39,15 @@ def _committed(spark: SparkSession, state: str) -> set[int]:
     return done
 
 
+def choose_first(parsed: DataFrame) -> DataFrame:
+    """Per url_key, the parsed row of the smallest page_id across batches."""
+    values = [c for c in parsed.columns if c not in ("url_key", "page_id")]
+    chosen = parsed.groupBy("url_key").agg(F.min(F.struct("page_id", *values)).alias("c"))
+    return chosen.select("url_key", "c.page_id", *[F.col(f"c.{c}").alias(c) for c in values]).select(
+        *parsed.columns
+    )
+
+
 def batch_bounds(captures: DataFrame, batches: int) -> list:
     """Upper ingestion-time bounds of ``batches`` installments (the last is the max)."""
     qs = [i / batches for i in range(1, batches)]
@@ -61,9 +74,20 @@ def run_resumable_crawl(
             continue
         if stop_after is not None and applied >= stop_after:
             break
+        lower = bounds[i - 1] if i > 0 else None
+        window = F.col("ingested_at") <= F.lit(bound)
+        if lower is not None:
+            window = window & (F.col("ingested_at") > F.lit(lower))
+        fresh = parse_chosen(store.captures.where(window), CRAWL_FIELDS)
+        fresh.write.mode("overwrite").parquet(f"{state}/parsed/batch={i}")
+        parsed = choose_first(
+            spark.read.schema(fresh.schema).parquet(
+                *[f"{state}/parsed/batch={j}" for j in range(i + 1)]
+            )
+        )
         caps = store.captures.where(F.col("ingested_at") <= F.lit(bound))
-        contacts = Crawl(spark, caps, store.start_urls, store.sites, store.robots_files).contacts
-        contacts.write.mode("overwrite").parquet(f"{state}/contacts/batch={i}")
+        crawl = Crawl(spark, caps, store.start_urls, store.sites, store.robots_files, parsed=parsed)
+        crawl.contacts.write.mode("overwrite").parquet(f"{state}/contacts/batch={i}")
         spark.createDataFrame([(i, str(bound))], "batch int, bound string").write.mode("overwrite").parquet(
             f"{state}/commits/batch={i}"
         )
