@@ -7,12 +7,13 @@ root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.phones import WHITESPACE_CLASS, phone_rows
 from sifter.operators.components import connected_components
 from sifter.operators.extract import CONTACT_FIELDS, extract_fields
+from sifter.operators.periods import value_runs
 from sifter.operators.ranking import top_k_per_group
 from sifter.plans.crawl import Crawl
 from sifter.plans.pages import is_ad_key
@@ -265,25 +266,15 @@ def contact_history_of(captures: DataFrame, only_keys: DataFrame | None = None)
         rows = rows.join(only_keys.select("url_key").distinct(), "url_key", "left_semi")
     rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
     fields = extract_fields(rows, CONTACT_FIELDS, keep=("url_key", "page_id", "fetched_at"), base_col=None)
-    w = Window.partitionBy("url_key").orderBy("fetched_at", "page_id")
-    same = F.lit(True)
-    for c in ("name", "category", "number"):
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    starts = fields.withColumn("__new", F.when(same, 0).otherwise(1))
-    periods = starts.withColumn("__period", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    agg = periods.groupBy("url_key", "__period").agg(
-        F.min(F.struct("fetched_at", "page_id", "name", "category", "number")).alias("first"),
-        F.count(F.lit(1)).alias("captures"),
-    )
-    w2 = Window.partitionBy("url_key").orderBy("__period")
-    return agg.select(
+    runs = value_runs(fields, "url_key", ["fetched_at", "page_id"], ["name", "category", "number"])
+    return runs.select(
         "url_key",
-        F.col("first.fetched_at").alias("valid_from"),
-        F.lead(F.col("first.fetched_at")).over(w2).alias("valid_to"),
-        F.col("first.name").alias("name"),
-        F.col("first.category").alias("category"),
-        F.col("first.number").alias("number"),
-        "captures",
+        F.col("fetched_at").alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
+        "name",
+        "category",
+        "number",
+        F.col("rows").alias("captures"),
     )
 
 
