@@ -166,9 +166,9 @@ def spread(df: DataFrame) -> DataFrame:
     cheap; it keeps a single-file table from parsing on one core.
     """
     spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(2 * cores)
     return df
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the running context (``setCheckpointDir``) or the
     ``spark.checkpoint.dir`` setting. Jobs that cut lineage need it on a
-    filesystem every executor can reach, so its absence is an error rather
-    than a silent fallback to a machine-local folder.
+    filesystem every executor can reach, so on a cluster its absence is an
+    error; only a local-mode session gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if not found and sc.master.startswith("local"):
+            # One machine runs every task in local mode, so a fresh local
+            # folder is shared by all of them.
+            found = tempfile.mkdtemp(prefix="run-")
         if found:
             sc.setCheckpointDir(found)
             found = sc.getCheckpointDir() or found
