@@ -265,7 +265,10 @@ def walk_listings(spark: SparkSession, base: str) -> DataFrame:
 
 def broken_pagination(spark: SparkSession, base: str) -> DataFrame:
     """Reached listings whose next link cannot be followed, with the reason."""
-    c = _crawl(spark, base)
+    return broken_pagination_of(_crawl(spark, base))
+
+
+def broken_pagination_of(c: Crawl) -> DataFrame:
     rows = c.reached.select("site_id", "url_key").join(c.next_links, "url_key")
     rows = rows.join(c.site_rules, "site_id", "left")
     rows = rows.withColumn("on_site", host_allowed(F.col("next_host"), F.col("allowed_domains")))
@@ -285,7 +288,10 @@ def broken_pagination(spark: SparkSession, base: str) -> DataFrame:
 
 def unreachable_listings(spark: SparkSession, base: str) -> DataFrame:
     """Captured listing pages that no site's walk reaches."""
-    c = _crawl(spark, base)
+    return unreachable_listings_of(_crawl(spark, base))
+
+
+def unreachable_listings_of(c: Crawl) -> DataFrame:
     listings = c.parsed.where(
         (F.size("ad_hrefs") > 0) | F.col("next_href").isNotNull()
     ).select("url_key")

@@ -90,3 +90,16 @@ def test_laws_on_store(spark, sf001):
     assert c.contacts.select("site_id", "url_key").distinct().count() == c.contacts.count()
     reached = c.reached
     assert reached.select("site_id", "url_key").distinct().count() == reached.count()
+
+
+def test_reports_on_made_up_site(spark):
+    from sifter.plans import crawl as plans
+
+    c = made_up_store(spark)
+    # The unreachable listing (p=9) has no next link; the walk's last page
+    # links back to the first, which is captured and allowed, so nothing is broken.
+    assert plans.broken_pagination_of(c).count() == 0
+    starts = c.starts.collect()
+    assert [(r.allowed, r.captured) for r in starts] == [(True, True)]
+    unreachable = [r.url_key for r in plans.unreachable_listings_of(c).collect()]
+    assert unreachable == [f"{HOST}/list/?c=2&p=9"]

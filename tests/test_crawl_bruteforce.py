@@ -175,3 +175,15 @@ def test_crawl_matches_python(spark, data_dir, store):
     assert got_out == outcomes
     got = {(r.site_id, r.url_key): (r.link, r.name, r.category, r.number) for r in c.contacts.collect()}
     assert got == contacts
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_filter_robots_matches_python(spark, data_dir, store):
+    from sifter.plans.pages import filter_robots
+
+    base = f"{data_dir}/{store}"
+    robots = py_robots(rows(base, "robots_files"))
+    got = {r.url: r.allowed for r in filter_robots(spark, base).collect()}
+    assert got
+    for url, allowed in got.items():
+        assert allowed == py_allowed(robots, url, "contactbot"), url
