@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.functions.phones import WHITESPACE_CLASS, explode_phones, is_blank, split_number
+from sifter.functions.phones import explode_phones, is_blank, split_number
 from sifter.operators.ordering import renumber
 from sifter.session import scratch_path
 from sifter.sources.workbooks import MAX_SHEET_ROWS, read_workbooks, write_workbooks
@@ -180,7 +180,6 @@ __all__ = [
     "clean_contact_workbooks",
     "write_contact_workbooks",
     "NA_MARKERS",
-    "WHITESPACE_CLASS",
     "clean_rows",
     "first_sheet_rows",
     "read_contact_sheets",

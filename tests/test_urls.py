@@ -3,7 +3,6 @@
 import re
 
 import duckdb
-from pyspark.sql import functions as F
 
 from sifter.functions.urls import resolve_url, url_host, url_key, with_url_columns
 
