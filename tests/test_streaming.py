@@ -48,3 +48,43 @@ def test_late_rows_still_counted(spark, scratch):
     got = sorted((r.hour_start.hour, r.ads) for r in out.collect())
     assert got == [(10, 1), (11, 1)]
     assert out.agg(F.sum("ads")).first()[0] == 2
+
+
+def test_phone_rows_stream_equals_batch_cleaning(spark, sf001, scratch):
+    from sifter.plans.sheets import clean_rows
+    from sifter.sources.tables import CONTACT_SHEETS_SCHEMA, read_contact_sheets
+    from sifter.streaming.sheets import run_phone_rows
+
+    sheets = read_contact_sheets(spark, sf001)
+    src = os.path.join(scratch, "sheets")
+    halves = sheets.randomSplit([0.5, 0.5], seed=3)
+    halves[0].write.parquet(os.path.join(src, "a"))
+    sink, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    run_phone_rows(spark, os.path.join(src, "a"), sink, ckpt)
+    # The rest arrives later together with a second copy of the first half.
+    rest = halves[1].unionByName(halves[0])
+    rest.write.parquet(os.path.join(src, "b"))
+    for f in os.listdir(os.path.join(src, "b")):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(src, "b", f), os.path.join(src, "a", "late-" + f))
+    out = run_phone_rows(spark, os.path.join(src, "a"), sink, ckpt)
+    cols = ["file_name", "row_num", "link", "name", "category", "number", "price", "phone_pos", "phone"]
+    expected = clean_rows(spark.read.schema(CONTACT_SHEETS_SCHEMA).parquet(f"{sf001}/contact_sheets.parquet"))
+    assert sorted(map(tuple, out.select(*cols).collect())) == sorted(map(tuple, expected.select(*cols).collect()))
+
+
+def test_ad_contact_stream_equals_batch(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from sifter.operators.extract import CONTACT_FIELDS, extract_fields
+    from sifter.plans.pages import is_ad_key
+    from sifter.sources.captures import capture_link, with_url_key
+    from sifter.sources.tables import read_captures
+    from sifter.streaming.captures import run_ad_contacts
+
+    out = run_ad_contacts(spark, sf001, os.path.join(scratch, "o"), os.path.join(scratch, "c"), "captures.parquet")
+    caps = with_url_key(read_captures(spark, sf001).where(F.col("status").between(200, 299)))
+    caps = caps.where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key"))).dropDuplicates(["page_id"])
+    caps = caps.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("link", capture_link())
+    batch = extract_fields(caps, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None)
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.select(*out.columns).collect()))
