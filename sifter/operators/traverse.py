@@ -1,11 +1,12 @@
 """Reachability over next links by pointer doubling.
 
 Each listing has at most one next link, so the link graph is functional.
-Round ``k`` holds every node within ``2**k - 1`` steps of a start at its
-smallest depth, plus a jump table mapping each node to the node ``2**k``
-steps ahead. Extending the reached set by one jump and doubling the jump
-table (a self-join) covers chains of length ``n`` in ``log2(n) + 1`` rounds;
-a round that adds no node ends the walk, which also ends cycles.
+After round ``k`` the reached set holds every node within ``4**k - 1``
+steps of a start, at its smallest depth, and the jump table maps each node
+to the node ``4**k`` steps ahead. A round extends the reached set by one,
+two and three jumps and composes the table with itself twice (self-joins),
+so chains of length ``n`` take about ``log4(n) + 1`` rounds; a round that
+adds no node ends the walk, which also ends cycles.
 
 The reached set and the jump table are kept as one tagged state table that
 is written once per round to the shared checkpoint folder, so plans stay
@@ -34,6 +35,28 @@ def _write_state(state: DataFrame, name: str) -> tuple[DataFrame, int]:
     return spark.read.schema(state.schema).parquet(path), int(reached)
 
 
+def _compose(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Jump table x followed by y: (e, a, b) with a -x-> m -y-> b."""
+    return (
+        x.alias("x")
+        .join(y.alias("y"), (F.col("x.e") == F.col("y.e")) & (F.col("x.b") == F.col("y.a")))
+        .select(F.col("x.e").alias("e"), F.col("x.a").alias("a"), F.col("y.b").alias("b"))
+    )
+
+
+def _extend(reached: DataFrame, table: DataFrame, steps: int) -> DataFrame:
+    return (
+        reached.alias("r")
+        .join(table.alias("j"), (F.col("r.e") == F.col("j.e")) & (F.col("r.a") == F.col("j.a")))
+        .select(
+            F.col("r.g").alias("g"),
+            F.col("r.e").alias("e"),
+            F.col("j.b").alias("a"),
+            (F.col("r.depth") + F.lit(steps)).alias("depth"),
+        )
+    )
+
+
 def walk_pagination(
     seeds: DataFrame, edges: DataFrame, group: str = "site_id", edge_group: str = "site_id"
 ) -> DataFrame:
@@ -66,41 +89,33 @@ def walk_pagination(
     step = 1
     while True:
         reached = state.where(F.col("kind") == _REACHED)
-        jump = state.where(F.col("kind") == _JUMP)
-        ahead = (
-            reached.alias("r")
-            .join(jump.alias("j"), (F.col("r.e") == F.col("j.e")) & (F.col("r.a") == F.col("j.a")))
-            .select(
-                F.col("r.g").alias("g"),
-                F.col("r.e").alias("e"),
-                F.col("j.b").alias("a"),
-                (F.col("r.depth") + step).alias("depth"),
-            )
-        )
+        jump = state.where(F.col("kind") == _JUMP).select("e", "a", "b")
+        # Jump tables for 2 and 3 steps of the current length, and the next
+        # round's table (4 steps), all from joins within this round's job.
+        j2 = _compose(jump, jump)
+        j3 = _compose(j2, jump)
+        j4 = _compose(j2, j2)
+        ahead = [
+            _extend(reached, table, mult * step)
+            for mult, table in ((1, jump), (2, j2), (3, j3))
+        ]
+        grown = reached.select("g", "e", "a", "depth")
+        for part in ahead:
+            grown = grown.unionByName(part)
         grown = (
-            reached.select("g", "e", "a", "depth")
-            .unionByName(ahead)
-            .groupBy("g", "e", "a")
+            grown.groupBy("g", "e", "a")
             .agg(F.min("depth").alias("depth"))
             .select(F.lit(_REACHED).alias("kind"), "g", "e", "a", F.lit(None).cast("string").alias("b"), "depth")
         )
-        doubled = (
-            jump.alias("x")
-            .join(jump.alias("y"), (F.col("x.e") == F.col("y.e")) & (F.col("x.b") == F.col("y.a")))
-            .select(
-                F.lit(_JUMP).alias("kind"),
-                F.lit(None).cast("string").alias("g"),
-                F.col("x.e").alias("e"),
-                F.col("x.a").alias("a"),
-                F.col("y.b").alias("b"),
-                F.lit(None).cast("long").alias("depth"),
-            )
+        nxt = j4.select(
+            F.lit(_JUMP).alias("kind"), F.lit(None).cast("string").alias("g"), "e", "a", "b",
+            F.lit(None).cast("long").alias("depth"),
         )
-        state, new_size = _write_state(grown.unionByName(doubled), "walk")
+        state, new_size = _write_state(grown.unionByName(nxt), "walk")
         if new_size == size:
             break
         size = new_size
-        step *= 2
+        step *= 4
     return state.where(F.col("kind") == _REACHED).select(
         F.col("g").cast(group_type).alias(group),
         F.col("a").alias("url_key"),

@@ -95,7 +95,7 @@ class Crawl:
     @cached_property
     def policy(self) -> DataFrame:
         """robots.txt of every origin as one row (see ``robots_policy``)."""
-        return cut_lineage(robots_policy(self.robots_files), "robots")
+        return robots_policy(self.robots_files)
 
     def allowed(self, df: DataFrame, url_col: str, agent_col: str = "agent", out: str = "allowed") -> DataFrame:
         return with_robots(df, url_col, agent_col, self.policy, out=out, policy=True)
