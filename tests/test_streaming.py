@@ -88,3 +88,17 @@ def test_ad_contact_stream_equals_batch(spark, sf001, scratch):
     caps = caps.withColumn("html", F.coalesce("html", F.lit(""))).withColumn("link", capture_link())
     batch = extract_fields(caps, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None)
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.select(*out.columns).collect()))
+
+
+def test_new_ads_per_hour_equals_table_at_rest(spark, sf001, scratch):
+    from sifter.plans.pages import is_ad_key, utc_hour
+    from sifter.sources.captures import with_url_key
+    from sifter.sources.tables import read_captures
+
+    out = run_new_ads_per_hour(spark, sf001, os.path.join(scratch, "t"), os.path.join(scratch, "c"), "captures.parquet")
+    rows = with_url_key(read_captures(spark, sf001).where(F.col("status").between(200, 299)))
+    rows = rows.where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key")))
+    first = rows.groupBy("url_key").agg(F.min("fetched_at").alias("t"))
+    host = F.regexp_extract("url_key", r"^[a-z]+://([^/:?#]*)", 1)
+    batch = first.groupBy(host.alias("host"), utc_hour(F.col("t")).alias("hour_start")).agg(F.count(F.lit(1)).alias("ads"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
