@@ -65,9 +65,9 @@ def _grouped(robots_files: DataFrame) -> DataFrame:
     return lines.withColumn("grp", F.sum("starts").over(w_run))
 
 
-def robots_agents(robots_files: DataFrame) -> DataFrame:
+def robots_agents(robots_files: DataFrame, grouped: DataFrame | None = None) -> DataFrame:
     """(origin, grp, agent): the agents each group names, lower case."""
-    g = _grouped(robots_files)
+    g = grouped if grouped is not None else _grouped(robots_files)
     return (
         g.where((F.col("kind") == "agent") & (F.col("grp") > 0))
         .select("origin", "grp", F.lower(F.col("value")).alias("agent"))
@@ -75,16 +75,16 @@ def robots_agents(robots_files: DataFrame) -> DataFrame:
     )
 
 
-def parse_robots_rules(robots_files: DataFrame) -> DataFrame:
+def parse_robots_rules(robots_files: DataFrame, grouped: DataFrame | None = None) -> DataFrame:
     """One row per (origin, agent, allow/disallow line with a value).
 
     Columns: origin, agent, line, directive, pattern.
     """
-    g = _grouped(robots_files)
+    g = grouped if grouped is not None else _grouped(robots_files)
     rules = g.where(
         (F.col("kind") == "rule") & (F.col("grp") > 0) & (F.col("value") != "")
     ).select("origin", "grp", "line", F.col("name").alias("directive"), F.col("value").alias("pattern"))
-    agents = robots_agents(robots_files)
+    agents = robots_agents(robots_files, g)
     return rules.join(agents, ["origin", "grp"]).select(
         "origin", "agent", "line", "directive", "pattern"
     )
@@ -111,13 +111,14 @@ def robots_policy(robots_files: DataFrame) -> DataFrame:
     files = robots_files.select(
         F.lower(F.col("origin")).alias("origin"), F.col("status").alias("robots_status")
     )
+    grouped = _grouped(robots_files)
     agents = (
-        robots_agents(robots_files)
+        robots_agents(robots_files, grouped)
         .groupBy("origin")
         .agg(F.array_distinct(F.collect_list("agent")).alias("agents"))
     )
     rules = (
-        parse_robots_rules(robots_files)
+        parse_robots_rules(robots_files, grouped)
         .select(
             "origin",
             F.struct(

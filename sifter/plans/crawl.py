@@ -94,8 +94,12 @@ class Crawl:
 
     @cached_property
     def policy(self) -> DataFrame:
-        """robots.txt of every origin as one row (see ``robots_policy``)."""
-        return robots_policy(self.robots_files)
+        """robots.txt of every origin as one row (see ``robots_policy``).
+
+        Materialised once per crawl: starts, next edges and anchors all
+        decide against it.
+        """
+        return cut_lineage(robots_policy(self.robots_files), "robots")
 
     def allowed(self, df: DataFrame, url_col: str, agent_col: str = "agent", out: str = "allowed") -> DataFrame:
         return with_robots(df, url_col, agent_col, self.policy, out=out, policy=True)
