@@ -126,6 +126,8 @@ def robots_policy(robots_files: DataFrame) -> DataFrame:
                 F.length(encode_component("pattern")).alias("plen"),
                 (F.col("directive") == "allow").alias("allow"),
                 pattern_regex("pattern").alias("rx"),
+                F.col("line"),
+                F.col("pattern"),
             ).alias("rule"),
         )
         .groupBy("origin")
@@ -149,6 +151,39 @@ def decide_sql(target: str, agent: str, status: str, agents: str, rules: str) ->
     )
 
 
+def deciding_rule_sql(target: str, agent: str, agents: str, rules: str) -> str:
+    """SQL: the rule that decides for a URL (longest match, Allow on ties), or NULL."""
+    group = (
+        f"CASE WHEN array_contains({agents}, {agent}) THEN {agent} "
+        f"WHEN array_contains({agents}, '*') THEN '*' END"
+    )
+    hits = f"filter({rules}, rr -> rr.agent = {group} AND regexp({target}, rr.rx))"
+    return (
+        f"array_max(transform({hits}, rr -> named_struct('plen', rr.plen, 'allow', rr.allow, "
+        f"'line', rr.line, 'pattern', rr.pattern)))"
+    )
+
+
+def with_deciding_rule(df: DataFrame, url_col: str, agent_col, policy: DataFrame, out: str = "rule") -> DataFrame:
+    """Add the deciding robots rule (struct plen, allow, line, pattern) for each URL."""
+    agent = F.lower(F.col(agent_col) if isinstance(agent_col, str) else agent_col)
+    keyed = with_url_columns(
+        df.withColumn("__agent", agent), url_col, {"origin": "__origin", "robots_target": "__rt"}
+    )
+    joined = keyed.join(
+        policy.select(
+            F.col("origin").alias("__origin"),
+            F.col("agents").alias("__agents"),
+            F.col("rules").alias("__rules"),
+        ),
+        "__origin",
+        "left",
+    )
+    rule = deciding_rule_sql("__rt", "__agent", "__agents", "__rules")
+    keep = [f"`{c}`" for c in df.columns if c != out]
+    return joined.selectExpr(*keep, "__origin AS robots_origin", f"{rule} AS `{out}`")
+
+
 def with_robots(
     df: DataFrame, url_col: str, agent_col, robots: DataFrame, out: str = "allowed", policy: bool = False
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.functions.robots import robots_policy, with_robots
+from sifter.functions.robots import robots_policy, with_deciding_rule, with_robots
 from sifter.functions.urls import host_allowed, with_url_columns
 from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, explode_values, extract_fields
 from sifter.functions.phones import phone_rows, piece_count
@@ -500,3 +500,30 @@ def scrape_contacts(spark: SparkSession, base: str) -> DataFrame:
     pages = c.scan.join(keys.select("url_key").distinct(), "url_key", "left_semi")
     fields = extract_fields(pages, CONTACT_FIELDS, keep=("url_key",), base_col=None)
     return keys.join(fields, "url_key").select("site_id", "url_key", "name", "category", "number")
+
+
+def robots_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Ad links of reached listings refused by robots.txt, per site and deciding rule.
+
+    One row per (site_id, origin, line, pattern) of the Disallow rule that
+    refused them: anchors (refused anchors) and ads (distinct target keys),
+    and share, the refused anchors over all the site's anchors that resolve
+    and stay on its allowed domains.
+    """
+    c = _crawl(spark, base)
+    eligible = c.anchors.where(F.col("outcome").isin("disallowed", "not_captured", "kept"))
+    totals = eligible.groupBy("site_id").agg(F.count(F.lit(1)).alias("__total"))
+    refused = eligible.where(F.col("outcome") == "disallowed").join(
+        c.site_rules.select("site_id", "agent"), "site_id"
+    )
+    refused = with_deciding_rule(refused, "target", "agent", c.policy)
+    per_rule = refused.groupBy(
+        "site_id",
+        F.col("robots_origin").alias("origin"),
+        F.col("rule.line").alias("line"),
+        F.col("rule.pattern").alias("pattern"),
+    ).agg(F.count(F.lit(1)).alias("anchors"), F.count_distinct("target_key").alias("ads"))
+    return per_rule.join(totals, "site_id").select(
+        "site_id", "origin", "line", "pattern", "anchors", "ads",
+        (F.col("anchors") / F.col("__total")).alias("share"),
+    )

@@ -103,3 +103,13 @@ def test_reports_on_made_up_site(spark):
     assert [(r.allowed, r.captured) for r in starts] == [(True, True)]
     unreachable = [r.url_key for r in plans.unreachable_listings_of(c).collect()]
     assert unreachable == [f"{HOST}/list/?c=2&p=9"]
+
+
+def test_robots_coverage_agrees_with_outcomes(spark, sf001):
+    from sifter.plans import crawl as plans
+
+    cov = plans.robots_coverage(spark, sf001)
+    per_site = {r.site_id: r[1] for r in cov.groupBy("site_id").agg(F.sum("anchors")).collect()}
+    refused = plans.dropped_links_report(spark, sf001).where(F.col("outcome") == "disallowed")
+    assert per_site == {r.site_id: r.anchors for r in refused.collect()}
+    assert all(r.pattern is not None and 0 < r.share <= 1 for r in cov.collect())
