@@ -58,6 +58,8 @@ FORMATTING = frozenset(
     "a b big code em font i nobr s small strike strong tt u".split()
 )
 RAW_TEXT = frozenset(["script", "style"])
+# Table-part start tags that browsers ignore when no table is open.
+TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 
 _ATTR = re.compile(
     r"""([^\s/>"'=<][^\s/>"'=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?"""
@@ -219,6 +221,8 @@ class _TreeBuilder(HTMLParser):
             for k, v in attrs:
                 if k not in attr_map:
                     attr_map[k] = "" if v is None else v
+        if tag in TABLE_PARTS and not any(el.tag == "table" for el in self.stack):
+            return
         if tag in CLOSES_P:
             self._close_p()
         if tag == "li":

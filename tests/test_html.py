@@ -31,8 +31,10 @@ def test_name_and_category_rules():
     assert ev('<table><tr><td class="name_adder">x<td><span itemprop="name">y</span></table>', NAME) is None
     cell = '<table><tr><td class="x name_adder"><b><span itemprop="name">Əli &amp; Co</span></b></td></tr></table>'
     assert ev(cell, NAME) == "Əli & Co"
-    assert ev('<td class="name_adder"><span style="color:#777">C</span></td>', CATEGORY) is None
-    assert ev('<td class="name_adder"><span itemprop="name">  </span></td>', NAME) == "  "
+    assert ev('<table><td class="name_adder"><span style="color:#777">C</span></td></table>', CATEGORY) is None
+    # A cell start tag outside any table is dropped, as browsers do.
+    assert ev('<div><td class="name_adder"><span itemprop="name">N</span></td></div>', NAME) is None
+    assert ev('<table><tr><td class="name_adder"><span itemprop="name">  </span></td></tr></table>', NAME) == "  "
 
 
 def test_ad_links():
