@@ -1,8 +1,8 @@
 """Jobs that keep and publish contact records: feeds, validation, merges, history.
 
 Tables these jobs write live under a caller-given folder on the shared
-filesystem; the ``*_query`` forms use a fresh folder under the checkpoint
-root.
+filesystem; the forms that take only (spark, store folder) use a fresh
+folder under the checkpoint root.
 """
 
 from __future__ import annotations
