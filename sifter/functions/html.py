@@ -359,9 +359,24 @@ class Field:
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
-def evaluate(elements: list[Element], f: Field):
-    """Evaluate one field over a parsed document."""
-    matches = [el for el in elements if f.match.test(el)]
+def tag_index(elements: list[Element]) -> dict[str, list[Element]]:
+    """Elements by tag, each list in document order."""
+    index: dict[str, list[Element]] = {}
+    for el in elements:
+        index.setdefault(el.tag, []).append(el)
+    return index
+
+
+def evaluate(elements: list[Element], f: Field, index: dict[str, list[Element]] | None = None):
+    """Evaluate one field over a parsed document.
+
+    ``index`` (from ``tag_index``) lets a selector with a tag look only at
+    elements of that tag.
+    """
+    pool = elements
+    if index is not None and f.match.tag is not None:
+        pool = index.get(f.match.tag, [])
+    matches = [el for el in pool if f.match.test(el)]
     if f.output == "text":
         texts = []
         for el in matches:

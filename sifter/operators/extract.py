@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sifter.functions.html import Field, Match, base_href, evaluate, parse_html
+from sifter.functions.html import Field, Match, base_href, evaluate, parse_html, tag_index
 from sifter.functions.urls import resolve_url
 from sifter.session import ship_package
 
@@ -131,12 +131,13 @@ def _extractor(
                     cols[f.name + "_target"] = []
             for text, link in zip(htmls, bases):
                 elements = parse_html(text or "")
+                index = tag_index(elements)
                 page_base = None
                 if any(f.resolve for f in fields):
                     bh = base_href(elements)
                     page_base = resolve_url(link, bh) if bh is not None else link
                 for f in fields:
-                    value = evaluate(elements, f)
+                    value = evaluate(elements, f, index)
                     cols[f.name].append(value)
                     if f.resolve:
                         if f.many:
