@@ -224,3 +224,33 @@ WITH r AS (SELECT file_name, sheet_index, row_num, count(*) AS n FROM contact_sh
 SELECT file_name, sheet_index, count(*) AS rows, sum(n - 1) AS extra_copies
 FROM r GROUP BY file_name, sheet_index HAVING sum(n - 1) >= 1
 """
+
+_EXPLODED_ROWS_SQL = f"""
+WITH s AS (
+  SELECT *, string_split_regex(number, ',[\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]*') AS phones
+  FROM ({_FIRST_SHEET_SQL})
+)
+SELECT file_name, row_num, link, name, category, number, price, CAST(i AS INTEGER) AS phone_pos,
+       CASE WHEN phones IS NULL THEN NULL ELSE phones[i + 1] END AS phone
+FROM s, LATERAL (SELECT unnest(range(CASE WHEN phones IS NULL THEN 1 ELSE len(phones) END)) AS i)
+"""
+
+CLEAN_CONTACT_SHEETS_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY file_name, row_num, phone_pos) - 1 AS row_id
+FROM ({_EXPLODED_ROWS_SQL})
+"""
+
+SHEET_PHONE_QUALITY_SQL = f"""
+SELECT CASE
+         WHEN phone IS NULL THEN 'null'
+         WHEN phone = '' THEN 'empty'
+         WHEN regexp_full_match(phone, '[\\t-\\r\\x{{1c}}-\\x{{20}}\\x{{85}}\\p{{Z}}]+') THEN 'blank'
+         WHEN regexp_full_match(
+                regexp_replace(regexp_replace(phone, '[ \\x{{a0}}()-]', '', 'g'), '^\\+', ''), '[0-9]+')
+           THEN 'digits'
+         ELSE 'other' END AS class,
+       count(*) AS phones,
+       count(DISTINCT (file_name, row_num)) AS sheet_rows
+FROM ({_EXPLODED_ROWS_SQL})
+GROUP BY 1
+"""

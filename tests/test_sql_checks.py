@@ -16,6 +16,8 @@ CASES = [
     (sheets.explode_sheet_phones, sheets.EXPLODE_PHONES_SQL),
     (sheets.renumber_rows, sheets.RENUMBER_ROWS_SQL),
     (sheets.repeated_sheet_rows, sheets.REPEATED_SHEET_ROWS_SQL),
+    (sheets.sheet_phone_quality, sheets.SHEET_PHONE_QUALITY_SQL),
+    (sheets.clean_contact_sheets, sheets.CLEAN_CONTACT_SHEETS_SQL),
 ]
 
 
