@@ -284,6 +284,10 @@ class _XlsxWriter(DataSourceWriter):
             f.name for f in schema.fields if f.name != self.order_col
         ]
         self.sheet = options.get("sheet_name", "Sheet1")
+        # Created once on the driver and shipped to every task: names this
+        # write's temporary files so commit and abort can find all of them,
+        # including those of task attempts that died.
+        self.job = uuid.uuid4().hex
 
     def write(self, iterator):
         os.makedirs(self.folder, exist_ok=True)
@@ -296,7 +300,7 @@ class _XlsxWriter(DataSourceWriter):
             nonlocal chunk, seq
             if not chunk:
                 return
-            tmp = os.path.join(self.folder, f"_tmp-{uuid.uuid4().hex}.xlsx")
+            tmp = os.path.join(self.folder, f"_tmp-{self.job}-{uuid.uuid4().hex}.xlsx")
             with open(tmp, "wb") as fh:
                 fh.write(workbook_bytes([(self.sheet, self.columns, chunk)]))
             tag = f"{first_order:020d}" if first_order is not None else uuid.uuid4().hex
@@ -314,18 +318,22 @@ class _XlsxWriter(DataSourceWriter):
         flush()
         return _Written(moves)
 
+    def _leftovers(self):
+        prefix = f"_tmp-{self.job}-"
+        if not os.path.isdir(self.folder):
+            return []
+        return [os.path.join(self.folder, f) for f in os.listdir(self.folder) if f.startswith(prefix)]
+
     def commit(self, messages):
         for m in messages:
             for tmp, final in m.moves:
                 os.replace(tmp, final)
+        for path in self._leftovers():
+            os.remove(path)
 
     def abort(self, messages):
-        for m in messages:
-            if m is None:
-                continue
-            for tmp, _ in m.moves:
-                if os.path.exists(tmp):
-                    os.remove(tmp)
+        for path in self._leftovers():
+            os.remove(path)
 
 
 class XlsxDataSource(DataSource):
