@@ -325,17 +325,15 @@ def advertiser_entities_of(contacts: DataFrame) -> DataFrame:
         "^" + WHITESPACE_CLASS + "+$"
     )
     node = F.to_json(F.struct("site_id", "url_key"))
-    edges = rows.where(usable).select(node.alias("node"), F.col("phone").alias("hub")).distinct()
-    nodes = contacts.select(node.alias("node"), F.col("url_key").alias("label"))
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "label").select(
-        F.get_json_object("node", "$.site_id").cast("long").alias("site_id"),
-        F.get_json_object("node", "$.url_key").alias("url_key"),
-        F.col("label").alias("entity"),
-        "size",
+    linked = connected_components(
+        rows.where(usable).select(node.alias("contact"), F.concat(F.lit("phone "), "phone").alias("phone"))
     )
-    return out
+    nodes = contacts.select("site_id", "url_key", node.alias("node"))
+    grouped = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    entities = grouped.groupBy("component").agg(
+        F.min("url_key").alias("entity"), F.count(F.lit(1)).alias("size")
+    )
+    return grouped.join(entities, "component").select("site_id", "url_key", "entity", "size")
 
 
 def advertiser_entities(spark: SparkSession, base: str) -> DataFrame:

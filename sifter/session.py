@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,15 +42,29 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/sifter-{name}-{uuid.uuid4().hex}"
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop's file system remove a scratch table when the application ends."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(at)
+
+
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove a scratch table that this run wrote and no longer reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` but computes ``df`` once
     (an RDD checkpoint recomputes an unpersisted input to write it). The table
-    survives executor loss because it lives on the shared filesystem.
+    survives executor loss because it lives on the shared filesystem, and goes
+    when the application ends.
     """
     path = scratch_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
+    remove_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -57,22 +72,22 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make the ``sifter`` package importable on Python workers.
+    """Send this package to every executor, once per application.
 
-    Python stages (mapInArrow) import helpers from this package; adding the
-    package folder once per context lets that work from any directory.
+    Python stages (mapInArrow) import helpers from it, and executors on other
+    machines have no copy of the source folder.
     """
     sc = spark.sparkContext
-    key = f"{id(sc._jsc)}"
-    if key in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(pkg_dir)
-    existing = os.environ.get("PYTHONPATH", "")
-    if parent not in existing.split(os.pathsep):
-        # Local workers inherit the driver's environment.
-        os.environ["PYTHONPATH"] = (
-            parent + (os.pathsep + existing if existing else "")
-        )
-        sc.environment["PYTHONPATH"] = os.environ["PYTHONPATH"]
-    _SHIPPED.add(key)
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = os.path.basename(package)
+    archive = os.path.join(tempfile.mkdtemp(prefix="ship-"), f"{name}.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, files in os.walk(package):
+            inside = os.path.join(name, os.path.relpath(folder, package))
+            for file in files:
+                if file.endswith(".py"):
+                    out.write(os.path.join(folder, file), os.path.normpath(os.path.join(inside, file)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
