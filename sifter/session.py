@@ -10,6 +10,9 @@ import zipfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -60,12 +63,18 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     This cuts the lineage like ``checkpoint()`` but computes ``df`` once
     (an RDD checkpoint recomputes an unpersisted input to write it). The table
     survives executor loss because it lives on the shared filesystem, and goes
-    when the application ends.
+    when the application ends. Shuffle files behind it go as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
-    remove_at_exit(df.sparkSession, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
