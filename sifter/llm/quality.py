@@ -18,8 +18,8 @@ SYMBOLS = "[#*$%&|<>]"
 SENTENCE_MARKS = "[.!?,;:…؟।。！？、，]"
 # A word with two or more marks in a row that prose doesn't put there.
 CLUTTERED_WORD = "[^ ](?:[#*$%&|<>=_~]{2,}|!{2,})(?= |$)"
-# Four or more items of up to three words, parted by menu signs.
-MENU = "^[^|»›•·>]{0,60}(?: ?[|»›•·>] ?[^|»›•·>]{1,60}){3,}$"
+# Four or more short items, parted by menu signs.
+MENU = "^[^|»›•·>]{0,60}+(?:[|»›•·>][^|»›•·>]{1,60}+){3,}+$"
 BOILERPLATE = (
     "(?i)\\b(?:accept (?:all )?cookies|cookie policy|privacy policy|terms of (?:use|service)|enable javascript"
     "|skip to (?:main )?content|click here|sign up for our|subscribe to our|back to top|lorem ipsum"
@@ -110,10 +110,10 @@ def quality_rules(
         F.array_join("passed", "\n").alias("clean_text"),
     )
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeat * F.col("n_words"))
-    return counted.withColumn("base_failed", failed).select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~failed & F.col("enough")).alias("kept"), "clean_text",
-    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    kept = (~failed & F.col("enough")).alias("kept")
+    # A generator keeps later filters above it; pushed below, they would compute all of this again.
+    return counted.select("row", F.inline(F.array(F.struct(*counts, failed.alias("base_failed"), kept, "clean_text"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,10 @@
    the texts and brought together by anchor.
 3. Where an anchor has different fragments, these are indexed in shards, each with its
    Burrows-Wheeler transform. The transforms are merged by refining their
-   interleaving: after h passes it orders all suffixes by their first h bytes and
-   knows which ones share them, without sorting the suffixes of all shards again.
-   After ``length`` passes, each interval is a string with all its places.
+   interleaving: each pass takes the two bytes before every suffix, so after h passes it
+   orders all suffixes by their first 2h bytes and knows which ones share them, without
+   sorting the suffixes of all shards again. In the end, each interval is a string of
+   ``length`` bytes with all its places.
 4. Bytes inside a string that starts in a document with a smaller id are removed.
 
 An anchor with very many places (a passage that a third of all documents hold) is not
@@ -70,18 +71,22 @@ def anchored_fragments(text: bytes | None, length: int) -> tuple[np.ndarray, np.
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted rotations of one shard's text and its Burrows-Wheeler transform."""
-    n, rank, span = len(text), text.astype(np.int64), 1
+def _transform(text: np.ndarray) -> np.ndarray:
+    """Places of one shard's rotations in order; what stands before them is its transform."""
+    n, span = len(text), 8
+    pair = np.zeros(n, np.uint64)
+    for k in range(span):
+        pair = (pair << np.uint64(8)) | np.roll(text, -k)
     while True:
-        pair = rank * (n + 256) + np.roll(rank, -span)
-        order = np.argsort(pair, kind="stable")
-        new = np.concatenate([[False], pair[order][1:] != pair[order][:-1]])
-        rank = np.empty(n, np.int64)
+        order = np.argsort(pair)
+        ordered = pair[order]
+        new = np.concatenate([[False], ordered[1:] != ordered[:-1]])
+        if new.sum() == n - 1:
+            return order
+        rank = np.empty(n, np.uint64)
         rank[order] = np.cumsum(new)
+        pair = rank * np.uint64(n) + np.roll(rank, -span)
         span *= 2
-        if new.sum() == n - 1:
-            return order, text[order - 1]
 
 
 def merged_intervals(shards: list[np.ndarray], length: int) -> list[np.ndarray]:
@@ -89,18 +94,18 @@ def merged_intervals(shards: list[np.ndarray], length: int) -> list[np.ndarray]:
 
     ``shards`` are at most 256 texts that don't repeat themselves as a whole.
     """
-    orders, transforms = zip(*map(_transform, shards), strict=True)
-    before = np.concatenate(transforms)
+    orders = [_transform(s) for s in shards]
+    one = np.concatenate([s[order - 1] for s, order in zip(shards, orders, strict=True)])
+    two = np.concatenate([s[order - 2] for s, order in zip(shards, orders, strict=True)]).astype(np.uint16) << 8 | one
     source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(s) for s in shards])
     starts = np.zeros(len(source), bool)  # where an interval of equal beginnings starts
-    for _ in range(length):
-        own = np.argsort(source, kind="stable")
-        byte = np.empty_like(before)
-        byte[own] = before
-        step = np.argsort(byte, kind="stable")
-        byte, interval = byte[step], np.cumsum(starts, dtype=np.int32)[step]
+    for before in [one] * (length % 2) + [two] * (length // 2):
+        head = np.empty_like(before)
+        head[np.argsort(source, kind="stable")] = before
+        step = np.argsort(head, kind="stable")
+        head, interval = head[step], np.cumsum(starts, dtype=np.int32)[step]
         source = source[step]
-        starts = np.concatenate([[False], (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])])
+        starts[1:] = (head[1:] != head[:-1]) | (interval[1:] != interval[:-1])
     interval = np.cumsum(starts)[np.argsort(source, kind="stable")]
     out, at = [], 0
     for order in orders:
@@ -182,27 +187,30 @@ def _find_anchors(length: int):
                 sizes = [len(f[0]) for f in found]
                 yield {
                     "doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), sizes),
-                    **{c: np.concatenate([f[k] for f in found]) for k, c in enumerate(("anchor", "begin", "end"))},
+                    "anchor": np.concatenate([f[0] for f in found]),
+                    "begin": np.concatenate([f[1] for f in found]),
+                    "size": np.concatenate([f[2] - f[1] for f in found]),
                 }
 
     return rows
 
 
 def _cut_fragments(batches):
-    for ids, texts, anchors, begins, ends in batches:
-        for doc, text, *places in zip(ids, texts, anchors, begins, ends, strict=True):
+    for ids, texts, anchors, begins, sizes in batches:
+        for doc, text, *places in zip(ids, texts, anchors, begins, sizes, strict=True):
             yield {
                 "anchor": places[0],
                 "doc_id": [doc] * len(places[0]),
                 "begin": places[1],
-                "fragment": [text[a:b] for a, b in zip(places[1], places[2], strict=True)],
+                "fragment": [text[at : at + n] for at, n in zip(places[1], places[2], strict=True)],
             }
 
 
 def _fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "begin", "end")).alias("p"))
-    columns = {"doc_id": "bigint", "text": "binary", "anchor": "array<bigint>", "begin": "array<bigint>", "end": "array<bigint>"}
-    joined = texts.join(by_doc, "doc_id").select("doc_id", "text", "p.anchor", "p.begin", "p.end")
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "begin", "size")).alias("p"))
+    lists = dict.fromkeys(("anchor", "begin", "size"), "array<bigint>")
+    columns = {"doc_id": "bigint", "text": "binary", **lists}
+    joined = texts.join(by_doc, "doc_id").select("doc_id", "text", "p.anchor", "p.begin", "p.size")
     return map_texts(joined, columns, _cut_fragments, "anchor long, doc_id long, begin long, fragment binary")
 
 
@@ -226,7 +234,7 @@ def find_repeats(
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
     anchors = map_texts(
-        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, begin long, end long"
+        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, begin long, size long"
     )
     shared = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
