@@ -247,7 +247,7 @@ class _TreeBuilder(HTMLParser):
             if i > 0:
                 self._pop_to(i)
         elif tag == "a":
-            i = self._in_scope(("a",), frozenset())
+            i = self._in_scope(("a",), SCOPE_BOUNDARY)
             if i > 0:
                 self._pop_to(i)
         parent = self.stack[-1]
@@ -273,12 +273,18 @@ class _TreeBuilder(HTMLParser):
             if i > 0:
                 self._pop_to(i)
             return
+        if tag in SPECIAL or tag in FORMATTING:
+            # Closes what is open inside it too, such as a paragraph, but never a table cell.
+            i = self._in_scope((tag,), SCOPE_BOUNDARY | {"ul", "ol"} if tag == "li" else SCOPE_BOUNDARY)
+            if i > 0:
+                self._pop_to(i)
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
             if t == tag:
                 self._pop_to(i)
                 return
-            if t in SPECIAL and tag not in FORMATTING:
+            if t in SPECIAL:
                 return
 
     def close(self):

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sifter.session import cut_lineage
 
 def _same(cols: Sequence[str], left: str, right: str):
     cond = F.lit(True)
@@ -33,9 +34,9 @@ def value_runs(df: DataFrame, key: str, order: Sequence[str], values: Sequence[s
     """
     order = list(order)
     values = list(values)
-    ranged = df.select(key, *order, *values).repartitionByRange(
-        F.col(key), *[F.col(c) for c in order]
-    ).withColumn("__pid", F.spark_partition_id())
+    ranged = df.select(key, *order, *values).repartitionByRange(F.col(key), *[F.col(c) for c in order])
+    # Written once: Spark may cut the ranges elsewhere when it computes them again.
+    ranged = cut_lineage(ranged.withColumn("__pid", F.spark_partition_id()), "ranges")
     w = Window.partitionBy("__pid", key).orderBy(*order)
     local = ranged
     for c in values:

@@ -82,3 +82,15 @@ def test_extract_fields_resolves_against_base(spark):
     assert row.ad_hrefs == ["x-adv1.html", "http://[bad"]
     assert row.ad_hrefs_target == ["https://elan.example.net/elan/x-adv1.html", None]
     assert row.next_href_target == "https://elan.example.net/p2"
+
+
+
+def test_end_tags_close_open_paragraphs_but_not_cells():
+    page = parse_html('<div class="text"><p>words</div><div class="phone">050</div>')
+    first = next(e for e in page if e.attrs.get("class") == "text")
+    phone = next(e for e in page if e.attrs.get("class") == "phone")
+    assert phone.parent is first.parent
+    page = parse_html('<div class="name_adder"><p>x</div><span style="color: #777">y</span>')
+    assert next(e for e in page if e.tag == "span").parent.tag == "#document"
+    page = parse_html('<a href="/top">top<table><tr><td class="name_adder"><a>b</a><span itemprop="name">Ali</span>')
+    assert next(e for e in page if e.tag == "span").parent.tag == "td"

@@ -28,3 +28,18 @@ def test_top_k_exact(spark):
         ranked = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:10]
         exp += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
     assert got == sorted(exp)
+
+
+def test_renumber_many_rows_with_small_partitions(spark):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "4MB")
+    try:
+        rows = spark.range(300_000).select(
+            F.hash("id").alias("k"), "id", F.sha2(F.col("id").cast("string"), 256).alias("a"), F.repeat(F.lit("x"), 50).alias("b")
+        )
+        seen = renumber(rows, ["k", "id"]).agg(
+            F.count("*"), F.countDistinct("row_id"), F.min("row_id"), F.max("row_id")
+        )
+        assert tuple(seen.first()) == (300_000, 300_000, 0, 299_999)
+    finally:
+        spark.conf.unset(size)
