@@ -21,10 +21,9 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sifter.llm.texts import default_tokenizer, documents, map_texts
-from sifter.llm.tokens import PieceCache, id_bytes
+from sifter.llm.tokens import Encoder, PieceCache, id_bytes
 
 ID_BYTES = 4
 
@@ -128,14 +127,13 @@ def pack_documents(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches):
-        cache = PieceCache(Tokenizer.from_str(definition.value), id_bytes)
+        cache = PieceCache(Encoder(definition.value), id_bytes)
         packer = _Packer(capacity, windows_at_once, TaskContext.get().partitionId() << 36)
         end = np.asarray([end_id], "<u4").tobytes()
         for doc_ids, texts in batches:
             for i in range(0, len(doc_ids), rows_at_once):
-                found = cache.look_up(texts[i : i + rows_at_once])
-                for doc_id, parts in zip(doc_ids[i : i + rows_at_once], found, strict=True):
-                    packer.add(doc_id, b"".join(parts) + end)
+                for doc_id, text in zip(doc_ids[i : i + rows_at_once], texts[i : i + rows_at_once], strict=True):
+                    packer.add(doc_id, b"".join(cache.look_up(text)) + end)
                 yield packer.take()
         packer.flush()
         yield packer.take()

@@ -8,16 +8,20 @@ than encoding whole texts.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sifter.llm.texts import default_tokenizer, documents, map_texts
 
+# How byte-level BPE splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space that touches other white space or an end of the text.
 _LOOSE_SPACE = re.compile(r"^ | $| \s|\s ")
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -28,50 +32,85 @@ def pieces(text: str) -> list[str]:
     return _TIGHT_SPACE.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
 
 
+def _byte_of() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class Encoder:
+    """Token ids as the ``tokenizers`` library gives them for a definition file.
+
+    Plain byte-level BPE is encoded piece by piece with ``tiktoken``, which merges new
+    words several times faster by the same vocabulary. Pieces with special tokens, and
+    whole texts for any other kind of tokenizer, go through ``tokenizers`` itself.
+    """
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        split = parts["pre_tokenizer"] or {}
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space")
+        self.by_piece = bool(plain and parts["model"]["type"] == "BPE" and not parts["normalizer"])
+        self.special = [t["content"] for t in parts["added_tokens"]]
+        if self.by_piece:
+            byte_of, special = _byte_of(), set(self.special)
+            ranks = {bytes(byte_of[c] for c in w): i for w, i in parts["model"]["vocab"].items() if w not in special}
+            self.quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> list[int]:
+        if self.by_piece and not any(s in text for s in self.special):
+            return self.quick.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class PieceCache:
     """What ``value`` makes of each piece's ids, for the pieces of many texts.
 
     ``frequent`` seeds the cache and stays; pieces met later go when there are more
     than ``most`` of them. Keys are pieces that follow a space; a text's first
-    piece has none before it and is encoded with its own text.
+    piece has none before it and is encoded by itself.
     """
 
-    def __init__(self, tokenizer: Tokenizer, value: Callable, frequent: dict | None = None, most: int = 600_000):
-        self.tokenizer, self.value, self.most = tokenizer, value, most
+    def __init__(self, encoder: Encoder, value: Callable, frequent: dict | None = None, most: int = 250_000):
+        self.encoder, self.value, self.most = encoder, value, most
         self.frequent = frequent or {}
         self.met: dict = dict(self.frequent)
 
-    def look_up(self, texts: list[str | None]) -> list[list]:
-        """For each text, the values of its pieces in order; a NULL text has none."""
-        if len(self.met) > len(self.frequent) + self.most:
-            self.met = dict(self.frequent)
-        parts = [pieces(t) if t else [] for t in texts]
-        missing = list({p for part in parts for p in part[1:]}.difference(self.met))
-        self.met.update(zip(missing, self._values([" " + p for p in missing]), strict=True))
-        firsts = iter(self._values([part[0] for part in parts if part]))
-        get = self.met.__getitem__
-        return [[next(firsts), *map(get, part[1:])] if part else [] for part in parts]
-
-    def _values(self, parts: list[str]) -> list:
-        found = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        return [self.value(e) for e in found]
-
-
-def id_bytes(encoding) -> bytes:
+    def look_up(self, text: str | None) -> list:
+        """The values of the text's pieces in order; a NULL text has none."""
+        if not text:
+            return []
+        ids, value = self.encoder.ids, self.value
+        if not self.encoder.by_piece:
+            return [value(ids(text))]
+        first, *rest = pieces(text)
+        met = self.met
+        if len(met) > len(self.frequent) + self.most:
+            met = self.met = dict(self.frequent)
+        for piece in set(rest).difference(met):
+            met[piece] = value(ids(" " + piece))
+        return [value(ids(first)), *map(met.__getitem__, rest)]
+
+
+def id_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.asarray(encoding.ids, "<u4").tobytes()
+    return np.asarray(ids, "<u4").tobytes()
 
 
-def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
+def frequent_lengths(encoder: Encoder) -> dict[str, int]:
     """Token counts of the words that the vocabulary itself holds after a space.
 
     BPE gives the most frequent pre-tokens an entry of their own, so this table
     covers most words of ordinary text, and is never larger than the vocabulary.
     """
-    words = [tokenizer.decode([i]) for i in range(tokenizer.get_vocab_size(with_added_tokens=False))]
-    words = [w[1:] for w in words if len(w) > 1 and w[0] == " " and not re.search(r"\s|�", w[1:])]
-    counts = map(len, tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False))
-    return dict(zip(words, counts, strict=True))
+    size = encoder.tokenizer.get_vocab_size(with_added_tokens=False)
+    words = [encoder.tokenizer.decode([i]) for i in range(size)]
+    words = [w[1:] for w in words if len(w) > 1 and w[0] == " " and not re.search(r"\s|\ufffd", w[1:])]
+    return {w: len(encoder.ids(" " + w)) for w in words}
 
 
 def count_tokens(
@@ -88,19 +127,19 @@ def count_tokens(
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (definition, frequent_lengths(Tokenizer.from_str(definition)))
+        (definition, frequent_lengths(Encoder(definition)))
     )
 
     def rows(batches):
         definition, frequent = shared.value
-        cache = PieceCache(Tokenizer.from_str(definition), len, frequent)
+        cache = PieceCache(Encoder(definition), len, frequent)
         for ids, texts in batches:
             for i in range(0, len(ids), rows_at_once):
                 part = texts[i : i + rows_at_once]
                 yield {
                     "doc_id": ids[i : i + rows_at_once],
                     "n_bytes": [len((t or "").encode()) for t in part],
-                    "n_tokens": [sum(found) for found in cache.look_up(part)],
+                    "n_tokens": [sum(cache.look_up(t)) for t in part],
                 }
 
     return map_texts(docs, {id_col: "bigint", text_col: "string"}, rows, "doc_id long, n_bytes long, n_tokens long")
