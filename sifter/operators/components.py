@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sifter.session import remove_at_exit, remove_now, scratch_path
+from sifter.session import remove_at_exit, remove_now, scratch_path, write_scratch
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -45,14 +45,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns[:2]
     edges = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     edges = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("high") != F.col("low"))).distinct()
-    schema, last, state = edges.schema, None, None
+    last, state = None, None
     while True:
         seen = Observation()
         checksum = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
         step = edges.observe(seen, F.count(F.lit(1)).alias("n"), checksum.alias("sum"))
         path = scratch_path(spark, "components")
-        step.write.parquet(path)
-        stars = spark.read.schema(schema).parquet(path)
+        stars = write_scratch(step, path)
         if last:
             remove_now(spark, last)
         if seen.get == state or not seen.get["n"]:

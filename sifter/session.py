@@ -57,26 +57,32 @@ def remove_now(spark: SparkSession, path: str) -> None:
     at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
-
-    This cuts the lineage like ``checkpoint()`` but computes ``df`` once
-    (an RDD checkpoint recomputes an unpersisted input to write it). The table
-    survives executor loss because it lives on the shared filesystem, and goes
-    when the application ends. Shuffle files behind it go as soon as it is written.
-    """
+def write_scratch(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a scratch path and read it back; the shuffle files behind it go at once."""
     spark = df.sparkSession
-    path = scratch_path(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.mode("errorifexists").parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
-    remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes ``df`` once
+    (an RDD checkpoint recomputes an unpersisted input to write it). The table
+    survives executor loss because it lives on the shared filesystem, and goes
+    when the application ends.
+    """
+    path = scratch_path(df.sparkSession, name)
+    written = write_scratch(df, path)
+    remove_at_exit(df.sparkSession, path)
+    return written
+
+
 _SHIPPED: set[str] = set()
 
 
