@@ -143,12 +143,13 @@ def copied_passages(
         schema = ", ".join(f"{c} {types[c]}" for c in columns)
         return map_texts(texts, {"doc_id": "bigint", "text": "binary"}, _passage_rows(size, reach, columns), schema)
 
-    bands = read("doc_id", "key", "bands").select("key", F.explode("bands").alias("band"))
+    placed = cut_lineage(read("doc_id", "begin", "end", "key", "bands"), "passages")
+    bands = placed.select("key", F.explode("bands").alias("band"))
     met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     candidates = cut_lineage(bands.join(met.select("band"), "band").select("key").distinct(), "similar-passages")
     sets = read("doc_id", "key", "shingles").select("key", "shingles").join(candidates, "key", "left_semi")
     groups = cut_lineage(connected_components(_similar_sets(sets.dropDuplicates(["key"]))), "passage-groups")
-    placed = read("doc_id", "begin", "end", "key").join(groups, F.col("key") == F.col("node"), "left").select(
+    placed = placed.join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", "begin", "end", F.coalesce("component", "key").alias("component")
     )
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
