@@ -148,6 +148,8 @@ class LanguageModels:
 def _sample(labelled: DataFrame, id_col: str, lang_col: str, most: int) -> DataFrame:
     """About ``most`` rows of each language at most, chosen by a hash of their ids."""
     sizes = labelled.groupBy(lang_col).count().collect()
+    if not sizes:
+        return labelled
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r[0], min(1.0, most / r[1]))))
     draw = F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
     return labelled.where(draw < share[F.col(lang_col)])
