@@ -21,7 +21,7 @@ def frame(spark, texts):
 
 
 def test_quality(spark):
-    menu = "\n".join(["Home | News | Sport | Help | About | More"] * 2 + [f"a{i} b{i} c{i} d{i} e{i}!!" for i in range(9)])
+    menu = "\n".join(["Home | News | Sport | Help | About | More"] * 2 + [f"a{i}!! b{i}!! c{i}!! d{i}!! e{i}!!" for i in range(9)])
     texts = [GOOD, GOOD + "\nHome | News | Sport | Help", menu, "", None, "same words here " * 60, " \n\t", "é# ü$\né# ü$"]
     got = {r.row.doc_id: r for r in quality.quality_rules(frame(spark, texts)).collect()}
     assert [got[i].kept for i in range(len(texts))] == [True, True, False, False, False, False, False, False]
