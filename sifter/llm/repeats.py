@@ -153,7 +153,10 @@ def repeated_spans(rows: list[tuple[int, int, int, bytes]], length: int) -> list
         if first[fragment] < doc:
             spans.append((doc, start, start + len(fragment)))
         elif fragment in holders:
-            earlier = np.concatenate([[False], holders[fragment] < doc, [False]])
+            earlier = holders[fragment] < doc
+            if not earlier.any():
+                continue
+            earlier = np.concatenate([[False], earlier, [False]])
             edges = np.flatnonzero(earlier[1:] != earlier[:-1]).tolist()
             spans += [(doc, start + a, start + b - 1 + length) for a, b in zip(edges[::2], edges[1::2], strict=True)]
     return spans
@@ -180,6 +183,8 @@ def _columns(spans: list[tuple[int, int, int]]) -> dict[str, list]:
 
 
 def _find_anchors(length: int):
+    """Rows of fragments. A place is the first byte above bit 32 and the size below, as texts end before 2**31."""
+
     def rows(batches):
         for ids, texts in batches:
             for at in range(0, len(ids), 500):
@@ -188,29 +193,29 @@ def _find_anchors(length: int):
                 yield {
                     "doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), sizes),
                     "anchor": np.concatenate([f[0] for f in found]),
-                    "begin": np.concatenate([f[1] for f in found]),
-                    "size": np.concatenate([f[2] - f[1] for f in found]),
+                    "place": np.concatenate([f[1] << 32 | f[2] - f[1] for f in found]),
                 }
 
     return rows
 
 
 def _cut_fragments(batches):
-    for ids, texts, anchors, begins, sizes in batches:
-        for doc, text, *places in zip(ids, texts, anchors, begins, sizes, strict=True):
+    for ids, texts, anchors, places in batches:
+        for doc, text, own, packed in zip(ids, texts, anchors, places, strict=True):
+            begins = [p >> 32 for p in packed]
             yield {
-                "anchor": places[0],
-                "doc_id": [doc] * len(places[0]),
-                "begin": places[1],
-                "fragment": [text[at : at + n] for at, n in zip(places[1], places[2], strict=True)],
+                "anchor": own,
+                "doc_id": [doc] * len(own),
+                "begin": begins,
+                "fragment": [text[at : at + (p & 0xFFFFFFFF)] for at, p in zip(begins, packed, strict=True)],
             }
 
 
 def _fragments(texts: DataFrame, places: DataFrame) -> DataFrame:
-    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "begin", "size")).alias("p"))
-    lists = dict.fromkeys(("anchor", "begin", "size"), "array<bigint>")
+    by_doc = places.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("p"))
+    lists = dict.fromkeys(("anchor", "place"), "array<bigint>")
     columns = {"doc_id": "bigint", "text": "binary", **lists}
-    joined = texts.join(by_doc, "doc_id").select("doc_id", "text", "p.anchor", "p.begin", "p.size")
+    joined = texts.join(by_doc, "doc_id").select("doc_id", "text", "p.anchor", "p.place")
     return map_texts(joined, columns, _cut_fragments, "anchor long, doc_id long, begin long, fragment binary")
 
 
@@ -234,7 +239,7 @@ def find_repeats(
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
     anchors = map_texts(
-        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, begin long, size long"
+        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, place long"
     )
     shared = anchors.groupBy("anchor").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
