@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from sifter.functions.phones import explode_phones, is_blank, split_number
 from sifter.operators.ordering import renumber
-from sifter.session import scratch_path
-from sifter.sources.workbooks import MAX_SHEET_ROWS, read_workbooks, write_workbooks
+from sifter.session import cut_lineage, scratch_path
+from sifter.sources.workbooks import MAX_SHEET_ROWS, decode_workbooks, read_workbooks, write_workbooks
 from sifter.sources.tables import Store
 
 SHEET_COLUMNS = ("link", "name", "category", "number", "price")
@@ -147,21 +147,46 @@ def clean_contact_workbooks(
     NULL), gives each phone its own row numbered in source order, writes
     workbooks of at most ``max_rows`` rows under ``dst`` and returns the rows.
     """
-    rows = read_workbooks(spark, src, SHEET_COLUMNS, NA_MARKERS)
-    cleaned = clean(rows)
-    staged = scratch_path(spark, "cleaned")
-    cleaned.write.parquet(staged)
-    cleaned = spark.read.schema(cleaned.schema).parquet(staged)
+    rows = read_workbooks(spark, src, SHEET_COLUMNS, NA_MARKERS, only_used=True)
+    cleaned = cut_lineage(clean(rows), "cleaned")
     write_workbooks(cleaned, dst, OUTPUT_COLUMNS, order_col="row_id", max_rows=max_rows)
     return cleaned
 
 
+def clean_workbook_table(files: DataFrame, dst: str) -> DataFrame:
+    """The cleaning job on workbooks kept as rows (file_id, file_name, content).
+
+    Writes the cleaned rows, in order of file_id, row_num and phone_pos, as
+    workbooks to ``dst``/workbooks, and the files that are no readable workbook,
+    with the reason, as a table to ``dst``/unreadable. Returns the cleaned rows.
+    """
+    decoded = decode_workbooks(
+        files.select("file_id", "file_name", "content"), SHEET_COLUMNS, NA_MARKERS, only_used=True
+    )
+    decoded = cut_lineage(decoded, "decoded")
+    unreadable = decoded.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
+    unreadable.write.parquet(f"{dst}/unreadable")
+    rows = explode_phones(
+        decoded.where("problem IS NULL").withColumn("__phones", split_number("number")), "__phones"
+    )
+    rows = renumber(rows, ["file_id", "row_num", "phone_pos"], "row_id").select(
+        "file_id", "file_name", "row_num", *SHEET_COLUMNS, "phone_pos", "phone", "row_id"
+    )
+    cleaned = cut_lineage(rows, "cleaned")
+    write_workbooks(cleaned, f"{dst}/workbooks", OUTPUT_COLUMNS, "row_id")
+    return cleaned
+
+
+def clean_stored_workbooks(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
+    """The cleaning job over the store's contact_workbooks table."""
+    dst = dst or scratch_path(spark, "stored-workbooks")
+    return clean_workbook_table(Store(spark, base).contact_workbooks, dst)
+
+
 def clean_contact_sheets(spark: SparkSession, base: str, dst: str | None = None) -> DataFrame:
     """The cleaning job over the contact_sheets table, writing workbooks to ``dst``."""
     cleaned = clean_rows(Store(spark, base).contact_sheets)
-    staged = scratch_path(spark, "cleaned")
-    cleaned.write.parquet(staged)
-    cleaned = spark.read.schema(cleaned.schema).parquet(staged)
+    cleaned = cut_lineage(cleaned, "cleaned")
     write_workbooks(cleaned, dst or scratch_path(spark, "clean-workbooks"), OUTPUT_COLUMNS, "row_id")
     return cleaned
 
@@ -178,6 +203,7 @@ def write_contact_workbooks(
 __all__ = [
     "clean_contact_sheets",
     "clean_contact_workbooks",
+    "clean_stored_workbooks",
     "write_contact_workbooks",
     "NA_MARKERS",
     "clean_rows",

@@ -64,12 +64,22 @@ CONTACT_SHEETS_SCHEMA = T.StructType(
     ]
 )
 
+CONTACT_WORKBOOKS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modified_at", T.TimestampType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 SCHEMAS = {
     "captures": CAPTURES_SCHEMA,
     "start_urls": START_URLS_SCHEMA,
     "sites": SITES_SCHEMA,
     "robots_files": ROBOTS_FILES_SCHEMA,
     "contact_sheets": CONTACT_SHEETS_SCHEMA,
+    "contact_workbooks": CONTACT_WORKBOOKS_SCHEMA,
 }
 
 
@@ -103,7 +113,7 @@ def read_contact_sheets(spark: SparkSession, base: str) -> DataFrame:
 
 
 class Store:
-    """The five tables of one capture store, read lazily with declared schemas."""
+    """The tables of one capture store, read lazily with declared schemas."""
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
@@ -128,3 +138,7 @@ class Store:
     @property
     def contact_sheets(self) -> DataFrame:
         return read_contact_sheets(self.spark, self.base)
+
+    @property
+    def contact_workbooks(self) -> DataFrame:
+        return read_table(self.spark, self.base, "contact_workbooks")

@@ -1,38 +1,41 @@
 """Excel workbooks (.xlsx) as a Spark source and sink.
 
-Reading: ``spark.read.format("binaryFile")`` lists the files and a
-``mapInArrow`` stage decodes each one on an executor (a workbook is a zip of
-XML parts and cannot be split, so parallelism is per file). Only the first
-sheet is read, found through the workbook's relationships; row 1 is the
-header; shared, inline and rich-text strings and skipped cells are handled;
-every value is returned as text, and cells equal to a missing-value marker
-become NULL.
-
-Writing: a Python data source (``format("sifter_xlsx")``). Each task writes
-its rows, in order, to workbooks of at most ``max_rows`` data rows under
-hidden temporary names; the job commit renames them into place and an abort
-deletes them, so a failed write leaves no partial file visible. Every value
-is written as an inline string cell (leading zeros and '+' survive), NULL and
-'' as an empty cell, with one header row and no index column. Output file names
-carry the first row's order number, so name order is row order when the
-input is range-partitioned on that order.
-
-The writer uses Python file I/O on the executors, so the output folder must
-be on a filesystem every executor mounts.
+Reading: a ``mapInArrow`` stage decodes each workbook's bytes on an executor (a
+workbook is a zip of XML parts and cannot be split, so parallelism is per file).
+Only the first sheet is read, found through the workbook's relationships; row 1
+is the header; shared, inline and rich-text strings and skipped cells are
+handled; every value is returned as text, numbers as decimal text, and error
+cells and cells equal to a missing-value marker become NULL.
+
+Writing: a Python data source (``format("sifter_xlsx")``). Each task streams its
+rows, in order, into workbooks of at most ``max_rows`` data rows under hidden
+temporary names; the job commit renames them into place. A write that fails, in
+its commit too, removes the files it made, and their names hold an id of the
+write, so that appending never replaces earlier workbooks. Every value is written
+as an inline string cell (leading zeros and '+' survive), characters that XML
+can't hold as ``_x000D_``-style escapes, NULL and '' as an empty cell, with one
+header row and no index column. File names begin with the first row's order
+number, so name order is row order when the input is range-partitioned on it.
+
+Files are written through Arrow's file systems: mounted folders, hdfs:// where
+libhdfs is installed, s3:// and gs://.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
 import uuid
 import zipfile
-from collections.abc import Iterable, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
+from urllib.parse import urlparse
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,13 +44,17 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 from sifter.session import ship_package
 
 MAX_SHEET_ROWS = 1_048_575  # data rows per sheet under one header row (2**20 - 1)
+# A zip entry of unknown size may hold 2 GiB; a workbook ends well before that.
+MAX_SHEET_BYTES = 1 << 30
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
-_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+# Characters that XML can't hold or would change, and text that looks like their escape.
+_TO_ESCAPE = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 # -- encoding ------------------------------------------------------------------
@@ -64,25 +71,28 @@ def _col_letter(i: int) -> str:
 def _cell(ref: str, value) -> str:
     if value is None or value == "":
         return ""
-    text = escape(_ILLEGAL_XML.sub("", str(value)))
+    text = escape(_TO_ESCAPE.sub(lambda m: f"_x{ord(m[0]):04X}_", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def sheet_xml(header: Sequence[str], rows: Iterable[Sequence]) -> str:
-    out = ['<?xml version="1.0" encoding="UTF-8" standalone="yes"?>',
-           f'<worksheet xmlns="{_NS["m"]}"><sheetData>']
+def sheet_xml(header: Sequence[str], rows: Iterable[Sequence]) -> Iterator[bytes]:
+    """The sheet's XML, one piece per row."""
     letters = [_col_letter(i) for i in range(len(header))]
-    out.append('<row r="1">' + "".join(_cell(f"{letters[i]}1", h) for i, h in enumerate(header)) + "</row>")
+
+    def row_xml(n, values):
+        cells = "".join(_cell(f"{letter}{n}", v) for letter, v in zip(letters, values))
+        return f'<row r="{n}">{cells}</row>'.encode()
+
+    yield f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS["m"]}"><sheetData>'.encode()
+    yield row_xml(1, header)
     for n, row in enumerate(rows, start=2):
-        out.append(f'<row r="{n}">' + "".join(_cell(f"{letters[i]}{n}", v) for i, v in enumerate(row)) + "</row>")
-    out.append("</sheetData></worksheet>")
-    return "".join(out)
+        yield row_xml(n, row)
+    yield b"</sheetData></worksheet>"
 
 
-def workbook_bytes(sheets: Sequence[tuple[str, Sequence[str], Iterable[Sequence]]]) -> bytes:
-    """A workbook holding ``(name, header, rows)`` sheets, in order."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+def write_workbook(out, sheets: Sequence[tuple[str, Sequence[str], Iterable[Sequence]]]) -> None:
+    """Stream a workbook of ``(name, header, rows)`` sheets, in order, to the file ``out``."""
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
         overrides = "".join(
             f'<Override PartName="/xl/worksheets/sheet{i}.xml" '
             'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
@@ -124,7 +134,14 @@ def workbook_bytes(sheets: Sequence[tuple[str, Sequence[str], Iterable[Sequence]
             f"{rels}</Relationships>",
         )
         for i, (_, header, rows) in enumerate(sheets, start=1):
-            z.writestr(f"xl/worksheets/sheet{i}.xml", sheet_xml(header, rows))
+            with z.open(f"xl/worksheets/sheet{i}.xml", "w") as part:
+                for piece in sheet_xml(header, rows):
+                    part.write(piece)
+
+
+def workbook_bytes(sheets: Sequence[tuple[str, Sequence[str], Iterable[Sequence]]]) -> bytes:
+    buf = io.BytesIO()
+    write_workbook(buf, sheets)
     return buf.getvalue()
 
 
@@ -144,7 +161,7 @@ def _text_of(el) -> str:
             t = child.find("m:t", _NS)
             if t is not None:
                 parts.append(t.text or "")
-    return "".join(parts)
+    return _ESCAPED.sub(lambda e: chr(int(e[1], 16)), "".join(parts))
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
@@ -169,69 +186,115 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def read_first_sheet(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    """(row number, {column index: text}) for every row of the first sheet."""
+def _number_text(v: str) -> str:
+    """Decimal text of a stored number, without exponent; whole numbers digits only."""
+    number = float(v)
+    return str(int(number)) if number.is_integer() else format(Decimal(repr(number)), "f")
+
+
+def _value(cell, shared: list[str]) -> str | None:
+    """A cell's text: '' if it is empty, None if it holds an error."""
+    kind, v, inline = cell.get("t", "n"), cell.find("m:v", _NS), cell.find("m:is", _NS)
+    if kind == "inlineStr":
+        return _text_of(inline) if inline is not None else ""
+    if v is None or not v.text:
+        return ""
+    if kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    return _number_text(v.text) if kind == "n" else v.text
+
+
+def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None]]]:
+    """(row number, {column index: value}) for every row stored in the first sheet."""
+    row_tag = f"{{{_NS['m']}}}row"
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
-        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
-    rows = []
-    next_row = 1
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        rnum = int(row.get("r")) if row.get("r") else next_row
-        next_row = rnum + 1
-        cells: dict[int, str] = {}
-        next_col = 0
-        for c in row.findall("m:c", _NS):
-            ref = c.get("r")
-            col = _col_index(ref) if ref else next_col
-            next_col = col + 1
-            t = c.get("t")
-            v = c.find("m:v", _NS)
-            if t == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif t == "inlineStr":
-                is_ = c.find("m:is", _NS)
-                value = _text_of(is_) if is_ is not None else None
-            elif t == "b" and v is not None:
-                value = "TRUE" if v.text == "1" else "FALSE"
-            else:
-                value = v.text if v is not None else None
-            if value is not None:
-                cells[col] = value
-        rows.append((rnum, cells))
-    return rows
-
-
-def _reader(columns: tuple, markers: frozenset):
+        number = 0
+        with z.open(_first_sheet_path(z)) as part:
+            for _, row in ET.iterparse(part):
+                if row.tag != row_tag:
+                    continue
+                number = int(row.get("r", number + 1))
+                cells: dict[int, str | None] = {}
+                col = -1
+                for c in row.findall("m:c", _NS):
+                    col = _col_index(c.get("r")) if c.get("r") else col + 1
+                    cells[col] = _value(c, shared)
+                row.clear()
+                yield number, cells
+
+
+def used_rows(rows: Iterable[tuple[int, dict]]) -> Iterator[tuple[int, dict]]:
+    """Every row up to the last one that holds a value, those not stored as empty rows."""
+    last = 0
+    for number, cells in rows:
+        if any(v != "" for v in cells.values()):
+            yield from ((n, {}) for n in range(last + 1, number))
+            yield number, cells
+            last = number
+
+
+# What decoding a damaged or foreign file raises.
+_UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError,
+    LookupError, ValueError, AttributeError, NotImplementedError, RuntimeError,
+)
+
+
+def decode_workbooks(
+    files: DataFrame, columns: Sequence[str], markers: Sequence[str] = (), only_used: bool = False
+) -> DataFrame:
+    """Rows of the first sheet of every workbook in ``files``, whose column ``content`` holds bytes.
+
+    The other columns of ``files`` repeat, followed by row_num (the sheet row;
+    the header is row 1), ``columns`` as text, matched to header names, and
+    ``problem``. A value in ``markers`` becomes NULL. A file that is no readable
+    workbook gives a single row with the reason in ``problem`` and no row_num.
+    ``only_used`` takes every row up to the last one holding a value, blank ones
+    between included, instead of the rows that the file stores.
+    """
+    ship_package(files.sparkSession)
+    keep = [f for f in files.schema.fields if f.name != "content"]
+    schema = T.StructType(
+        [*keep, T.StructField("row_num", T.LongType())]
+        + [T.StructField(c, T.StringType()) for c in (*columns, "problem")]
+    )
+    names, missing = [f.name for f in keep], frozenset(markers)
+
+    def table(content):
+        rows = read_first_sheet(content)
+        where: dict = {}
+        out = []
+        for number, cells in used_rows(rows) if only_used else rows:
+            if number == 1:
+                where = {name: i for i, name in sorted(cells.items(), reverse=True)}
+                continue
+            values = [cells.get(where.get(c)) or None for c in columns]
+            out.append((number, *[None if v in missing else v for v in values], None))
+        return out
+
     def run(batches):
+        types = [pa.int64(), *[pa.string()] * (len(columns) + 1)]
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            out = {"file_name": [], "row_num": [], **{c: [] for c in columns}}
-            for path, content in zip(paths, contents):
-                rows = read_first_sheet(content)
-                if not rows:
-                    continue
-                header_row = [r for r in rows if r[0] == 1]
-                header = header_row[0][1] if header_row else {}
-                where = {name: idx for idx, name in sorted(header.items(), reverse=True)}
-                name = os.path.basename(path)
-                for rnum, cells in rows:
-                    if rnum == 1:
-                        continue
-                    out["file_name"].append(name)
-                    out["row_num"].append(rnum)
-                    for c in columns:
-                        v = cells.get(where[c]) if c in where else None
-                        out[c].append(None if v is None or v in markers else v)
-            arrays = [pa.array(out["file_name"], pa.string()), pa.array(out["row_num"], pa.int64())]
-            arrays += [pa.array(out[c], pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays(arrays, names=["file_name", "row_num", *columns])
-
-    return run
+            for i, content in enumerate(batch.column("content")):
+                try:
+                    rows = table(content.as_py())
+                except _UNREADABLE as e:
+                    rows = [(None, *[None] * len(columns), f"{type(e).__name__}: {e}")]
+                same = batch.select(names).take(pa.array([i] * len(rows), pa.int64()))
+                cells = list(zip(*rows)) or [()] * len(types)
+                yield pa.RecordBatch.from_arrays(
+                    [*same.columns, *map(pa.array, cells, types)], names=schema.names
+                )
+
+    return files.select(*names, "content").mapInArrow(run, schema)
 
 
 def read_workbooks(
@@ -240,34 +303,29 @@ def read_workbooks(
     columns: Sequence[str],
     markers: Sequence[str] = (),
     glob: str = "*.xlsx",
+    only_used: bool = False,
 ) -> DataFrame:
-    """Rows of the first sheet of every workbook under ``path``.
+    """Rows of the first sheet of every workbook under ``path``: file_name, row_num, ``columns``.
 
-    Columns: file_name, row_num (the sheet row; the header is row 1), then
-    ``columns`` as text, matched to header names. A value in ``markers``
-    becomes NULL.
+    A file that is no readable workbook fails the job; see ``decode_workbooks``.
     """
-    ship_package(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    schema = T.StructType(
-        [T.StructField("file_name", T.StringType()), T.StructField("row_num", T.LongType())]
-        + [T.StructField(c, T.StringType()) for c in columns]
-    )
-    fn = _reader(tuple(columns), frozenset(markers))
-    return files.select("path", "content").mapInArrow(fn, schema)
+    named = files.select(F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "content")
+    rows = decode_workbooks(named, columns, markers, only_used)
+    failed = F.raise_error(F.concat("file_name", F.lit(" is no readable workbook: "), "problem"))
+    row_num = F.when(F.col("problem").isNull(), F.col("row_num")).otherwise(failed.cast("long"))
+    return rows.select("file_name", row_num.alias("row_num"), *columns)
 
 
 # -- writing -------------------------------------------------------------------
 
-def local_path(path: str) -> str:
-    """Filesystem path of a ``file:`` URI (the writer uses Python file I/O)."""
+def file_system(path: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system for a path or URI, and the path in it."""
     if path.startswith("file:"):
-        from urllib.parse import urlparse
-
-        return urlparse(path).path
+        return pafs.LocalFileSystem(), urlparse(path).path
     if "://" in path:
-        raise ValueError(f"workbooks are written with Python file I/O; not a mounted path: {path}")
-    return path
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), path
 
 
 class _Written(WriterCommitMessage):
@@ -277,63 +335,62 @@ class _Written(WriterCommitMessage):
 
 class _XlsxWriter(DataSourceWriter):
     def __init__(self, options, schema):
-        self.folder = local_path(options["path"])
+        self.path = options["path"]
         self.max_rows = int(options.get("max_rows", MAX_SHEET_ROWS))
         self.order_col = options.get("order_col") or None
         self.columns = [c for c in options.get("columns", "").split(",") if c] or [
             f.name for f in schema.fields if f.name != self.order_col
         ]
         self.sheet = options.get("sheet_name", "Sheet1")
-        # Created once on the driver and shipped to every task: names this
-        # write's temporary files so commit and abort can find all of them,
-        # including those of task attempts that died.
+        # Created once on the driver and shipped to every task: it is part of the
+        # names of all files of this write, those of dead task attempts included.
         self.job = uuid.uuid4().hex
 
     def write(self, iterator):
-        os.makedirs(self.folder, exist_ok=True)
+        files, folder = file_system(self.path)
+        files.create_dir(folder, recursive=True)
         moves = []
-        chunk: list = []
-        first_order = None
-        seq = 0
-
-        def flush():
-            nonlocal chunk, seq
-            if not chunk:
-                return
-            tmp = os.path.join(self.folder, f"_tmp-{self.job}-{uuid.uuid4().hex}.xlsx")
-            with open(tmp, "wb") as fh:
-                fh.write(workbook_bytes([(self.sheet, self.columns, chunk)]))
-            tag = f"{first_order:020d}" if first_order is not None else uuid.uuid4().hex
-            final = os.path.join(self.folder, f"part-{tag}-{seq:05d}.xlsx")
-            moves.append((tmp, final))
-            seq += 1
-            chunk = []
-
-        for row in iterator:
-            if first_order is None and self.order_col:
-                first_order = row[self.order_col]
-            chunk.append([row[c] for c in self.columns])
-            if len(chunk) >= self.max_rows:
-                flush()
-        flush()
+        row = next(iterator, None)
+
+        def sheet_rows():
+            """Rows of one workbook; the row after them waits in ``row``."""
+            nonlocal row
+            taken = size = 0
+            while row is not None and taken < self.max_rows and size < MAX_SHEET_BYTES:
+                values = [row[c] for c in self.columns]
+                yield values
+                taken += 1
+                size += sum(60 + 6 * len(str(v)) for v in values if v is not None)
+                row = next(iterator, None)
+
+        while row is not None:
+            tag = f"{row[self.order_col]:020d}" if self.order_col else uuid.uuid4().hex
+            tmp = f"{folder}/_tmp-{self.job}-{uuid.uuid4().hex}.xlsx"
+            with files.open_output_stream(tmp) as out:
+                write_workbook(out, [(self.sheet, self.columns, sheet_rows())])
+            moves.append((tmp, f"{folder}/part-{tag}-{self.job}.xlsx"))
         return _Written(moves)
 
-    def _leftovers(self):
-        prefix = f"_tmp-{self.job}-"
-        if not os.path.isdir(self.folder):
-            return []
-        return [os.path.join(self.folder, f) for f in os.listdir(self.folder) if f.startswith(prefix)]
+    def _remove(self, pattern):
+        """Remove files of this write whose names match."""
+        files, folder = file_system(self.path)
+        for found in files.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
+            if re.fullmatch(pattern, found.base_name):
+                files.delete_file(found.path)
 
     def commit(self, messages):
-        for m in messages:
-            for tmp, final in m.moves:
-                os.replace(tmp, final)
-        for path in self._leftovers():
-            os.remove(path)
+        files, _ = file_system(self.path)
+        try:
+            for m in messages:
+                for tmp, final in m.moves:
+                    files.move(tmp, final)
+        except Exception:
+            self.abort(messages)
+            raise
+        self._remove(f"_tmp-{self.job}-.*")
 
     def abort(self, messages):
-        for path in self._leftovers():
-            os.remove(path)
+        self._remove(f"_tmp-{self.job}-.*|part-.*-{self.job}[.]xlsx")
 
 
 class XlsxDataSource(DataSource):

@@ -4,8 +4,10 @@ import io
 import os
 import zipfile
 
-from sifter.plans.sheets import NA_MARKERS, clean_contact_workbooks
-from sifter.sources.workbooks import read_workbooks, workbook_bytes, write_workbooks
+import pytest
+
+from sifter.plans.sheets import NA_MARKERS, clean_contact_workbooks, clean_workbook_table
+from sifter.sources.workbooks import _Written, _XlsxWriter, read_workbooks, workbook_bytes, write_workbooks
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -80,3 +82,41 @@ def test_header_only_and_clean_job(spark, scratch):
     assert got == [(0, "l1", 0, "050", "1"), (1, "l1", 1, "051", "1"), (2, "l2", 0, None, None), (3, "l3", 0, None, "-")]
     written = read_workbooks(spark, os.path.join(scratch, "dst"), ["link", "phone"]).collect()
     assert sorted((r.link, r.phone) for r in written) == [("l1", "050"), ("l1", "051"), ("l2", None), ("l3", None)]
+
+
+def test_every_character_survives_and_appends_add_up(spark, scratch):
+    # Made-up control characters and text that looks like an escape.
+    odd = ["a\r\nb\rc", "\x01\x0b\x1f", "_x000D_", "__x0041_x", "\ufffe|\uffff", "\t tab "]
+    df = spark.createDataFrame(list(enumerate(odd)), "row_id long, a string")
+    for _ in range(2):
+        write_workbooks(df, scratch, ["a"], order_col="row_id")
+    back = [r.a for r in read_workbooks(spark, scratch, ["a"]).collect()]
+    assert sorted(back) == sorted(odd * 2)
+
+
+def test_failed_commit_leaves_no_file(scratch):
+    with open(os.path.join(scratch, "earlier.xlsx"), "wb") as fh:
+        fh.write(b"kept")
+    writer = _XlsxWriter({"path": scratch, "columns": "a", "order_col": "n", "max_rows": "1"}, None)
+    done = writer.write(iter([{"a": "x", "n": 0}, {"a": "y", "n": 1}]))
+    assert len(done.moves) == 2
+    with pytest.raises(OSError):
+        writer.commit([done, _Written([(f"{scratch}/missing", f"{scratch}/part-2.xlsx")])])
+    assert os.listdir(scratch) == ["earlier.xlsx"]
+
+
+def test_workbooks_kept_as_rows(spark, scratch):
+    hand_written(os.path.join(scratch, "a.xlsx"))
+    with open(os.path.join(scratch, "a.xlsx"), "rb") as fh:
+        good = fh.read()
+    late = workbook_bytes([("S", ["number", "price"], [["050,051", None], [None, None], ["N/A", None], [None, None]])])
+    files = [(2, "b", good), (1, "a", late), (3, "c", b"no workbook"), (4, "d", good[:300]), (5, "b", good)]
+    df = spark.createDataFrame(files, "file_id long, file_name string, content binary")
+    rows = clean_workbook_table(df, f"{scratch}/out").orderBy("row_id").collect()
+    of_good = [(2, 0, "501234567"), (3, 0, None), (4, 0, "+994 050"), (4, 1, "051"), (5, 0, None)]
+    of_late = [(2, 0, "050"), (2, 1, "051"), (3, 0, None), (4, 0, None)]
+    expected = [(1, *r) for r in of_late] + [(2, *r) for r in of_good] + [(5, *r) for r in of_good]
+    assert [(r.file_id, r.row_num, r.phone_pos, r.phone) for r in rows] == expected
+    assert [r.row_id for r in rows] == list(range(len(expected)))
+    assert {r.file_id for r in spark.read.parquet(f"{scratch}/out/unreadable").collect()} == {3, 4}
+    assert read_workbooks(spark, f"{scratch}/out/workbooks", ["phone"]).count() == len(expected)
