@@ -159,18 +159,9 @@ def _extractor(
     return run
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least as many partitions as there are cores.
-
-    Large inputs already arrive in many file splits and are left alone, so
-    this adds a shuffle only where the data is small enough for it to be
-    cheap; it keeps a single-file table from parsing on one core.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(2 * cores)
-    return df
+# Session setting: repartition pages this widely before they are parsed. Unset, pages
+# are parsed where they are read; it helps where a store is one file of one row group.
+PARSE_PARTITIONS = "sifter.parse.partitions"
 
 
 def extract_fields(
@@ -179,7 +170,6 @@ def extract_fields(
     keep: Sequence[str] = ("url_key",),
     html_col: str = "html",
     base_col: str | None = "link",
-    spread_input: bool = True,
     first_per: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One column per declared field, computed from one parse per page.
@@ -199,8 +189,9 @@ def extract_fields(
     extra = list(first_per) if first_per else []
     need = list(dict.fromkeys(list(keep) + [html_col] + ([base_col] if base_col else []) + extra))
     src = pages.select(*need)
-    if spread_input and not src.isStreaming:
-        src = spread(src)
+    partitions = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if partitions and not src.isStreaming:
+        src = src.repartition(int(partitions))
     in_schema = {f.name: f for f in src.schema.fields}
     out_schema = T.StructType(
         [T.StructField(k, in_schema[k].dataType, True) for k in keep] + _field_types(fields)

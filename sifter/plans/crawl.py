@@ -31,16 +31,17 @@ from pyspark.sql import functions as F
 
 from sifter.functions.robots import robots_policy, with_deciding_rule, with_robots
 from sifter.functions.urls import host_allowed, with_url_columns
-from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, explode_values, extract_fields
+from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, explode_values
 from sifter.functions.phones import phone_rows, piece_count
 from sifter.operators.links import assign_sites
 from sifter.operators.ranking import top_k_per_group
 from sifter.operators.traverse import walk_pagination
-from sifter.session import cut_lineage
-from sifter.sources.captures import parse_chosen, scan_captures
+from sifter.session import cut_lineage, scratch_path
+from sifter.sources.captures import parse_chosen, scan_captures, with_url_key
+from sifter.sources.feeds import write_json_lines
+from sifter.sources.tables import Store
 
 CRAWL_FIELDS = LISTING_FIELDS + CONTACT_FIELDS
-from sifter.sources.tables import Store
 
 
 class Crawl:
@@ -235,9 +236,14 @@ class Crawl:
         return self.anchors.select("site_id", "listing_key", "pos", "href")
 
 
-def crawl_contacts(spark: SparkSession, base: str) -> DataFrame:
-    """The full crawl: one contact record per distinct allowed, captured ad."""
-    return Crawl.from_store(spark, base).contacts
+def crawl_contacts(spark: SparkSession, base: str, feed: str | None = None) -> DataFrame:
+    """The full crawl: one contact record per distinct allowed, captured ad.
+
+    The records are also written to ``feed`` as UTF-8 JSON lines.
+    """
+    contacts = cut_lineage(Crawl.from_store(spark, base).contacts, "contacts")
+    write_json_lines(contacts, feed or scratch_path(spark, "feed"))
+    return contacts
 
 
 def collect_links(spark: SparkSession, base: str) -> DataFrame:
@@ -488,8 +494,7 @@ def top_advertisers(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 def scrape_contacts(spark: SparkSession, base: str) -> DataFrame:
     """The single-page scraper: one contact record per ad start URL, no link following.
 
-    Only the start pages are parsed: the chosen captures are semi-joined to
-    the allowed start keys before the Python stage.
+    Only captures of allowed starts are parsed.
     """
     c = _crawl(spark, base)
     starts = with_url_columns(
@@ -497,8 +502,9 @@ def scrape_contacts(spark: SparkSession, base: str) -> DataFrame:
     )
     starts = starts.join(c.site_rules.select("site_id", "agent"), "site_id", "left")
     keys = c.allowed(starts, "url").where(F.col("allowed")).select("site_id", "url_key").distinct()
-    pages = c.scan.join(keys.select("url_key").distinct(), "url_key", "left_semi")
-    fields = extract_fields(pages, CONTACT_FIELDS, keep=("url_key",), base_col=None)
+    keys = cut_lineage(keys, "ad-starts")
+    pages = with_url_key(c.captures).join(keys, "url_key", "left_semi").drop("url_key")
+    fields = parse_chosen(pages, CONTACT_FIELDS, keep=("url_key",))
     return keys.join(fields, "url_key").select("site_id", "url_key", "name", "category", "number")
 
 

@@ -31,6 +31,7 @@ from sifter.operators.links import assign_sites, dedup_requests as dedup_of
 from sifter.operators.links import follow_links as follow_of
 from sifter.operators.links import resolve_hrefs as resolve_of
 from sifter.operators.ordering import renumber
+from sifter.session import cut_lineage
 from sifter.sources.captures import is_success, capture_link, latest_captures as latest_of
 from sifter.sources.captures import parse_chosen
 from sifter.sources.captures import scan_captures as scan_of
@@ -224,7 +225,7 @@ def resolve_hrefs(spark: SparkSession, base: str) -> DataFrame:
 def filter_allowed_domains(spark: SparkSession, base: str) -> DataFrame:
     """Resolved ad links whose host the page's site may follow."""
     s = Store(spark, base)
-    ex = parse_chosen(s.captures, (AD_LINKS,), keep=("url_key", "link"))
+    ex = cut_lineage(parse_chosen(s.captures, (AD_LINKS,), keep=("url_key", "link")), "ad-links")
     rows = resolve_of(ex.select("url_key", "ad_hrefs", "ad_hrefs_target"))
     rows = rows.where(F.col("target").isNotNull())
     page = with_url_columns(ex.select("url_key", "link"), "link", {"host": "page_host"})
@@ -259,6 +260,7 @@ def dedup_requests(spark: SparkSession, base: str) -> DataFrame:
 def follow_links(spark: SparkSession, base: str) -> DataFrame:
     """The chosen capture behind each deduplicated ad request."""
     ex = parse_chosen(_captures(spark, base), (AD_LINKS,), keep=("url_key", "page_id", "link"))
+    ex = cut_lineage(ex, "ad-links")
     requests = dedup_of(resolve_of(ex))
     return follow_of(requests, ex.select("url_key", "page_id", "link"))
 
@@ -346,8 +348,8 @@ def front_page_churn(spark: SparkSession, base: str, front_url: str = FRONT_PAGE
     rows = with_url_key(
         caps.where(is_success()).select("page_id", "url", "final_url", "fetched_at", "html")
     ).join(front, "url_key", "left_semi")
-    rows = rows.dropDuplicates(["page_id"]).withColumn("link", capture_link())
-    ex = extract_fields(rows, (AD_LINKS,), keep=("page_id", "fetched_at"))
+    ex = extract_fields(rows.withColumn("link", capture_link()), (AD_LINKS,), keep=("page_id", "fetched_at"))
+    ex = cut_lineage(ex.dropDuplicates(["page_id"]), "front-pages")
     keys = (
         with_url_columns(explode_values(ex, "ad_hrefs"), "target", {"key": "ad_key"})
         .where(F.col("ad_key").isNotNull())

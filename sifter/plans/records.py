@@ -17,10 +17,11 @@ from sifter.operators.periods import value_runs
 from sifter.operators.ranking import top_k_per_group
 from sifter.plans.crawl import Crawl
 from sifter.plans.pages import is_ad_key
-from sifter.session import scratch_path
+from sifter.session import cut_lineage, scratch_path
 from sifter.sources import feeds
 from sifter.sources.captures import is_success, capture_link, with_url_key
 from sifter.sources.tables import Store
+from sifter.sources.versions import versions
 
 # -- feed exports -------------------------------------------------------------
 
@@ -201,20 +202,6 @@ def current_contacts(captures: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def merge_contacts(updates: DataFrame, table: str, keys=("site_id", "url_key")) -> DataFrame:
     """Merge rows into a versioned table keyed by ``keys``; return the current table.
 
@@ -224,18 +211,16 @@ def merge_contacts(updates: DataFrame, table: str, keys=("site_id", "url_key"))
     visible only when Spark's commit writes its _SUCCESS marker.
     """
     spark = updates.sparkSession
-    versions = _versions(spark, table)
+    finished, nxt = versions(spark, table)
     schema = updates.schema
-    if versions:
-        old = spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
+    if finished:
+        old = spark.read.schema(schema).parquet(f"{table}/version={finished[-1]}")
         merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
         changed = merged.exceptAll(old).limit(1).count() + old.exceptAll(merged).limit(1).count()
         if changed == 0:
             return old
-        nxt = versions[-1] + 1
     else:
         merged = updates
-        nxt = 0
     merged.write.parquet(f"{table}/version={nxt}")
     return spark.read.schema(schema).parquet(f"{table}/version={nxt}")
 
@@ -243,7 +228,7 @@ def merge_contacts(updates: DataFrame, table: str, keys=("site_id", "url_key"))
 def upsert_contacts_to(spark: SparkSession, base: str, table: str) -> DataFrame:
     c = Crawl.from_store(spark, base)
     current = current_contacts(c.captures, c.contacts.select("site_id", "url_key"))
-    return merge_contacts(current, table)
+    return merge_contacts(cut_lineage(current, "current-contacts"), table)
 
 
 def upsert_contacts(spark: SparkSession, base: str) -> DataFrame:
@@ -264,8 +249,9 @@ def contact_history_of(captures: DataFrame, only_keys: DataFrame | None = None)
     ).where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key")))
     if only_keys is not None:
         rows = rows.join(only_keys.select("url_key").distinct(), "url_key", "left_semi")
-    rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
     fields = extract_fields(rows, CONTACT_FIELDS, keep=("url_key", "page_id", "fetched_at"), base_col=None)
+    # Copies go after the parse, so that no page crosses the network.
+    fields = cut_lineage(fields.dropDuplicates(["page_id"]), "parsed-captures")
     runs = value_runs(fields, "url_key", ["fetched_at", "page_id"], ["name", "category", "number"])
     return runs.select(
         "url_key",
@@ -281,33 +267,32 @@ def contact_history_of(captures: DataFrame, only_keys: DataFrame | None = None)
 def extend_contact_history(captures: DataFrame, table: str) -> DataFrame:
     """Create or extend the history table at ``table``; return its current version.
 
-    Each run records the latest ingested_at it has seen. A later run takes
+    Each run first fixes the latest ingested_at it takes in, and records it with
+    the version; a version without that mark is one whose run was stopped. A later run takes
     the captures ingested after that mark, recomputes the history of only
     the ad keys they touch (from all of those keys' captures, so late rows
     land in the right period), and writes a new version that replaces those
     keys' periods. A run with nothing new writes nothing.
     """
     spark = captures.sparkSession
-    versions = _versions(spark, table)
-    if not versions:
+    finished, nxt = versions(spark, table, "mark/")
+    mark = captures.agg(F.max("ingested_at").alias("mark")).first()["mark"]
+    captures = captures.where(F.col("ingested_at") <= F.lit(mark))
+    if not finished:
         hist = contact_history_of(captures)
-        mark = captures.agg(F.max("ingested_at").alias("mark"))
-        nxt = 0
     else:
-        last = versions[-1]
-        old_mark = spark.read.parquet(f"{table}/marks/version={last}").first()["mark"]
+        old = spark.read.parquet(f"{table}/version={finished[-1]}/history")
+        old_mark = spark.read.parquet(f"{table}/version={finished[-1]}/mark").first()["mark"]
         new = captures.where(F.col("ingested_at") > F.lit(old_mark))
         touched = with_url_key(new.where(is_success()).select("url")).select("url_key").distinct()
-        if touched.limit(1).count() == 0:
-            return spark.read.parquet(f"{table}/version={last}")
-        old = spark.read.parquet(f"{table}/version={last}")
+        touched = cut_lineage(touched, "touched-keys")
+        if touched.isEmpty():
+            return old
         redo = contact_history_of(captures, only_keys=touched)
         hist = old.join(touched, "url_key", "left_anti").unionByName(redo)
-        mark = captures.agg(F.max("ingested_at").alias("mark"))
-        nxt = last + 1
-    hist.write.parquet(f"{table}/version={nxt}")
-    mark.write.mode("overwrite").parquet(f"{table}/marks/version={nxt}")
-    return spark.read.parquet(f"{table}/version={nxt}")
+    hist.write.parquet(f"{table}/version={nxt}/history")
+    spark.createDataFrame([(mark,)], "mark timestamp").write.parquet(f"{table}/version={nxt}/mark")
+    return spark.read.parquet(f"{table}/version={nxt}/history")
 
 
 def contact_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:

@@ -6,37 +6,26 @@ the parsed batches, choosing each key's first successful capture across
 them. After each batch the job writes the contact table of everything
 ingested so far and then a commit marker for that batch, all under a state
 folder on the shared filesystem.
-A restart reads the markers and continues after the last committed batch;
-a batch already committed is not applied again, and a batch interrupted
-before its marker is redone from scratch (its contact version is simply
-overwritten). Because the chosen capture of a key is the first successful
+Each marker holds the ingestion time up to which its batch went. A restart
+continues after the latest of these, whatever bounds it is given, so captures
+that arrived meanwhile are neither skipped nor applied twice; a batch
+interrupted before its marker is redone from scratch. Because the chosen capture of a key is the first successful
 one to arrive, and page_id grows with ingestion, the last batch's table
 equals the crawl over the whole table.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.plans.crawl import CRAWL_FIELDS, Crawl
-from sifter.session import scratch_path
+from sifter.session import cut_lineage, scratch_path
 from sifter.sources.captures import parse_chosen
 from sifter.sources.tables import Store
-
-
-def _committed(spark: SparkSession, state: str) -> set[int]:
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{state}/commits")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    done = set()
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.add(int(name.split("=", 1)[1]))
-    return done
+from sifter.sources.versions import versions
 
 
 def choose_first(parsed: DataFrame) -> DataFrame:
@@ -58,51 +47,41 @@ def batch_bounds(captures: DataFrame, batches: int) -> list:
     return bounds
 
 
-def run_resumable_crawl(
-    spark: SparkSession, base: str, state: str, bounds: list, stop_after: int | None = None
-) -> DataFrame | None:
-    """Apply the batches ending at ``bounds`` that are not yet committed.
+def run_resumable_crawl(spark: SparkSession, base: str, state: str, bounds: list[datetime]) -> DataFrame | None:
+    """Apply batches up to each of ``bounds`` that lies after the last committed one.
 
-    ``stop_after`` stops the run after that many newly applied batches (to
-    simulate a stop). Returns the latest committed contact table, if any.
+    Returns the latest committed contact table, if any.
     """
     store = Store(spark, base)
-    done = _committed(spark, state)
-    applied = 0
-    for i, bound in enumerate(bounds):
-        if i in done:
+    done, nxt = versions(spark, state, "commit/")
+    last = None
+    if done:
+        last = spark.read.parquet(f"{state}/version={done[-1]}/commit").first()["bound"]
+    for bound in sorted(bounds):
+        if last and bound <= last:
             continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        lower = bounds[i - 1] if i > 0 else None
         window = F.col("ingested_at") <= F.lit(bound)
-        if lower is not None:
-            window = window & (F.col("ingested_at") > F.lit(lower))
+        if last:
+            window = window & (F.col("ingested_at") > F.lit(last))
         fresh = parse_chosen(store.captures.where(window), CRAWL_FIELDS)
-        fresh.write.mode("overwrite").parquet(f"{state}/parsed/batch={i}")
-        parsed = choose_first(
-            spark.read.schema(fresh.schema).parquet(
-                *[f"{state}/parsed/batch={j}" for j in range(i + 1)]
-            )
-        )
+        fresh.write.parquet(f"{state}/version={nxt}/parsed")
+        batches = [f"{state}/version={n}/parsed" for n in (*done, nxt)]
+        # Starts, edges and anchors all read the chosen pages.
+        parsed = cut_lineage(choose_first(spark.read.schema(fresh.schema).parquet(*batches)), "chosen")
         caps = store.captures.where(F.col("ingested_at") <= F.lit(bound))
         crawl = Crawl(spark, caps, store.start_urls, store.sites, store.robots_files, parsed=parsed)
-        crawl.contacts.write.mode("overwrite").parquet(f"{state}/contacts/batch={i}")
-        spark.createDataFrame([(i, str(bound))], "batch int, bound string").write.mode("overwrite").parquet(
-            f"{state}/commits/batch={i}"
-        )
-        applied += 1
-    done = _committed(spark, state)
-    if not done:
-        return None
-    return spark.read.parquet(f"{state}/contacts/batch={max(done)}")
+        crawl.contacts.write.parquet(f"{state}/version={nxt}/contacts")
+        commit = spark.createDataFrame([(bound,)], "bound timestamp")
+        commit.write.parquet(f"{state}/version={nxt}/commit")
+        done, nxt, last = [*done, nxt], nxt + 1, bound
+    return spark.read.parquet(f"{state}/version={done[-1]}/contacts") if done else None
 
 
-def resume_crawl_contacts(spark: SparkSession, base: str, batches: int = 3) -> DataFrame:
-    """Crawl in ``batches`` installments with a stop and restart in between."""
-    state = scratch_path(spark, "resume")
+def resume_crawl_contacts(
+    spark: SparkSession, base: str, state: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Crawl in ``batches`` installments, continuing what ``state`` holds of earlier runs."""
     bounds = batch_bounds(Store(spark, base).captures, batches)
-    run_resumable_crawl(spark, base, state, bounds, stop_after=1)
-    return run_resumable_crawl(spark, base, state, bounds).select(
+    return run_resumable_crawl(spark, base, state or scratch_path(spark, "resume"), bounds).select(
         "site_id", "url_key", "link", "name", "category", "number"
     )

@@ -58,7 +58,7 @@ def ad_contact_stream(stream: DataFrame) -> DataFrame:
     rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
     rows = rows.withColumn("link", capture_link())
     return extract_fields(
-        rows, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None, spread_input=False
+        rows, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None
     )
 
 

@@ -26,6 +26,8 @@ def test_periods_and_extension(spark, scratch):
     df2 = spark.createDataFrame(first + later, CAPTURES_SCHEMA)
     table = os.path.join(scratch, "history")
     extend_contact_history(df1, table)
+    # What a run leaves that is stopped before it records its mark.
+    spark.range(3).write.parquet(f"{table}/version=1/history")
     extended = extend_contact_history(df2, table)
     fresh = contact_history_of(df2)
     key = lambda r: (r.url_key, r.valid_from)

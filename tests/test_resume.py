@@ -1,5 +1,7 @@
 """The crawl in installments with a stop equals the crawl over the whole table."""
 
+import os
+from datetime import timedelta
 
 from sifter.plans.crawl import Crawl
 from sifter.plans.resume import batch_bounds, run_resumable_crawl
@@ -9,8 +11,11 @@ from sifter.sources.tables import Store
 def test_resume_equals_full(spark, sf001, scratch):
     caps = Store(spark, sf001).captures
     bounds = batch_bounds(caps, 3)
-    assert run_resumable_crawl(spark, sf001, scratch, bounds, stop_after=1) is not None
-    # The restart applies the remaining batches; a second restart changes nothing.
+    assert run_resumable_crawl(spark, sf001, scratch, bounds[:1]) is not None
+    # The restart cuts the rest differently and redoes a batch that has no commit
+    # marker; a second restart changes nothing.
+    os.makedirs(f"{scratch}/version=1/parsed")
+    bounds = [bounds[0] - timedelta(hours=5), bounds[0] + timedelta(hours=5), bounds[-1]]
     out = run_resumable_crawl(spark, sf001, scratch, bounds)
     again = run_resumable_crawl(spark, sf001, scratch, bounds)
     full = Crawl.from_store(spark, sf001).contacts
