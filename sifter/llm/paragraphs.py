@@ -116,12 +116,13 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
         "shingles", lambda s: F.struct(F.col("key").bitwiseXOR(s).alias("part"), (n - 1).alias("n"))
     )
     parts = sets.select("key", F.explode(F.concat(itself, without_one)).alias("p")).select("key", "p.part", "p.n")
-    parts = parts.where(F.col("n") >= LEAST_IF_ONE_DIFFERS)
+    # The grouping and the join below read one shuffle of the parts.
+    parts = parts.where(F.col("n") >= LEAST_IF_ONE_DIFFERS).repartition("part", "n")
     whole = F.max(F.when(F.col("key") == F.col("part"), F.col("key")))
-    hub = F.coalesce(whole, F.when(F.first("n") >= LEAST_IF_BOTH_DIFFER, F.min("key")))
-    hubs = parts.groupBy("part").agg(hub.alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"))
+    hub = F.coalesce(whole, F.when(F.col("n") >= LEAST_IF_BOTH_DIFFER, F.min("key")))
+    hubs = parts.groupBy("part", "n").agg(hub.alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"))
     hubs = hubs.where("low < high AND hub IS NOT NULL")
-    return parts.join(hubs, "part").where("key != hub").select("key", "hub").distinct()
+    return parts.join(hubs, ["part", "n"]).where("key != hub").select("key", "hub").distinct()
 
 
 def copied_passages(
@@ -148,7 +149,8 @@ def copied_passages(
     met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     candidates = cut_lineage(bands.join(met.select("band"), "band").select("key").distinct(), "similar-passages")
     sets = read("doc_id", "key", "shingles").select("key", "shingles").join(candidates, "key", "left_semi")
-    groups = cut_lineage(connected_components(_similar_sets(sets.dropDuplicates(["key"]))), "passage-groups")
+    sets = cut_lineage(sets.dropDuplicates(["key"]), "passage-sets")
+    groups = cut_lineage(connected_components(_similar_sets(sets)), "passage-groups")
     placed = placed.join(groups, F.col("key") == F.col("node"), "left").select(
         "doc_id", "begin", "end", F.coalesce("component", "key").alias("component")
     )
