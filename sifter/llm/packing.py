@@ -51,7 +51,7 @@ def difference(sizes: list[int], n_windows: int) -> list[list[int]]:
 
 def share_out(sizes: list[int], capacity: int) -> list[list[int]]:
     """Windows of at most ``capacity``, each a list of indexes of ``sizes``."""
-    n_windows = -(-sum(sizes) // capacity)
+    n_windows = max(1, -(-sum(sizes) // capacity))
     while True:
         windows = difference(sizes, n_windows)
         if all(sum(sizes[i] for i in w) <= capacity for w in windows):
