@@ -8,7 +8,7 @@ words holds a whole passage.
 Passages are sets of five-word shingles, and similar from a Jaccard index of 0.8 on.
 
 1. MinHash bands, each a single minimum as that gives the highest recall, select
-   passages that may resemble one another.
+   passages that may resemble one of another document.
 2. Two similar sets of so few shingles differ by at most one shingle each, so they have
    a part in common that is a whole set or lacks one shingle. Grouping by these parts
    verifies the similarity exactly, finds every link, and needs no list of pairs.
@@ -145,9 +145,13 @@ def copied_passages(
         return map_texts(texts, {"doc_id": "bigint", "text": "binary"}, _passage_rows(size, reach, columns), schema)
 
     placed = cut_lineage(read("doc_id", "begin", "end", "key", "bands"), "passages")
-    bands = placed.select("key", F.explode("bands").alias("band"))
-    met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    candidates = cut_lineage(bands.join(met.select("band"), "band").select("key").distinct(), "similar-passages")
+    bands = placed.select("doc_id", "key", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").agg(
+        *(f(c).alias(f"{name}_{c}") for c in ("key", "doc_id") for f, name in ((F.min, "low"), (F.max, "high")))
+    )
+    # Passages of one document overlap, so many resemble each other; these are no copies.
+    met = met.where("low_key < high_key AND low_doc_id < high_doc_id").select("band")
+    candidates = cut_lineage(bands.join(met, "band").select("key").distinct(), "similar-passages")
     sets = read("doc_id", "key", "shingles").select("key", "shingles").join(candidates, "key", "left_semi")
     sets = cut_lineage(sets.dropDuplicates(["key"]), "passage-sets")
     groups = cut_lineage(connected_components(_similar_sets(sets)), "passage-groups")

@@ -111,3 +111,10 @@ def test_copied_passages(docs):
     assert {(2, 1), (3, 1), (6, 4)} <= found
     assert {i for i, _ in found} <= {2, 3, 6}
     assert paragraphs.copied_passages(docs.where("doc_id > 99")).count() == 0
+
+
+def test_overlapping_passages_of_one_document_are_no_copies(spark):
+    same = " ".join(WORDS[:3] * 40)
+    rows = [(1, same), (2, prose(300)), (3, prose(120) + " " + PASSAGE), (4, PASSAGE.replace(" a", " b", 1))]
+    found = paragraphs.copied_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.first_doc) for r in found} == {(4, 3)}
