@@ -60,9 +60,9 @@ def shingle_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingles, begins, ends
 
 
-def passages(text: bytes | None, size: int, reach: int) -> dict[str, list]:
-    """Passages of one text: first byte, end, a key of the shingle set, its bands and shingles."""
-    out: dict[str, list] = {c: [] for c in ("begin", "end", "key", "bands", "shingles")}
+def passages(text: bytes | None, size: int, reach: int, columns: tuple[str, ...]) -> dict[str, list]:
+    """The given columns of one text's passages: first byte, end, a key of the shingle set, its bands and shingles."""
+    out: dict[str, list] = {c: [] for c in columns}
     text, start, width, last = text or b"", 0, size - SHINGLE + 1, -1
     while start < len(text):
         stop = start + TEXT_BLOCK
@@ -78,31 +78,39 @@ def passages(text: bytes | None, size: int, reach: int) -> dict[str, list]:
                 low = np.minimum(low[:-step], low[step:])
                 done += step
             chosen = np.flatnonzero(np.isin(shingles[:n], np.unique(low)))
-            sets = np.sort(shingles[chosen[:, None] + np.arange(width)], axis=1)
-            new = np.concatenate([np.ones((len(sets), 1), bool), sets[:, 1:] != sets[:, :-1]], axis=1)
-            keys = np.bitwise_xor.reduce(sets * new, axis=1)
-            bands = np.stack([_mix(sets * _ODD[k + 1] + np.uint64(k)).min(1) for k in range(BANDS)], 1)
-            for at, key, band, own, first in zip(
-                chosen.tolist(), keys.view(np.int64).tolist(), bands.view(np.int64).tolist(), sets, new, strict=True
-            ):
-                if start + begins[at] > last:
-                    last = int(start + begins[at])
-                    values = last, int(start + ends[at + size - 1]), key, band, own[first].view(np.int64).tolist()
-                    for column, value in zip(out, values, strict=True):
-                        out[column].append(value)
+            chosen = chosen[start + begins[chosen] > last]
+            if len(chosen):
+                last = start + int(begins[chosen[-1]])
+            for column in columns:
+                out[column] += _column(column, start, chosen, shingles, begins, ends[size - 1 :], width)
         if stop >= len(text):
             break
         start += int(begins[-reach]) if len(begins) > reach else stop - start
     return out
 
 
+def _column(name: str, start: int, chosen: np.ndarray, shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int) -> list:
+    if name in ("begin", "end"):
+        return (start + (begins if name == "begin" else ends)[chosen]).tolist()
+    sets = shingles[chosen[:, None] + np.arange(width)]
+    if name == "bands":
+        return np.stack([_mix(sets * _ODD[k + 1] + np.uint64(k)).min(1) for k in range(BANDS)], 1).view(np.int64).tolist()
+    if name == "shingles":
+        return [[*set(s)] for s in sets.view(np.int64).tolist()]
+    sets = np.sort(sets, axis=1)
+    new = np.concatenate([np.ones((len(sets), 1), bool), sets[:, 1:] != sets[:, :-1]], axis=1)
+    return np.bitwise_xor.reduce(sets * new, axis=1).view(np.int64).tolist()
+
+
 def _passage_rows(size: int, reach: int, columns: tuple[str, ...]):
+    own = tuple(c for c in columns if c != "doc_id")
+
     def rows(batches):
         for ids, texts in batches:
             for at in range(0, len(ids), 500):
-                found = [passages(t, size, reach) for t in texts[at : at + 500]]
+                found = [passages(t, size, reach, own) for t in texts[at : at + 500]]
                 sizes = [len(f["key"]) for f in found]
-                made = {c: [x for f in found for x in f[c]] for c in columns if c != "doc_id"}
+                made = {c: [x for f in found for x in f[c]] for c in own}
                 yield made | {"doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), sizes)}
 
     return rows
