@@ -1,11 +1,16 @@
-"""Finding passages that were copied from other documents, nearly word for word.
+"""Finding paragraphs and passages that were copied from other documents, nearly word for word.
 
-A copied paragraph rarely arrives alone: it stands somewhere inside another one. So
-paragraphs are compared in passages of ``size`` words that begin at words chosen by
-their own text, which are the same words wherever it stands. Any run of ``reach``
-words holds a whole passage.
+Both are sets of five-word shingles, and similar from a Jaccard index of 0.8 on.
 
-Passages are sets of five-word shingles, and similar from a Jaccard index of 0.8 on.
+Every line with a word is a paragraph. Equal sets are one; MinHash bands select pairs
+of the others, whose index is then computed exactly. In a band, all are compared with
+one of them first. Only those that this leaves outside the band's largest group are
+compared with all, so a large group of near copies needs few pairs.
+
+A copied paragraph may also stand somewhere inside a longer one. For these, texts are
+compared in passages of ``size`` words that begin at words chosen by their own text,
+which are the same words wherever it stands. Any run of ``reach`` words holds a whole
+passage.
 
 1. MinHash bands, each a single minimum as that gives the highest recall, select
    passages that may resemble one of another document.
@@ -17,6 +22,8 @@ Passages are sets of five-word shingles, and similar from a Jaccard index of 0.8
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +34,15 @@ from sifter.session import cut_lineage
 
 SHINGLE = 5
 BANDS = 3
+# Of two paragraphs with an index of 0.8, these bands miss one pair in 4,500.
+PARAGRAPH_BANDS, BAND_ROWS = 16, 4
 TEXT_BLOCK = 1 << 22
+LINES_BLOCK = 1 << 18
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 # Of sets that share all but one shingle each, the index is n / (n + 2); with one whole, n / (n + 1).
 LEAST_IF_BOTH_DIFFER, LEAST_IF_ONE_DIFFERS = 8, 4
+_SEEDS = np.random.default_rng(5).integers(0, 1 << 63, (PARAGRAPH_BANDS, BAND_ROWS, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -45,15 +56,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(n, x, np.uint64)) for x in (int(_ODD[2]), inverse))
 
 
-def shingle_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A hash of each run of SHINGLE words (ASCII-lower-cased), and all words' first bytes and ends."""
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each word (ASCII-lower-cased), and the words' first bytes and ends."""
     data = np.frombuffer(text.lower(), np.uint8)
     space = np.concatenate([[True], _SPACES[data], [True]])
     edges = np.flatnonzero(space[1:] != space[:-1])
     begins, ends = edges[::2], edges[1::2]
     up, down = _powers(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
-    words = _mix((total[ends] - total[begins]) * down[begins])
+    return _mix((total[ends] - total[begins]) * down[begins]), begins, ends
+
+
+def shingle_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each run of SHINGLE words, and all words' first bytes and ends."""
+    words, begins, ends = word_hashes(text)
     shingles = np.zeros(max(0, len(words) - SHINGLE + 1), np.uint64)
     for k in range(SHINGLE if len(shingles) else 0):
         shingles = _mix(shingles + words[k : k + len(shingles)])
@@ -102,6 +118,102 @@ def _column(name: str, start: int, chosen: np.ndarray, shingles: np.ndarray, beg
     return np.bitwise_xor.reduce(sets * new, axis=1).view(np.int64).tolist()
 
 
+def _pieces(texts: list[bytes | None]) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Lists of (text's number, first byte, bytes) of bounded size; only a single line can be longer."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        start, text = 0, text or b""
+        while start < len(text):
+            stop = text.find(b"\n", start + LINES_BLOCK) if len(text) - start > LINES_BLOCK else -1
+            stop = len(text) if stop < 0 else stop + 1
+            held.append((i, start, text[start:stop]))
+            size, start = size + stop - start, stop
+            if size >= LINES_BLOCK:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def line_sets(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each line that has words, where its shingles start, and all lines' shingles.
+
+    The shingles of a line are distinct and sorted. A line of fewer words than a shingle is one.
+    """
+    found, start = [], 0
+    while start < len(text):
+        stop = start + TEXT_BLOCK
+        while stop < len(text) and not _SPACES[text[stop]]:
+            stop += 1
+        hashes, begins, ends = word_hashes(text[start:stop])
+        found.append((hashes, begins + start, ends + start))
+        start = stop
+    words, begins, ends = (np.concatenate(x) for x in zip(*found, strict=True))
+    if not len(words):
+        return begins, ends, begins, words
+    line = np.searchsorted(np.flatnonzero(np.frombuffer(text, np.uint8) == 10), begins)
+    first = np.flatnonzero(np.concatenate([[True], line[1:] != line[:-1]]))
+    count = np.diff(np.append(first, len(words)))
+    padded = np.concatenate([words, np.zeros(SHINGLE, np.uint64)])
+    runs, short = np.zeros(len(words), np.uint64), np.zeros(len(first), np.uint64)
+    for k in range(SHINGLE):
+        runs = _mix(runs + padded[k : k + len(runs)])
+        ended = count == k + 1
+        short[ended] = runs[first[ended]]
+    runs[first[count < SHINGLE]] = short[count < SHINGLE]
+    owner = np.repeat(np.arange(len(first)), count)
+    kept = np.arange(len(words)) - first[owner] <= np.maximum(count - SHINGLE, 0)[owner]
+    runs, owner = runs[kept], owner[kept]
+    order = np.lexsort((runs, owner))
+    runs = runs[order]
+    new = np.concatenate([[True], (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])])
+    runs, owner = runs[new], owner[new]
+    return begins[first], ends[first + count - 1], np.searchsorted(owner, np.arange(len(first))), runs
+
+
+def _set_bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The MinHash bands of each set, one row per set."""
+    bands = np.zeros((len(starts), PARAGRAPH_BANDS), np.uint64)
+    for band, seeds in enumerate(_SEEDS):
+        bands[:, band] = band + 1
+        for flip, odd in seeds:
+            bands[:, band] = _mix(bands[:, band] + _mix(np.minimum.reduceat((shingles ^ flip) * odd, starts)))
+    return bands.view(np.int64)
+
+
+def _paragraph_rows(with_shingles: bool):
+    """Rows of (doc_id, begin, end, key, bands), or of (key, shingles) for the sets that can resemble another."""
+
+    def rows(batches):
+        for ids, texts in batches:
+            for pieces in _pieces(texts):
+                begins, ends, starts, shingles = line_sets(b"\n".join(p[2] for p in pieces))
+                if not len(begins):
+                    continue
+                key = np.bitwise_xor.reduceat(shingles, starts).view(np.int64)
+                stops = np.append(starts[1:], len(shingles))
+                large = np.flatnonzero(stops - starts >= LEAST_IF_ONE_DIFFERS)
+                if with_shingles:
+                    values = shingles.view(np.int64)
+                    yield {"key": key[large].tolist(), "shingles": [values[starts[i] : stops[i]] for i in large]}
+                    continue
+                at = np.cumsum([0, *(len(p[2]) + 1 for p in pieces[:-1])])
+                piece = np.searchsorted(at, begins, "right") - 1
+                moved = np.array([p[1] for p in pieces])[piece] - at[piece]
+                bands: list[list[int]] = [[]] * len(key)
+                for i, own in zip(large.tolist(), _set_bands(shingles, starts)[large].tolist(), strict=True):
+                    bands[i] = own
+                yield {
+                    "doc_id": [ids[pieces[p][0]] for p in piece.tolist()],
+                    "begin": (begins + moved).tolist(),
+                    "end": (ends + moved).tolist(),
+                    "key": key.tolist(),
+                    "bands": bands,
+                }
+
+    return rows
+
+
 def _passage_rows(size: int, reach: int, columns: tuple[str, ...]):
     own = tuple(c for c in columns if c != "doc_id")
 
@@ -133,6 +245,68 @@ def _similar_sets(sets: DataFrame) -> DataFrame:
     return parts.join(hubs, ["part", "n"]).where("key != hub").select("key", "hub").distinct()
 
 
+def _resembling(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of keys whose sets have a Jaccard index of 0.8 at least."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    total = F.size("a_set") + F.size("b_set")
+    return pairs.where(9 * F.size(F.array_intersect("a_set", "b_set")) >= 4 * total).select("a", "b")
+
+
+def _paragraph_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, component) of the keys in (band, key) rows that resemble another of their band."""
+    hubs = members.groupBy("band").agg(F.min("key").alias("b"))
+    pairs = members.join(hubs, "band").where("key != b").select(F.col("key").alias("a"), "b").distinct()
+    links = cut_lineage(_resembling(pairs, sets), "paragraph-links")
+    grouped = members.join(connected_components(links), F.col("key") == F.col("node"), "left").select(
+        "band", "key", F.coalesce("component", "key").alias("component")
+    )
+    grouped = cut_lineage(grouped, "paragraph-bands")
+    sizes = grouped.groupBy("band", "component").count()
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = grouped.join(largest, "band").where("component != largest")
+    outside = outside.select("band", F.col("key").alias("a"), F.col("component").alias("own"))
+    others = outside.join(grouped, "band").where("component != own")
+    others = others.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+    return connected_components(links.union(_resembling(others, sets)))
+
+
+def _copies(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, begin, end, first_doc) of the places whose group a document with a smaller id holds too."""
+    placed = placed.join(groups, F.col("key") == F.col("node"), "left").select(
+        "doc_id", "begin", "end", F.coalesce("component", "key").alias("component")
+    )
+    firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    firsts = firsts.where("first_doc < last_doc").drop("last_doc")
+    return placed.join(firsts, "component").where("first_doc < doc_id").drop("component").distinct()
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    return texts.where(F.col("doc_id").isNotNull())
+
+
+def copied_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Whole paragraphs that are the same or nearly the same as one of a document with a smaller id.
+
+    A paragraph is a line with at least one word. Returns (doc_id, begin, end, first_doc): byte
+    offsets of its first word and of the end of its last, and the smallest doc_id of the documents
+    that hold a paragraph of this component. NULL texts and rows with a NULL id have no
+    paragraphs. Repeated rows are one document. Other columns are not read.
+    """
+    texts, types = _texts(docs, id_col, text_col), {"doc_id": "bigint", "text": "binary"}
+    schema = "doc_id long, begin long, end long, key long, bands array<long>"
+    placed = cut_lineage(map_texts(texts, types, _paragraph_rows(False), schema), "paragraphs")
+    bands = placed.where(F.size("bands") > 0).select("key", "bands").distinct()
+    bands = bands.select("key", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    members = cut_lineage(bands.join(met.select("band"), "band", "left_semi"), "similar-paragraphs")
+    sets = map_texts(texts, types, _paragraph_rows(True), "key long, shingles array<long>")
+    sets = sets.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    groups = _paragraph_groups(members, cut_lineage(sets, "paragraph-sets"))
+    return _copies(placed.drop("bands"), groups)
+
+
 def copied_passages(
     docs: DataFrame, size: int = 16, reach: int = 51, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -144,8 +318,7 @@ def copied_passages(
     than ``size`` words, and rows with a NULL id, have no passages. Repeated rows are one
     document. Other columns are not read.
     """
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
-    texts = texts.where(F.col("doc_id").isNotNull())
+    texts = _texts(docs, id_col, text_col)
     types = {"doc_id": "long", "begin": "long", "end": "long", "key": "long", "bands": "array<long>", "shingles": "array<long>"}
 
     def read(*columns: str) -> DataFrame:
@@ -163,17 +336,16 @@ def copied_passages(
     sets = read("doc_id", "key", "shingles").select("key", "shingles").join(candidates, "key", "left_semi")
     sets = cut_lineage(sets.dropDuplicates(["key"]), "passage-sets")
     groups = cut_lineage(connected_components(_similar_sets(sets)), "passage-groups")
-    placed = placed.join(groups, F.col("key") == F.col("node"), "left").select(
-        "doc_id", "begin", "end", F.coalesce("component", "key").alias("component")
-    )
-    firsts = placed.groupBy("component").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    firsts = firsts.where("first_doc < last_doc").drop("last_doc")
-    return placed.join(firsts, "component").where("first_doc < doc_id").drop("component").distinct()
+    return _copies(placed, groups)
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document that holds copied passages, with how many, and the documents they first stand in."""
-    found = copied_passages(documents(spark, folder))
-    return found.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_passages"), F.sort_array(F.collect_set("first_doc")).alias("first_docs")
+    """Every document that holds copied paragraphs or passages, with how many, and the documents they first stand in."""
+    docs = documents(spark, folder)
+    whole = copied_paragraphs(docs).select("doc_id", "first_doc", F.lit(1).alias("paragraph"))
+    inside = copied_passages(docs).select("doc_id", "first_doc", F.lit(0).alias("paragraph"))
+    return whole.union(inside).groupBy("doc_id").agg(
+        F.sum("paragraph").alias("n_paragraphs"),
+        F.sum(1 - F.col("paragraph")).alias("n_passages"),
+        F.sort_array(F.collect_set("first_doc")).alias("first_docs"),
     )

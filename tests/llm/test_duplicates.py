@@ -1,6 +1,7 @@
 """Near copies, repeated strings and copied passages against brute force."""
 
 import random
+import re
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -118,3 +119,51 @@ def test_overlapping_passages_of_one_document_are_no_copies(spark):
     rows = [(1, same), (2, prose(300)), (3, prose(120) + " " + PASSAGE), (4, PASSAGE.replace(" a", " b", 1))]
     found = paragraphs.copied_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.first_doc) for r in found} == {(4, 3)}
+
+
+def test_copied_paragraphs_equal_brute_force(spark):
+    base = [prose(n) for n in (1, 3, 5, 9, 12, 20, 30, 45, 60, 60, 90)]
+    # Made-up copies: some words of each paragraph are replaced, and copies are copied again.
+    lines = list(base)
+    for _ in range(90):
+        words = RND.choice(lines).split(" ")
+        for _ in range(RND.randrange(3)):
+            words[RND.randrange(len(words))] = "new" + RND.choice(WORDS)
+        lines.append(" ".join(words))
+    RND.shuffle(lines)
+    rows = [(i, f" {prose(25)}\r\n\n{line.upper() if i % 2 else line} \n{prose(4)}") for i, line in enumerate(lines)]
+
+    def shingles(line):
+        words = line.encode().lower().split()
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+    found = [(i, m.start(), m.end(), shingles(m[0])) for i, t in rows for m in re.finditer(r"\S(.*\S)?", t)]
+    group = list(range(len(found)))
+    for a, (*_, x) in enumerate(found):
+        for b, (*_, y) in enumerate(found[:a]):
+            if group[a] != group[b] and 5 * len(x & y) >= 4 * len(x | y):
+                old, new = group[a], group[b]
+                group = [new if g == old else g for g in group]
+    first = {g: min(found[k][0] for k, h in enumerate(group) if h == g) for g in set(group)}
+    text = dict(rows)
+    expected = {
+        (i, len(text[i][:begin].encode()), len(text[i][:end].encode()), first[g])
+        for (i, begin, end, _), g in zip(found, group, strict=True)
+        if first[g] < i
+    }
+    docs = spark.createDataFrame([*rows, rows[0], (None, rows[1][1]), (999, None)], "doc_id long, text string")
+    assert {tuple(r) for r in paragraphs.copied_paragraphs(docs).collect()} == expected
+    assert paragraphs.copied_paragraphs(docs.where("doc_id > 99999")).count() == 0
+
+
+def test_lines_in_blocks_have_the_same_shingles(monkeypatch):
+    texts = ["\n".join(prose(n) for n in (3, 40, 7)).encode(), None, b" ", prose(90).encode()]
+
+    def rows():
+        made = [*paragraphs._paragraph_rows(False)(iter([([1, 2, 3, 4], texts)]))]
+        return [r for m in made for r in zip(*m.values(), strict=True)]
+
+    whole = rows()
+    monkeypatch.setattr(paragraphs, "LINES_BLOCK", 30)
+    monkeypatch.setattr(paragraphs, "TEXT_BLOCK", 50)
+    assert rows() == whole and len(whole) == 4
