@@ -13,12 +13,13 @@ from sifter.llm.decontaminate import benchmark_hits
 from sifter.llm.packing import pack_documents
 from sifter.llm.quality import quality_rules
 from sifter.llm.repeats import remove_repeats
-from sifter.llm.simhash import simhash_groups
+from sifter.llm.simhash import simhash_groups, with_fingerprints
 from sifter.llm.texts import default_tokenizer, documents
 from sifter.session import cut_lineage
 
 # A document goes when more than this share of its words lies in benchmark passages.
 MOST_BENCHMARK = 0.5
+SHINGLE_WORDS = 3
 
 
 def _with_text(text: Column, docs: DataFrame) -> list[Column]:
@@ -34,16 +35,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, and once only.
+    """One document of each group of near copies, the one with the smallest id.
 
-    Rows without an id can't be told apart by it and stay.
+    Rows with the same id and text are one document. Different texts with the same id are
+    judged each by itself. Rows without an id can't be told apart by it and stay.
     """
-    groups = simhash_groups(docs, shingle_words=3, max_bits=2)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    once = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    numbered = kept.select(F.struct("*").alias("row"), once.alias("n"))
-    return numbered.where("n = 1 OR row.doc_id IS NULL").select("row.*")
+    copies = simhash_groups(docs, shingle_words=SHINGLE_WORDS, max_bits=2).where("doc_id != component_id")
+    copies = copies.select("doc_id", "fingerprint").distinct()
+    kept = with_fingerprints(docs, SHINGLE_WORDS).join(copies, ["doc_id", "fingerprint"], "left_anti")
+    same = Window.partitionBy("doc_id", F.sha2(F.col("row.text").cast("binary"), 256))
+    once = F.row_number().over(same.orderBy(F.xxhash64("row")))
+    return kept.select("row", once.alias("n")).where("n = 1 OR row.doc_id IS NULL").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -51,6 +51,12 @@ def _fingerprints(shingle_words: int):
     return rows
 
 
+def with_fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each input row as the struct ``row``, with its doc_id and fingerprint as in ``simhash_groups``."""
+    columns = {id_col: "bigint", text_col: "binary"}
+    return map_texts(docs, columns, _fingerprints(shingle_words), "doc_id long, fingerprint long", carry=True)
+
+
 def _masks(flips: range) -> list[int]:
     """Signed 64-bit values with as many bits set as one of ``flips``."""
     masks = (sum(1 << b for b in bits) for n in flips for bits in combinations(range(BITS), n))

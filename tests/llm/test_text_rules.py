@@ -101,3 +101,14 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
         docs = spark.createDataFrame(out.toArrow())
         assert 0 < docs.count() <= rows
         rows = docs.count()
+
+
+def test_different_texts_with_one_id_are_different_documents(spark):
+    # Made-up texts: "copy" stands under id 1 and 2, and other texts share id 2.
+    copy, other, third = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copy", "other", "third"))
+    rows = [(1, copy), (2, copy), (2, other), (2, third), (2, third), (None, third), (None, third), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(1, copy), (2, other), (2, third), (None, third), (None, third), (3, None)]
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(expected, docs.schema).collect()))
