@@ -25,6 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A space that touches other white space or an end of the text.
 _LOOSE_SPACE = re.compile(r"^ | $| \s|\s ")
 _TIGHT_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Runs of white space that are too long for the quick encoder's splitting.
+_VAST_SPACE = re.compile(r"\s{50000}")
 
 
 def pieces(text: str) -> list[str]:
@@ -62,7 +64,8 @@ class Encoder:
             self.quick = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> list[int]:
-        if self.by_piece and not any(s in text for s in self.special):
+        vast = len(text) > 50_000 and _VAST_SPACE.search(text)
+        if self.by_piece and not vast and not any(s in text for s in self.special):
             return self.quick.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
