@@ -96,7 +96,7 @@ def overlaps(
     return pd.concat(found).sort_values(["a", "b"] if not end_together else "a", kind="stable")
 
 
-def _blocks(texts: list, most: int = 1 << 21) -> Iterator[list]:
+def _blocks(texts: list, most: int = 1 << 18) -> Iterator[list]:
     """The texts in lists of about ``most`` characters."""
     block, size = [], 0
     for text in texts:
