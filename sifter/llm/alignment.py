@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -109,57 +109,74 @@ def _blocks(texts: list, most: int = 1 << 18) -> Iterator[list]:
         yield block
 
 
-def align_tokens(
+def map_alignments(
     docs: DataFrame,
-    tokenizer_path: str,
-    model_path: str,
+    paths: tuple[str, str],
+    columns: Callable[[dict[str, list[np.ndarray]]], dict[str, list]],
+    schema: str,
     id_col: str = "doc_id",
     text_col: str = "text",
     with_overlaps: bool = False,
 ) -> DataFrame:
-    """Align two tokenizers' tokens of every whole text, without a shuffle.
-
-    ``tokenizer_path`` is a byte-level BPE definition (side a), ``model_path`` a
-    SentencePiece model (side b). Both encode a space and the text. Returns one row
-    per input row: doc_id; ids_a and ids_b, the token ids; and last_a and last_b,
-    the positions of each group's last token on either side, which end together.
-    ``with_overlaps`` adds over_a and over_b, the positions of all pairs of tokens
-    that share bytes. All but doc_id are binary: little-endian 32-bit numbers.
+    """Align every text and return its doc_id and what ``columns`` makes of the alignments.
 
-    NULL and empty texts, and texts that b spells with other bytes, have no tokens.
-    Repeated rows and NULL ids stay; an empty table gives none; other columns are
-    not read.
+    ``columns`` gets the arrays that ``align_tokens`` describes, each as a list with
+    one array per text, for a block of texts at a time.
     """
-    with open(tokenizer_path, encoding="utf-8") as definition, open(model_path, "rb") as model:
+    with open(paths[0], encoding="utf-8") as definition, open(paths[1], "rb") as model:
         shared = docs.sparkSession.sparkContext.broadcast((definition.read(), model.read()))
-    names = ["ids_a", "ids_b", "last_a", "last_b", *["over_a", "over_b"][: 2 * with_overlaps]]
 
-    def aligned(encoders: TwoEncoders, texts: list) -> dict[str, list]:
+    def aligned(encoders: TwoEncoders, texts: list) -> dict[str, list[np.ndarray]]:
         (ids_a, count_a), (ids_b, count_b) = encoders.encode(texts)
         doc = np.arange(len(texts))
         tokens = np.repeat(doc, count_a), encoders.a_lengths[ids_a], np.repeat(doc, count_b), encoders.b_lengths[ids_b]
 
-        def per_text(values: np.ndarray, counts: np.ndarray) -> list[bytes]:
-            return [part.astype("<i4").tobytes() for part in np.split(values, np.cumsum(counts)[:-1])]
+        def per_text(values: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+            return np.split(values.astype("<i4"), np.cumsum(counts)[:-1])
 
-        columns = [per_text(ids_a, count_a), per_text(ids_b, count_b)]
-        for end_together in (True, False)[: 1 + with_overlaps]:
+        out = {"ids_a": per_text(ids_a, count_a), "ids_b": per_text(ids_b, count_b)}
+        for name, end_together in (("last", True), ("over", False))[: 1 + with_overlaps]:
             pairs = overlaps(*tokens, end_together)
             of, each = pairs["doc"].to_numpy(), np.bincount(pairs["doc"], minlength=len(texts))
             for side, counts in (("a", count_a), ("b", count_b)):
-                columns.append(per_text(pairs[side].to_numpy() - (np.cumsum(counts) - counts)[of], each))
-        return dict(zip(names, columns, strict=True))
+                out[f"{name}_{side}"] = per_text(pairs[side].to_numpy() - (np.cumsum(counts) - counts)[of], each)
+        return out
 
     def rows(batches):
         encoders = TwoEncoders(*shared.value)
         for doc_ids, texts in batches:
             at = 0
             for block in _blocks(texts):
-                yield {"doc_id": doc_ids[at : at + len(block)], **aligned(encoders, block)}
+                yield {"doc_id": doc_ids[at : at + len(block)], **columns(aligned(encoders, block))}
                 at += len(block)
 
-    schema = ", ".join(["doc_id long", *(f"{n} binary" for n in names)])
-    return map_texts(docs, {id_col: "bigint", text_col: "string"}, rows, schema)
+    return map_texts(docs, {id_col: "bigint", text_col: "string"}, rows, f"doc_id long, {schema}")
+
+
+def align_tokens(
+    docs: DataFrame, tokenizer_path: str, model_path: str, with_overlaps: bool = False, **names: str
+) -> DataFrame:
+    """Align two tokenizers' tokens of every whole text, without a shuffle.
+
+    ``tokenizer_path`` is a byte-level BPE definition (side a), ``model_path`` a
+    SentencePiece model (side b). Both encode a space and the text. Returns one row
+    per input row: doc_id; ids_a and ids_b, the token ids; and last_a and last_b,
+    the positions of each group's last token on either side, which end together.
+    ``with_overlaps`` adds over_a and over_b, the positions of all pairs of tokens
+    that share bytes. All but doc_id are binary: little-endian 32-bit numbers.
+    ``names`` may give other columns as id_col and text_col.
+
+    NULL and empty texts, and texts that b spells with other bytes, have no tokens.
+    Repeated rows and NULL ids stay; an empty table gives none; other columns are
+    not read.
+    """
+
+    def as_bytes(alignments: dict[str, list[np.ndarray]]) -> dict[str, list]:
+        return {name: [v.tobytes() for v in values] for name, values in alignments.items()}
+
+    columns = ["ids_a", "ids_b", "last_a", "last_b", *["over_a", "over_b"][: 2 * with_overlaps]]
+    schema = ", ".join(f"{c} binary" for c in columns)
+    return map_alignments(docs, (tokenizer_path, model_path), as_bytes, schema, with_overlaps=with_overlaps, **names)
 
 
 def groups_text(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, written: list[str]) -> str:
@@ -178,37 +195,38 @@ def groups_text(ids_a: np.ndarray, ids_b: np.ndarray, last_a: np.ndarray, last_b
     return "".join(map(written.__getitem__, out.tolist()))[:-1]
 
 
-def summarise_alignments(aligned: DataFrame, ids_in_a: int, ids_in_b: int) -> DataFrame:
-    """Sizes and a digest of ``align_tokens``' rows, and how usual their links are in the corpus.
+def summarise_alignments(docs: DataFrame, tokenizer_path: str, model_path: str, **names: str) -> DataFrame:
+    """Sizes and a digest of each text's alignment, and how usual its links are in the corpus.
 
     A link is a pair of tokens that end together. Its count is the number of links
-    anywhere with the same two ids; ``ids_in_a`` and ``ids_in_b`` are the sizes of
-    the vocabularies. Returns doc_id, n_a, n_b, n_groups, n_links, n_best (links
-    whose count is the highest of their b id, ties included), count_sum (of the
-    links' counts) and groups_sha256 of ``groups_text`` ('' without tokens).
+    anywhere with the same two ids. Returns doc_id, n_a, n_b, n_groups, n_links,
+    n_best (links whose count is the highest of their b id, ties included), count_sum
+    (of the links' counts) and groups_sha256 of ``groups_text`` ('' without tokens),
+    for the same rows as ``align_tokens``.
     """
-
-    def digests(batches):
-        written = [f"{i}{mark}" for i in range(max(ids_in_a, ids_in_b)) for mark in ",|;"]
-        for doc_ids, *sides in batches:
-            out = {"doc_id": doc_ids, "n_a": [], "n_b": [], "groups_sha256": [], "links": []}
-            for parts in zip(*sides, strict=True):
-                a, b, last_a, last_b = (np.frombuffer(p, "<i4") for p in parts)
-                text = groups_text(a, b, last_a, last_b, written)
-                out["n_a"].append(len(a))
-                out["n_b"].append(len(b))
-                out["groups_sha256"].append(hashlib.sha256(text.encode()).hexdigest() if text else "")
-                out["links"].append(a[last_a].astype(np.int64) * ids_in_b + b[last_b])
-            yield out
-
-    columns = {"doc_id": "bigint"} | dict.fromkeys(("ids_a", "ids_b", "last_a", "last_b"), "binary")
-    schema = "doc_id long, n_a long, n_b long, groups_sha256 string, links array<bigint>"
-    stored = cut_lineage(map_texts(aligned, columns, digests, schema), "token-links")
+    ids_in_a = Tokenizer.from_file(tokenizer_path).get_vocab_size()
+    ids_in_b = SentencePieceProcessor(model_file=model_path).get_piece_size()
+    written: list[str] = []
+
+    def digests(alignments: dict[str, list[np.ndarray]]) -> dict[str, list]:
+        if not written:
+            written.extend(f"{i}{mark}" for i in range(max(ids_in_a, ids_in_b)) for mark in ",|;")
+        out = {"n_a": [], "n_b": [], "groups_sha256": [], "links": []}
+        for a, b, last_a, last_b in zip(*alignments.values(), strict=True):
+            text = groups_text(a, b, last_a, last_b, written)
+            out["n_a"].append(len(a))
+            out["n_b"].append(len(b))
+            out["groups_sha256"].append(hashlib.sha256(text.encode()).hexdigest() if text else "")
+            out["links"].append(a[last_a].astype(np.int64) * ids_in_b + b[last_b])
+        return out
+
+    schema = "n_a long, n_b long, groups_sha256 string, links array<bigint>"
+    stored = cut_lineage(map_alignments(docs, (tokenizer_path, model_path), digests, schema, **names), "token-links")
 
     # At most one row per pair of tokens of which one ends the other: bounded by the vocabularies.
     counted = stored.select(F.explode("links").alias("link")).groupBy("link").count().toPandas().sort_values("link")
     best = counted["count"].groupby(counted["link"] % ids_in_b).transform("max") == counted["count"]
-    shared = aligned.sparkSession.sparkContext.broadcast(
+    shared = docs.sparkSession.sparkContext.broadcast(
         (counted["link"].to_numpy(np.int64), counted["count"].to_numpy(np.int64), best.to_numpy(np.int64))
     )
 
@@ -234,6 +252,4 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two public vocabularies align in every document."""
     path = default_tokenizer()
     model = os.path.join(os.path.dirname(path), "piece_bpe_32k.model")
-    aligned = align_tokens(documents(spark, folder), path, model)
-    sizes = Tokenizer.from_file(path).get_vocab_size(), SentencePieceProcessor(model_file=model).get_piece_size()
-    return summarise_alignments(aligned, *sizes)
+    return summarise_alignments(documents(spark, folder), path, model)

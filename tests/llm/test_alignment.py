@@ -49,13 +49,13 @@ def expected(paths):
 
 
 @pytest.fixture(scope="module")
-def aligned(spark, paths):
+def docs(spark):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, "no id", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, ids_a string")
-    return align_tokens(docs, *paths, with_overlaps=True)
+    return spark.createDataFrame(rows, "doc_id long, text string, ids_a string")
 
 
-def test_overlaps_and_groups(aligned, expected):
+def test_overlaps_and_groups(docs, paths, expected):
+    aligned = align_tokens(docs, *paths, with_overlaps=True)
     got = {r.doc_id: [np.frombuffer(v, "<i4").tolist() for v in r[1:]] for r in aligned.collect()}
     assert len(got) == len(TEXTS) + 1 and len(got[None][0]) == 2
     for i, (ids_a, ids_b, pairs, together) in enumerate(expected):
@@ -66,12 +66,12 @@ def test_overlaps_and_groups(aligned, expected):
     assert expected[7][0] == [] and expected[6][0]
 
 
-def test_summary(aligned, paths, expected):
+def test_summary(docs, paths, expected):
     counts = Counter((a[i], b[j]) for a, b, _, links in expected for i, j in links)
     best = {}
     for (_, b), n in counts.items():
         best[b] = max(best.get(b, 0), n)
-    got = {r.doc_id: r for r in summarise_alignments(aligned.where("doc_id is not null"), 50257, 32000).collect()}
+    got = {r.doc_id: r for r in summarise_alignments(docs.where("doc_id is not null"), *paths).collect()}
     for i, (a, b, _, links) in enumerate(expected):
         groups, s, t = [], 0, 0
         for u, v in links:
@@ -85,5 +85,5 @@ def test_summary(aligned, paths, expected):
         }
 
 
-def test_no_documents(aligned):
-    assert summarise_alignments(aligned.where("doc_id > 99"), 50257, 32000).collect() == []
+def test_no_documents(docs, paths):
+    assert summarise_alignments(docs.where("doc_id > 99"), *paths).collect() == []
