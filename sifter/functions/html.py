@@ -7,8 +7,9 @@ tokenizer leaves out and field extraction needs:
   paragraphs, list items, table cells and rows, nested anchors and void
   elements;
 * comments and script/style text are neither elements nor text nodes;
-* adjacent text chunks are merged into one text node, and a comment splits
-  text into two nodes;
+* text runs on until the tree changes: an element, an end tag that closes one
+  or a comment ends a text node, a tag that browsers ignore does not;
+* what stands inside ``title`` and ``textarea`` is text, whatever it looks like;
 * attribute values are decoded with the attribute rules of the HTML standard
   (``&region=0`` stays as written, ``&amp;`` becomes ``&``) and the first of
   duplicate attributes wins.
@@ -58,6 +59,8 @@ FORMATTING = frozenset(
     "a b big code em font i nobr s small strike strong tt u".split()
 )
 RAW_TEXT = frozenset(["script", "style"])
+# Elements that hold only text, in which character references count.
+PLAIN_TEXT = frozenset(["title", "textarea"])
 # Table-part start tags that browsers ignore when no table is open.
 TABLE_PARTS = frozenset("caption col colgroup tbody td tfoot th thead tr".split())
 
@@ -158,6 +161,8 @@ class Element:
 
 
 class _TreeBuilder(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = (*RAW_TEXT, *PLAIN_TEXT)
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None, -1)
@@ -174,6 +179,8 @@ class _TreeBuilder(HTMLParser):
             top = self.stack[-1]
             if top.tag in RAW_TEXT:
                 return
+            if top.tag in PLAIN_TEXT:
+                value = _html.unescape(value)
             top.children.append(Text(self._order, value))
             self._order += 1
 
@@ -183,9 +190,6 @@ class _TreeBuilder(HTMLParser):
     def handle_comment(self, data):
         self._flush()
 
-    def handle_decl(self, decl):
-        self._flush()
-
     def handle_pi(self, data):
         self._flush()
 
@@ -203,6 +207,7 @@ class _TreeBuilder(HTMLParser):
         return -1
 
     def _pop_to(self, index: int):
+        self._flush()
         del self.stack[index:]
 
     def _close_p(self):
@@ -212,7 +217,6 @@ class _TreeBuilder(HTMLParser):
 
     # -- tags ----------------------------------------------------------
     def handle_starttag(self, tag, attrs):
-        self._flush()
         raw = self.get_starttag_text() or ""
         if "&" in raw:
             attr_map = parse_attributes(raw)
@@ -223,6 +227,7 @@ class _TreeBuilder(HTMLParser):
                     attr_map[k] = "" if v is None else v
         if tag in TABLE_PARTS and not any(el.tag == "table" for el in self.stack):
             return
+        self._flush()
         if tag in CLOSES_P:
             self._close_p()
         if tag == "li":
@@ -262,7 +267,6 @@ class _TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        self._flush()
         if tag in VOID:
             return
         if tag == "p":

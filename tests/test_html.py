@@ -2,7 +2,7 @@
 
 import pytest
 
-from sifter.functions.html import evaluate, parse_attributes, parse_html
+from sifter.functions.html import Field, Match, evaluate, parse_attributes, parse_html
 from sifter.operators.extract import AD_LINKS, CATEGORY, NAME, NEXT_LINK, NUMBER, extract_fields
 
 
@@ -17,6 +17,12 @@ def ev(html, field):
         ('<span itemprop="telephone"><b>1</b></span><span itemprop="telephone">2</span>', "2"),
         ('<span itemprop="telephone">1<!-- x -->2</span>', "1"),
         ('<span itemprop="telephone">050, 051\n</span>', "050, 051\n"),
+        ('<span itemprop="telephone">050</b>1234567</span>', "0501234567"),
+        ('<span itemprop="telephone">050</li></td><td>1</table>2</span>', "05012"),
+        ('<span itemprop="telephone">050<!DOCTYPE html>1</span>', "0501"),
+        ('<span itemprop="telephone">050<br>1</span>', "050"),
+        ('<title><span itemprop="telephone">1</span></title><span itemprop="telephone">2</span>', "2"),
+        ('<textarea><span itemprop="telephone">1</span></textarea><span itemprop="telephone">2</span>', "2"),
         ("", None),
     ],
 )
@@ -94,3 +100,8 @@ def test_end_tags_close_open_paragraphs_but_not_cells():
     assert next(e for e in page if e.tag == "span").parent.tag == "#document"
     page = parse_html('<a href="/top">top<table><tr><td class="name_adder"><a>b</a><span itemprop="name">Ali</span>')
     assert next(e for e in page if e.tag == "span").parent.tag == "td"
+
+
+def test_title_is_text():
+    title = Field("title", Match(tag="title"), output="all_text")
+    assert ev("<title>A &amp; <b>B</b> &raquo;</title><p>C", title) == "A & <b>B</b> »"
