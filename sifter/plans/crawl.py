@@ -8,17 +8,15 @@ robots.txt for the site's agent and captured, and extracts one contact record
 
 Plan shape:
 
-1. ``scan``: one successful capture per URL key (one shuffle, map-side
-   partial aggregation).
-2. ``parsed``: one Python pass over the chosen pages extracting ad anchors,
-   the next link and the three contact fields, with URL resolution done in
-   the same task. It is checkpointed because the walk, the anchor reports and
-   the contact extraction all read it; the HTML is not carried further.
-3. ``edges`` and ``seeds``: per-site next edges and starts after the domain,
+1. ``parsed``: ad anchors, next link and contact fields of the first capture of
+   every URL key, from the stored table of parsed pages (``sources.parsed``),
+   after captures that it doesn't hold yet have been parsed and added. A second
+   report on the same captures parses no page.
+2. ``edges`` and ``seeds``: per-site next edges and starts after the domain,
    robots and capture checks; the site a URL belongs to is found by an
    equi-join of host suffixes against allowed domains.
-4. ``reached``: pointer-doubling walk.
-5. ``anchors`` with an outcome per anchor; ``contacts`` joins the distinct
+3. ``reached``: pointer-doubling walk.
+4. ``anchors`` with an outcome per anchor; ``contacts`` joins the distinct
    kept target keys back to ``parsed``.
 """
 
@@ -37,8 +35,9 @@ from sifter.operators.links import assign_sites
 from sifter.operators.ranking import top_k_per_group
 from sifter.operators.traverse import walk_pagination
 from sifter.session import cut_lineage, scratch_path
-from sifter.sources.captures import parse_chosen, scan_captures, with_url_key
+from sifter.sources.captures import parse_chosen, with_url_key
 from sifter.sources.feeds import write_json_lines
+from sifter.sources.parsed import ParsedPages, parsed_pages_of
 from sifter.sources.tables import Store
 
 CRAWL_FIELDS = LISTING_FIELDS + CONTACT_FIELDS
@@ -48,7 +47,10 @@ class Crawl:
     """All stages of one crawl over a capture store, built lazily.
 
     ``captures`` may be narrowed by the caller (for example to rows ingested
-    before a cut-off); the other tables are used whole.
+    before a cut-off); the other tables are used whole. ``pages`` is the stored
+    table of parsed pages to read and extend; ``parsed`` gives the chosen pages
+    themselves. ``reached_before`` (site_id, url_key) are listings that the same
+    crawl reached over fewer captures: the walk only goes on from them.
     """
 
     def __init__(
@@ -59,34 +61,32 @@ class Crawl:
         sites: DataFrame,
         robots_files: DataFrame,
         parsed: DataFrame | None = None,
+        pages: ParsedPages | None = None,
+        reached_before: DataFrame | None = None,
     ):
         self.spark = spark
         self.captures = captures
         self.start_urls = start_urls
         self.sites = sites
         self.robots_files = robots_files
+        self.pages = pages
+        self.reached_before = reached_before
         if parsed is not None:
             self.__dict__["parsed"] = parsed
 
     @classmethod
-    def from_store(cls, spark: SparkSession, base: str, captures: DataFrame | None = None) -> "Crawl":
+    def from_store(cls, spark: SparkSession, base: str) -> "Crawl":
         s = Store(spark, base)
-        return cls(spark, captures if captures is not None else s.captures, s.start_urls, s.sites, s.robots_files)
+        return cls(spark, s.captures, s.start_urls, s.sites, s.robots_files, pages=parsed_pages_of(spark, base))
 
     # -- pages -----------------------------------------------------------
-    @cached_property
-    def scan(self) -> DataFrame:
-        return scan_captures(self.captures)
-
     @cached_property
     def parsed(self) -> DataFrame:
-        """Every chosen page parsed once: anchors, next link and contact fields.
-
-        A caller that keeps parsed pages (for example per ingestion batch)
-        can pass them to the constructor instead.
-        """
-        out = parse_chosen(self.captures, CRAWL_FIELDS)
-        return cut_lineage(out, "parsed")
+        """The first capture of every URL key: anchors, next link and contact fields."""
+        if self.pages:
+            self.pages.add(self.captures)
+            return self.pages.chosen()
+        return cut_lineage(parse_chosen(self.captures, CRAWL_FIELDS), "parsed")
 
     @cached_property
     def captured(self) -> DataFrame:
@@ -170,8 +170,16 @@ class Crawl:
 
     @cached_property
     def reached(self) -> DataFrame:
-        """walk_pagination: (site_id, url_key, depth)."""
-        return walk_pagination(self.seeds, self.edges)
+        """walk_pagination: (site_id, url_key, depth); depth is NULL if the walk goes on from an earlier one."""
+        if self.reached_before is None:
+            return walk_pagination(self.seeds, self.edges)
+        # More captures only add links and starts, so what was reached stays reached.
+        old = self.reached_before.select("site_id", "url_key")
+        linked = self.edges.join(old.withColumnRenamed("url_key", "src_key"), ["site_id", "src_key"], "left_semi")
+        border = self.seeds.union(linked.select("site_id", "dst_key")).join(old, ["site_id", "url_key"], "left_anti")
+        ahead = self.edges.join(old.withColumnRenamed("url_key", "src_key"), ["site_id", "src_key"], "left_anti")
+        new = walk_pagination(border, ahead).select("site_id", "url_key").join(old, ["site_id", "url_key"], "left_anti")
+        return old.union(new).withColumn("depth", F.lit(None).cast("int"))
 
     # -- anchors -----------------------------------------------------------
     @cached_property

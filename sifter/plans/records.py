@@ -19,7 +19,8 @@ from sifter.plans.crawl import Crawl
 from sifter.plans.pages import is_ad_key
 from sifter.session import cut_lineage, scratch_path
 from sifter.sources import feeds
-from sifter.sources.captures import is_success, capture_link, with_url_key
+from sifter.sources.captures import is_success, with_url_key
+from sifter.sources.parsed import first_captures, parsed_pages_of
 from sifter.sources.tables import Store
 from sifter.sources.versions import versions
 
@@ -153,55 +154,54 @@ def compare_crawls(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def contact_changes_between_crawls(
-    spark: SparkSession, base: str, t1=None, t2=None
+    spark: SparkSession, base: str, t1: int | None = None, t2: int | None = None
 ) -> DataFrame:
     """Crawl A over captures ingested by t1, crawl B by t2, and their differences.
 
-    Without parameters, t1 is the median ingestion time and t2 the latest
-    (two scalars computed by Spark).
+    Times are microseconds since 1970. Without parameters, t1 is the median
+    ingestion time and t2 the latest. Both crawls choose from the same parsed pages.
     """
-    store = Store(spark, base)
-    caps = store.captures
+    store, pages = Store(spark, base), parsed_pages_of(spark, base)
+    ingested = F.unix_micros("ingested_at")
     if t1 is None or t2 is None:
-        row = caps.agg(
-            F.percentile_approx("ingested_at", 0.5).alias("t1"), F.max("ingested_at").alias("t2")
-        ).first()
+        row = store.captures.agg(F.percentile_approx(ingested, 0.5).alias("t1"), F.max(ingested).alias("t2")).first()
         t1 = row["t1"] if t1 is None else t1
         t2 = row["t2"] if t2 is None else t2
-    a = Crawl.from_store(spark, base, caps.where(F.col("ingested_at") <= F.lit(t1))).contacts
-    b = Crawl.from_store(spark, base, caps.where(F.col("ingested_at") <= F.lit(t2))).contacts
-    return compare_crawls(a, b)
-
-
-def current_contacts(captures: DataFrame, keys: DataFrame) -> DataFrame:
-    """For each (site_id, url_key): fields of its latest 2xx capture, and removal."""
-    rows = with_url_key(
-        captures.select("page_id", "url", "final_url", "status", "fetched_at", "html")
-    ).join(keys.select("url_key").distinct(), "url_key", "left_semi")
-    latest = rows.where(is_success()).groupBy("url_key").agg(
-        F.max(F.struct("fetched_at", "page_id")).alias("best")
-    )
-    chosen = rows.join(
-        latest.select("url_key", F.col("best.page_id").alias("page_id")), ["url_key", "page_id"], "left_semi"
-    ).dropDuplicates(["page_id"])
-    chosen = chosen.withColumn("link", capture_link()).withColumn("html", F.coalesce("html", F.lit("")))
-    fields = extract_fields(chosen, CONTACT_FIELDS, keep=("url_key", "link", "fetched_at"), base_col=None)
-    gone = (
-        rows.where(F.col("status") == 404)
-        .select("url_key", F.col("fetched_at").alias("t404"))
-        .join(latest.select("url_key", F.col("best.fetched_at").alias("cur")), "url_key")
-        .where(F.col("t404") > F.col("cur"))
-        .select("url_key")
-        .distinct()
-        .withColumn("removed", F.lit(True))
-    )
-    out = keys.select("site_id", "url_key").join(fields, "url_key").join(gone, "url_key", "left")
+    pages.add(store.captures)
+    contacts = []
+    for bound in (t1, t2):
+        upto = F.col("ingested_at") <= F.timestamp_micros(F.lit(bound))
+        parsed = cut_lineage(first_captures(pages.pages().where(upto)), "parsed")
+        captures = store.captures.where(upto)
+        contacts.append(
+            Crawl(spark, captures, store.start_urls, store.sites, store.robots_files, parsed=parsed).contacts
+        )
+    return compare_crawls(*contacts)
+
+
+def current_contacts(captures: DataFrame, pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each (site_id, url_key): fields of its latest 2xx capture, and removal.
+
+    ``pages`` are the parsed pages of ``captures``, of which only narrow columns are read.
+    """
+    fields = ["fetched_at", "page_id", "link", "name", "category", "number"]
+    latest = pages.join(keys.select("url_key").distinct(), "url_key", "left_semi")
+    latest = latest.groupBy("url_key").agg(F.max(F.struct(*fields)).alias("c")).select("url_key", "c.*")
+    gone = with_url_key(captures.where(F.col("status") == 404).select("url", F.col("fetched_at").alias("t404")))
+    gone = gone.groupBy("url_key").agg(F.max("t404").alias("t404"))
+    out = keys.select("site_id", "url_key").join(latest, "url_key").join(gone, "url_key", "left")
     return out.select(
         "site_id", "url_key", "link", "name", "category", "number", "fetched_at",
-        F.coalesce(F.col("removed"), F.lit(False)).alias("removed"),
+        F.coalesce(F.col("t404") > F.col("fetched_at"), F.lit(False)).alias("removed"),
     )
 
 
+def current_contacts_of(c: Crawl) -> DataFrame:
+    """The crawl's ads as their latest captures show them."""
+    keys = c.contacts.select("site_id", "url_key")
+    return current_contacts(c.captures, c.pages.pages(), keys)
+
+
 def merge_contacts(updates: DataFrame, table: str, keys=("site_id", "url_key")) -> DataFrame:
     """Merge rows into a versioned table keyed by ``keys``; return the current table.
 
@@ -226,8 +226,7 @@ def merge_contacts(updates: DataFrame, table: str, keys=("site_id", "url_key"))
 
 
 def upsert_contacts_to(spark: SparkSession, base: str, table: str) -> DataFrame:
-    c = Crawl.from_store(spark, base)
-    current = current_contacts(c.captures, c.contacts.select("site_id", "url_key"))
+    current = current_contacts_of(Crawl.from_store(spark, base))
     return merge_contacts(cut_lineage(current, "current-contacts"), table)
 
 
@@ -276,14 +275,15 @@ def extend_contact_history(captures: DataFrame, table: str) -> DataFrame:
     """
     spark = captures.sparkSession
     finished, nxt = versions(spark, table, "mark/")
-    mark = captures.agg(F.max("ingested_at").alias("mark")).first()["mark"]
-    captures = captures.where(F.col("ingested_at") <= F.lit(mark))
+    # Microseconds since 1970, which no time zone can shift.
+    mark = captures.agg(F.max(F.unix_micros("ingested_at")).alias("mark")).first()["mark"]
+    captures = captures.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(mark)))
     if not finished:
         hist = contact_history_of(captures)
     else:
         old = spark.read.parquet(f"{table}/version={finished[-1]}/history")
         old_mark = spark.read.parquet(f"{table}/version={finished[-1]}/mark").first()["mark"]
-        new = captures.where(F.col("ingested_at") > F.lit(old_mark))
+        new = captures.where(F.col("ingested_at") > F.timestamp_micros(F.lit(old_mark)))
         touched = with_url_key(new.where(is_success()).select("url")).select("url_key").distinct()
         touched = cut_lineage(touched, "touched-keys")
         if touched.isEmpty():
@@ -291,7 +291,7 @@ def extend_contact_history(captures: DataFrame, table: str) -> DataFrame:
         redo = contact_history_of(captures, only_keys=touched)
         hist = old.join(touched, "url_key", "left_anti").unionByName(redo)
     hist.write.parquet(f"{table}/version={nxt}/history")
-    spark.createDataFrame([(mark,)], "mark timestamp").write.parquet(f"{table}/version={nxt}/mark")
+    spark.createDataFrame([(mark,)], "mark long").write.parquet(f"{table}/version={nxt}/mark")
     return spark.read.parquet(f"{table}/version={nxt}/history")
 
 

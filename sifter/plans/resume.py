@@ -1,78 +1,67 @@
 """The crawl run in installments as captures are ingested.
 
-Captures are taken in batches by ``ingested_at``. Each batch parses only the
-captures it adds (stored per batch); the crawl then runs over the union of
-the parsed batches, choosing each key's first successful capture across
-them. After each batch the job writes the contact table of everything
-ingested so far and then a commit marker for that batch, all under a state
-folder on the shared filesystem.
-Each marker holds the ingestion time up to which its batch went. A restart
-continues after the latest of these, whatever bounds it is given, so captures
-that arrived meanwhile are neither skipped nor applied twice; a batch
-interrupted before its marker is redone from scratch. Because the chosen capture of a key is the first successful
-one to arrive, and page_id grows with ingestion, the last batch's table
-equals the crawl over the whole table.
+Captures are taken in batches by ``ingested_at``. Each batch adds its captures to a
+stored table of parsed pages, so only new ones are parsed, and the walk goes on from
+the listings that earlier batches reached. After each batch the job writes these
+listings, the contact table of everything ingested so far and then a commit marker,
+all under a state folder on the shared filesystem.
+
+Each marker holds the ingestion time up to which its batch went, in microseconds
+since 1970, which no time zone can shift. A restart continues after the latest of
+these, whatever bounds it is given, so captures that arrived meanwhile are neither
+skipped nor applied twice; a batch interrupted before its marker is redone, with the
+pages it has parsed. Because the chosen capture of a key is the first successful one
+to arrive, and page_id grows with ingestion, the last batch's table equals the crawl
+over the whole table.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.plans.crawl import CRAWL_FIELDS, Crawl
-from sifter.session import cut_lineage, scratch_path
-from sifter.sources.captures import parse_chosen
+from sifter.plans.crawl import Crawl
+from sifter.session import scratch_path
+from sifter.sources.parsed import ParsedPages
 from sifter.sources.tables import Store
 from sifter.sources.versions import versions
 
-
-def choose_first(parsed: DataFrame) -> DataFrame:
-    """Per url_key, the parsed row of the smallest page_id across batches."""
-    values = [c for c in parsed.columns if c not in ("url_key", "page_id")]
-    chosen = parsed.groupBy("url_key").agg(F.min(F.struct("page_id", *values)).alias("c"))
-    return chosen.select("url_key", "c.page_id", *[F.col(f"c.{c}").alias(c) for c in values]).select(
-        *parsed.columns
-    )
-
-
-def batch_bounds(captures: DataFrame, batches: int) -> list:
-    """Upper ingestion-time bounds of ``batches`` installments (the last is the max)."""
+def batch_bounds(captures: DataFrame, batches: int) -> list[int]:
+    """Upper ingestion times of ``batches`` installments, in microseconds (the last is the latest)."""
     qs = [i / batches for i in range(1, batches)]
-    row = captures.agg(
-        F.percentile_approx("ingested_at", qs, 10000).alias("q"), F.max("ingested_at").alias("hi")
-    ).first()
-    bounds = sorted(set(list(row["q"] or []) + [row["hi"]]))
-    return bounds
+    ingested = F.unix_micros("ingested_at")
+    row = captures.agg(F.percentile_approx(ingested, qs, 10000).alias("q"), F.max(ingested).alias("hi")).first()
+    return sorted({*(row["q"] or []), row["hi"]} - {None})
 
 
-def run_resumable_crawl(spark: SparkSession, base: str, state: str, bounds: list[datetime]) -> DataFrame | None:
+def run_resumable_crawl(spark: SparkSession, base: str, state: str, bounds: list[int]) -> DataFrame | None:
     """Apply batches up to each of ``bounds`` that lies after the last committed one.
 
     Returns the latest committed contact table, if any.
     """
     store = Store(spark, base)
+    pages = ParsedPages(spark, state)
     done, nxt = versions(spark, state, "commit/")
-    last = None
+    last, reached = -(2**60), None
     if done:
         last = spark.read.parquet(f"{state}/version={done[-1]}/commit").first()["bound"]
+        reached = spark.read.parquet(f"{state}/version={done[-1]}/reached")
     for bound in sorted(bounds):
-        if last and bound <= last:
+        if bound <= last:
             continue
-        window = F.col("ingested_at") <= F.lit(bound)
-        if last:
-            window = window & (F.col("ingested_at") > F.lit(last))
-        fresh = parse_chosen(store.captures.where(window), CRAWL_FIELDS)
-        fresh.write.parquet(f"{state}/version={nxt}/parsed")
-        batches = [f"{state}/version={n}/parsed" for n in (*done, nxt)]
-        # Starts, edges and anchors all read the chosen pages.
-        parsed = cut_lineage(choose_first(spark.read.schema(fresh.schema).parquet(*batches)), "chosen")
-        caps = store.captures.where(F.col("ingested_at") <= F.lit(bound))
-        crawl = Crawl(spark, caps, store.start_urls, store.sites, store.robots_files, parsed=parsed)
+        after, upto = (F.timestamp_micros(F.lit(t)) for t in (last, bound))
+        pages.add(store.captures.where((F.col("ingested_at") > after) & (F.col("ingested_at") <= upto)))
+        # A batch that was stopped may have parsed pages beyond this bound; it then goes as far.
+        bound = max(bound, pages.pages().agg(F.max(F.unix_micros("ingested_at"))).first()[0] or bound)
+        captures = store.captures.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(bound)))
+        crawl = Crawl(
+            spark, captures, store.start_urls, store.sites, store.robots_files,
+            parsed=pages.chosen(), reached_before=reached,
+        )
+        crawl.reached.select("site_id", "url_key").write.parquet(f"{state}/version={nxt}/reached")
+        reached = crawl.reached = spark.read.parquet(f"{state}/version={nxt}/reached")
         crawl.contacts.write.parquet(f"{state}/version={nxt}/contacts")
-        commit = spark.createDataFrame([(bound,)], "bound timestamp")
-        commit.write.parquet(f"{state}/version={nxt}/commit")
+        spark.createDataFrame([(bound,)], "bound long").write.parquet(f"{state}/version={nxt}/commit")
         done, nxt, last = [*done, nxt], nxt + 1, bound
     return spark.read.parquet(f"{state}/version={done[-1]}/contacts") if done else None
 

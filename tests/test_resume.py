@@ -14,8 +14,9 @@ def test_resume_equals_full(spark, sf001, scratch):
     assert run_resumable_crawl(spark, sf001, scratch, bounds[:1]) is not None
     # The restart cuts the rest differently and redoes a batch that has no commit
     # marker; a second restart changes nothing.
-    os.makedirs(f"{scratch}/version=1/parsed")
-    bounds = [bounds[0] - timedelta(hours=5), bounds[0] + timedelta(hours=5), bounds[-1]]
+    os.makedirs(f"{scratch}/version=1/reached")
+    hours = timedelta(hours=5) // timedelta(microseconds=1)
+    bounds = [bounds[0] - hours, bounds[0] + hours, bounds[-1]]
     out = run_resumable_crawl(spark, sf001, scratch, bounds)
     again = run_resumable_crawl(spark, sf001, scratch, bounds)
     full = Crawl.from_store(spark, sf001).contacts
