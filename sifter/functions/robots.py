@@ -100,13 +100,21 @@ def pattern_regex(pattern: str):
     return F.concat(F.lit("^"), wild, F.when(anchored, F.lit("$")).otherwise(F.lit("")))
 
 
+def pattern_prefix(pattern: str):
+    """What every path that a robots pattern matches begins with: the pattern up to its first ``*`` or final ``$``."""
+    return F.regexp_extract(encode_component(pattern), r"(?s)^(.*?)(?:\*.*|\$)?$", 1)
+
+
 def robots_policy(robots_files: DataFrame) -> DataFrame:
     """One row per origin: fetch status, the agents its groups name and its rules.
 
-    Columns: origin, robots_status, agents array<string>,
-    rules array<struct<agent, plen, allow, rx>>. A robots file is small, so
-    the per-origin arrays are bounded; decisions then need one equi-join on
-    origin and no further shuffle.
+    Columns: origin, robots_status, agents array<string>, lengths array<int>, and
+    rules, a map from an agent, a line feed and a literal prefix to the rules
+    (plen, allow, line, pattern, rx) of that agent that begin so. ``lengths`` are
+    those of the prefixes. ``rx`` is NULL where the prefix decides alone, so that
+    only patterns with ``*`` or ``$`` need a regular expression, and only for paths
+    with their prefix. A robots file is small, so these are bounded; decisions then
+    need one equi-join on origin and no further shuffle.
     """
     files = robots_files.select(
         F.lower(F.col("origin")).alias("origin"), F.col("status").alias("robots_status")
@@ -117,50 +125,40 @@ def robots_policy(robots_files: DataFrame) -> DataFrame:
         .groupBy("origin")
         .agg(F.array_distinct(F.collect_list("agent")).alias("agents"))
     )
-    rules = (
-        parse_robots_rules(robots_files, grouped)
-        .select(
-            "origin",
-            F.struct(
-                F.col("agent"),
-                F.length(encode_component("pattern")).alias("plen"),
-                (F.col("directive") == "allow").alias("allow"),
-                pattern_regex("pattern").alias("rx"),
-                F.col("line"),
-                F.col("pattern"),
-            ).alias("rule"),
-        )
-        .groupBy("origin")
-        .agg(F.collect_list("rule").alias("rules"))
+    rule = F.struct(
+        F.length(encode_component("pattern")).alias("plen"),
+        (F.col("directive") == "allow").alias("allow"),
+        F.col("line"),
+        F.col("pattern"),
+        F.when(F.col("pattern").rlike(r"\*|\$$"), pattern_regex("pattern")).alias("rx"),
+    )
+    rules = parse_robots_rules(robots_files, grouped).withColumn("prefix", pattern_prefix("pattern"))
+    rules = rules.groupBy("origin", "agent", "prefix").agg(F.collect_list(rule).alias("rules"))
+    rules = rules.groupBy("origin").agg(
+        F.collect_set(F.length("prefix")).alias("lengths"),
+        F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\n", "agent", "prefix"), "rules"))).alias("rules"),
     )
     return files.join(agents, "origin", "left").join(rules, "origin", "left")
 
 
-def decide_sql(target: str, agent: str, status: str, agents: str, rules: str) -> str:
-    """The RFC 9309 decision as one SQL expression over a policy row."""
+def deciding_rule_sql(target: str, agent: str, agents: str, lengths: str, rules: str) -> str:
+    """SQL: the rule that decides for a URL (longest match, Allow on ties), or NULL."""
     group = (
         f"CASE WHEN array_contains({agents}, {agent}) THEN {agent} "
         f"WHEN array_contains({agents}, '*') THEN '*' END"
     )
-    hits = f"filter({rules}, rr -> rr.agent = {group} AND regexp({target}, rr.rx))"
-    best = f"array_max(transform({hits}, rr -> named_struct('plen', rr.plen, 'allow', rr.allow)))"
-    return (
-        f"CASE WHEN {status} BETWEEN 500 AND 599 THEN false "
-        f"WHEN {status} BETWEEN 200 AND 299 AND {best} IS NOT NULL THEN {best}.allow "
-        f"ELSE true END"
-    )
+    begins = f"transform({lengths}, n -> concat({group}, '\\n', left({target}, n)))"
+    # One hashed comparison finds the few keys to look up among all rules.
+    begun = f"flatten(transform(array_intersect({begins}, map_keys({rules})), k -> {rules}[k]))"
+    return f"array_max(filter({begun}, r -> r.rx IS NULL OR regexp({target}, r.rx)))"
 
 
-def deciding_rule_sql(target: str, agent: str, agents: str, rules: str) -> str:
-    """SQL: the rule that decides for a URL (longest match, Allow on ties), or NULL."""
-    group = (
-        f"CASE WHEN array_contains({agents}, {agent}) THEN {agent} "
-        f"WHEN array_contains({agents}, '*') THEN '*' END"
-    )
-    hits = f"filter({rules}, rr -> rr.agent = {group} AND regexp({target}, rr.rx))"
+def decide_sql(target: str, agent: str, status: str, agents: str, lengths: str, rules: str) -> str:
+    """The RFC 9309 decision as one SQL expression over a policy row."""
     return (
-        f"array_max(transform({hits}, rr -> named_struct('plen', rr.plen, 'allow', rr.allow, "
-        f"'line', rr.line, 'pattern', rr.pattern)))"
+        f"CASE WHEN {status} BETWEEN 500 AND 599 THEN false "
+        f"WHEN {status} BETWEEN 200 AND 299 THEN coalesce({deciding_rule_sql(target, agent, agents, lengths, rules)}.allow, true) "
+        f"ELSE true END"
     )
 
 
@@ -174,12 +172,13 @@ def with_deciding_rule(df: DataFrame, url_col: str, agent_col, policy: DataFrame
         policy.select(
             F.col("origin").alias("__origin"),
             F.col("agents").alias("__agents"),
+            F.col("lengths").alias("__lengths"),
             F.col("rules").alias("__rules"),
         ),
         "__origin",
         "left",
     )
-    rule = deciding_rule_sql("__rt", "__agent", "__agents", "__rules")
+    rule = deciding_rule_sql("__rt", "__agent", "__agents", "__lengths", "__rules")
     keep = [f"`{c}`" for c in df.columns if c != out]
     return joined.selectExpr(*keep, "__origin AS robots_origin", f"{rule} AS `{out}`")
 
@@ -203,12 +202,13 @@ def with_robots(
             F.col("origin").alias("__origin"),
             F.col("robots_status").alias("__status"),
             F.col("agents").alias("__agents"),
+            F.col("lengths").alias("__lengths"),
             F.col("rules").alias("__rules"),
         ),
         "__origin",
         "left",
     )
-    verdict = decide_sql("__rt", "__agent", "__status", "__agents", "__rules")
+    verdict = decide_sql("__rt", "__agent", "__status", "__agents", "__lengths", "__rules")
     keep = [f"`{c}`" for c in df.columns if c != out]
     return joined.selectExpr(
         *keep, f"CASE WHEN __origin IS NOT NULL THEN {verdict} END AS `{out}`"

@@ -17,22 +17,31 @@ single job. The number of reached nodes comes back to the driver through an
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.session import scratch_path
+from sifter.operators.components import connected_components
+from sifter.session import remove_at_exit, remove_now, scratch_path, write_scratch
 
 _REACHED, _JUMP = "r", "j"
 
 
-def _write_state(state: DataFrame, name: str) -> tuple[DataFrame, int]:
-    spark = state.sparkSession
-    obs = Observation(name)
-    observed = state.observe(obs, F.sum(F.when(F.col("kind") == _REACHED, 1).otherwise(0)).alias("reached"))
-    path = scratch_path(spark, name)
-    observed.write.parquet(path)
-    reached = obs.get["reached"] or 0
-    return spark.read.schema(state.schema).parquet(path), int(reached)
+class _State:
+    """A table that each round replaces; only the latest one is kept."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def write(self, table: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+        """The table as written, and the sum of ``measure`` over it."""
+        seen = Observation()
+        path = scratch_path(self.spark, self.name)
+        written = write_scratch(table.observe(seen, F.sum(measure).alias("sum")), path)
+        if self.path:
+            remove_now(self.spark, self.path)
+        self.path = path
+        remove_at_exit(self.spark, path)
+        return written, int(seen.get["sum"] or 0)
 
 
 def _compose(x: DataFrame, y: DataFrame) -> DataFrame:
@@ -85,7 +94,8 @@ def walk_pagination(
         F.lit(None).cast("long").alias("depth"),
     ).distinct()
     group_type = seeds.schema[group].dataType
-    state, size = _write_state(start.unionByName(jumps), "walk")
+    kept, found = _State(seeds.sparkSession, "walk"), (F.col("kind") == _REACHED).cast("int")
+    state, size = kept.write(start.unionByName(jumps), found)
     step = 1
     while True:
         reached = state.where(F.col("kind") == _REACHED)
@@ -111,7 +121,7 @@ def walk_pagination(
             F.lit(_JUMP).alias("kind"), F.lit(None).cast("string").alias("g"), "e", "a", "b",
             F.lit(None).cast("long").alias("depth"),
         )
-        state, new_size = _write_state(grown.unionByName(nxt), "walk")
+        state, new_size = kept.write(grown.unionByName(nxt), found)
         if new_size == size:
             break
         size = new_size
@@ -121,3 +131,60 @@ def walk_pagination(
         F.col("a").alias("url_key"),
         F.col("depth").cast("int").alias("depth"),
     )
+
+
+def _rank(chains: DataFrame, group: str) -> DataFrame:
+    """List ranking: pointers jump twice as far in each round until they end.
+
+    chains: (group, url_key, ahead, n): a node, the next one it points to (NULL at a
+    chain's end) and how many nodes are counted before that one. Returns the same with
+    every chain followed to its end, or, where a pointer goes round in a circle, until
+    it has surely gone all the way into it. One row per node is stored each round.
+    """
+    kept = _State(chains.sparkSession, "ranks")
+    state, moving = kept.write(chains, F.col("ahead").isNotNull().cast("int"))
+    steps, before = 1, None
+    # A round that ends no pointer leaves only endless ones; these need as many steps as there are nodes.
+    while moving and (moving != before or steps < moving):
+        before = moving
+        other = state.select(
+            group, F.col("url_key").alias("ahead"), F.col("ahead").alias("beyond"), F.col("n").alias("more"), F.lit(True).alias("found")
+        )
+        # A node that nothing leads on from has no row and counts itself.
+        state, moving = kept.write(
+            state.join(other, [group, "ahead"], "left").select(
+                group, "url_key", F.col("beyond").alias("ahead"),
+                (F.col("n") + F.when(F.col("found"), F.col("more")).when(F.col("ahead").isNotNull(), 1).otherwise(0)).alias("n"),
+            ),
+            F.col("ahead").isNotNull().cast("int"),
+        )
+        steps *= 2
+    return state
+
+
+def reachable_counts(edges: DataFrame, group: str = "site_id") -> DataFrame:
+    """How many nodes each node reaches alone along ``edges``, itself included.
+
+    edges: (group, src_key, dst_key) with at most one edge per (group, src_key).
+    Returns (group, url_key, n) for every node with an edge; all others reach only
+    themselves. Chains are ranked once; a circle is then contracted to a node that
+    counts for all its members, and what leads into it is ranked again.
+    """
+    links = edges.select(group, F.col("src_key").alias("url_key"), F.col("dst_key").alias("ahead"), F.lit(1).cast("long").alias("n"))
+    ranked = _rank(links, group)
+    ended = ranked.where("ahead IS NULL").select(group, "url_key", "n")
+    endless = ranked.where("ahead IS NOT NULL")
+    if endless.isEmpty():
+        return ended
+    # All members of a circle are where some pointer stands, and nothing else is.
+    inside = endless.select(group, F.col("ahead").alias("url_key")).distinct()
+    circles = links.join(inside, [group, "url_key"], "left_semi")
+    node = [F.concat_ws("\u0001", F.col(group).cast("string"), c) for c in ("url_key", "ahead")]
+    members = circles.select(group, "url_key", "ahead", node[0].alias("node"))
+    labels = connected_components(circles.select(*node))
+    # A page whose next link leads to itself is a circle of one.
+    members = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    whole = members.join(sizes, "component").select(group, "url_key", F.lit(None).cast("string").alias("ahead"), "n")
+    tails = links.join(endless, [group, "url_key"], "left_semi").join(inside, [group, "url_key"], "left_anti")
+    return ended.unionByName(_rank(whole.unionByName(tails), group).select(group, "url_key", "n"))

@@ -33,7 +33,7 @@ from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, explode_val
 from sifter.functions.phones import phone_rows, piece_count
 from sifter.operators.links import assign_sites
 from sifter.operators.ranking import top_k_per_group
-from sifter.operators.traverse import walk_pagination
+from sifter.operators.traverse import reachable_counts, walk_pagination
 from sifter.session import cut_lineage, scratch_path
 from sifter.sources.captures import parse_chosen, with_url_key
 from sifter.sources.feeds import write_json_lines
@@ -369,21 +369,15 @@ def crawl_coverage_stats(spark: SparkSession, base: str) -> DataFrame:
 def start_url_report(spark: SparkSession, base: str) -> DataFrame:
     """Per listing start: allowed, captured, and listings its walk reaches alone."""
     c = _crawl(spark, base)
-    starts = c.starts
-    usable = starts.where(F.col("allowed") & F.col("captured")).select(
-        "site_id", "url_key", F.concat_ws("\u0001", F.col("site_id").cast("string"), "url_key").alias("start")
-    ).distinct()
-    per_start = walk_pagination(usable, c.edges, group="start", edge_group="site_id")
-    counts = per_start.groupBy("start").agg(F.count(F.lit(1)).alias("reached_listings"))
-    counted = usable.join(counts, "start").select("site_id", "url_key", "reached_listings")
-    out = starts.join(counted, ["site_id", "url_key"], "left")
-    return out.select(
+    counts = reachable_counts(c.edges).select("site_id", "url_key", F.col("n").alias("__n"))
+    usable = F.col("allowed") & F.col("captured")
+    return c.starts.join(counts, ["site_id", "url_key"], "left").select(
         "start_id",
         "site_id",
         "url_key",
         "allowed",
         "captured",
-        F.coalesce(F.col("reached_listings"), F.lit(0)).cast("long").alias("reached_listings"),
+        F.when(usable, F.coalesce("__n", F.lit(1))).otherwise(0).cast("long").alias("reached_listings"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sifter.functions.phones import phone_rows
 from sifter.functions.robots import parse_robots_rules as robots_rules_of
-from sifter.functions.robots import with_robots
+from sifter.functions.robots import robots_policy, with_robots
 from sifter.functions.urls import host_allowed, with_url_columns
 from sifter.operators.extract import (
     AD_LINKS,
@@ -243,7 +243,9 @@ def filter_robots(spark: SparkSession, base: str, agent: str = "contactbot") ->
     s = Store(spark, base)
     urls = with_url_columns(s.captures.select("url").distinct(), "url", {"origin": "origin"})
     urls = urls.where(F.col("origin").isNotNull())
-    decided = with_robots(urls, "url", F.lit(agent), s.robots_files)
+    # Written first, so that its size is known to be small: one origin may hold most URLs.
+    policy = cut_lineage(robots_policy(s.robots_files), "robots")
+    decided = with_robots(urls, "url", F.lit(agent), policy, policy=True)
     return decided.select("url", "origin", "allowed")
 
 

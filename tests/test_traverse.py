@@ -2,7 +2,7 @@
 
 import random
 
-from sifter.operators.traverse import walk_pagination
+from sifter.operators.traverse import reachable_counts, walk_pagination
 
 
 def bfs(seeds, nxt):
@@ -44,3 +44,16 @@ def test_cycle_and_self_loop(spark):
     )
     got = sorted(tuple(r) for r in walk_pagination(seeds, edges).collect())
     assert got == [(1, "a", 0), (1, "b", 1), (1, "c", 2)]
+
+
+def test_reachable_counts(spark):
+    rnd = random.Random(3)
+    # A long chain, circles with tails into them, a self-loop, and random links in a second group.
+    nxt = {(1, f"c{i}"): f"c{i + 1}" for i in range(37)}
+    nxt |= {(1, f"r{i}"): f"r{(i + 1) % 5}" for i in range(5)} | {(1, f"t{i}"): f"t{i + 1}" if i < 9 else "r2" for i in range(10)}
+    nxt |= {(1, "s"): "s", (1, "u"): "s"} | {(2, f"n{v}"): f"n{rnd.randrange(60)}" for v in range(40)}
+    rows = [(g, a, b) for (g, a), b in nxt.items()]
+    edges = spark.createDataFrame(rows, "site_id long, src_key string, dst_key string")
+    got = {(r.site_id, r.url_key): r.n for r in reachable_counts(edges).collect()}
+    assert got == {key: len(bfs([key], nxt)) for key in nxt}
+    assert reachable_counts(edges.where("site_id > 2")).count() == 0
