@@ -147,7 +147,8 @@ class Element:
     def child_elements(self):
         return [c for c in self.children if isinstance(c, Element)]
 
-    def all_text(self) -> str:
+    def all_text(self, line_break: str = "") -> str:
+        """All text inside the element, with ``line_break`` for each ``br``."""
         out: list[str] = []
         stack = [self]
         # Depth-first in document order.
@@ -155,6 +156,8 @@ class Element:
             node = stack.pop()
             if isinstance(node, Text):
                 out.append(node.value)
+            elif node.tag == "br":
+                out.append(line_break)
             else:
                 stack.extend(reversed(node.children))
         return "".join(out)
@@ -354,8 +357,10 @@ class Field:
 
     output: ``"text"`` the first direct text node (document order) over all
     matching elements; ``"attr:NAME"`` an attribute value of matching elements
-    that have it; ``"all_text"`` all descendant text of matching elements,
-    joined by a space. ``many`` returns every value as an array instead of the
+    that have it; ``"all_text"`` all text inside each matching element;
+    ``"all_text:SEP"`` the same with SEP for each ``br``; ``"tag|NAME|..."`` each
+    matching element that has one of the named attributes, as its tag and their
+    values ('' for a missing one) between bars. ``many`` returns every value as an array instead of the
     first one. ``resolve`` (attribute outputs only) adds ``<name>_target``,
     the value resolved against the page's base URL.
     """
@@ -396,8 +401,12 @@ def evaluate(elements: list[Element], f: Field, index: dict[str, list[Element]]
     elif f.output.startswith("attr:"):
         name = f.output[5:]
         values = [el.attrs[name] for el in matches if name in el.attrs]
-    elif f.output == "all_text":
-        values = [el.all_text() for el in matches]
+    elif f.output.partition(":")[0] == "all_text":
+        values = [el.all_text(f.output.partition(":")[2]) for el in matches]
+    elif f.output.startswith("tag|"):
+        names = f.output.split("|")[1:]
+        matches = [el for el in matches if not el.attrs.keys().isdisjoint(names)]
+        values = ["|".join([el.tag, *(el.attrs.get(n, "") for n in names)]) for el in matches]
     else:
         raise ValueError(f"unknown output {f.output!r}")
     if f.many:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 PHONE_SEP = r",[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]*"
 # Whitespace as in PHONE_SEP, for "blank" tests.
 WHITESPACE_CLASS = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]"
+# Nine digits, not starting with 0, alone or after a trunk or country prefix.
+_USABLE_DIGITS = "^(?:0|994|00994)?([1-9][0-9]{8})$"
 
 
 def split_number(c) -> Column:
@@ -60,3 +62,10 @@ def phone_rows(df: DataFrame, src: str = "number") -> DataFrame:
 def is_blank(c) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.rlike("^" + WHITESPACE_CLASS + "+$")
+
+
+def usable_phone(c) -> Column:
+    """The phone that a text gives, as +994 and nine digits, however it is written; else NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    digits = F.regexp_extract(F.regexp_replace(c, "[^0-9]", ""), _USABLE_DIGITS, 1)
+    return F.when(digits != "", F.concat(F.lit("+994"), digits))

@@ -72,6 +72,13 @@ NUMBER = Field("number", Match(tag="span", attrs=(("itemprop", "telephone"),)))
 TITLE = Field("title", Match(tag="title"), output="all_text")
 AD_TEXT = Field("ad_text", Match(tag="div", class_token="text"), output="all_text", many=True)
 
+PRICE = Field("price", Match(tag="td", class_token="price"))
+# All text that an ad shows where phones stand: its phone field and its description.
+SHOWN_PHONES = Field("shown_phones", Match(tag="span", attrs=(("itemprop", "telephone"),)), output="all_text:,", many=True)
+SHOWN_TEXT = Field("shown_text", Match(tag="div", class_token="text"), output="all_text:,", many=True)
+# What a page's markup looks like to selectors.
+OUTLINE = Field("outline", Match(), output="tag|class|itemprop|style", many=True)
+
 CONTACT_FIELDS = (NAME, CATEGORY, NUMBER)
 LISTING_FIELDS = (AD_LINKS, NEXT_LINK)
 

@@ -36,6 +36,7 @@ from sifter.sources.captures import is_success, capture_link, latest_captures as
 from sifter.sources.captures import parse_chosen
 from sifter.sources.captures import scan_captures as scan_of
 from sifter.sources.captures import with_url_key
+from sifter.sources.parsed import parsed_pages_of
 from sifter.sources.tables import Store
 
 # An ad page's URL path ends in '-adv', digits and '.html'.
@@ -267,6 +268,18 @@ def follow_links(spark: SparkSession, base: str) -> DataFrame:
     return follow_of(requests, ex.select("url_key", "page_id", "link"))
 
 
+def store_parsed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every successful capture with its parsed fields, from the table that crawl reports share.
+
+    Captures that the table doesn't hold yet are parsed and appended first.
+    """
+    pages = parsed_pages_of(spark, base)
+    pages.add(_captures(spark, base))
+    return pages.pages().select(
+        "page_id", "url_key", "fetched_at", "link", "base_href", "next_href", "ad_hrefs", "name", "category", "number"
+    )
+
+
 # -- ad pages -----------------------------------------------------------------
 
 def ad_pages(captures: DataFrame) -> DataFrame:

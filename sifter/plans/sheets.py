@@ -153,6 +153,17 @@ def clean_contact_workbooks(
     return cleaned
 
 
+def decoded_rows(files: DataFrame) -> DataFrame:
+    """Rows of each file's first sheet, or the problem of a file that is no readable workbook."""
+    files = files.select("file_id", "file_name", "content")
+    return cut_lineage(decode_workbooks(files, SHEET_COLUMNS, NA_MARKERS, only_used=True), "decoded")
+
+
+def readable_rows(files: DataFrame) -> DataFrame:
+    """The contact rows of all readable workbooks, before their phones are split."""
+    return decoded_rows(files).where("problem IS NULL")
+
+
 def clean_workbook_table(files: DataFrame, dst: str) -> DataFrame:
     """The cleaning job on workbooks kept as rows (file_id, file_name, content).
 
@@ -160,10 +171,7 @@ def clean_workbook_table(files: DataFrame, dst: str) -> DataFrame:
     workbooks to ``dst``/workbooks, and the files that are no readable workbook,
     with the reason, as a table to ``dst``/unreadable. Returns the cleaned rows.
     """
-    decoded = decode_workbooks(
-        files.select("file_id", "file_name", "content"), SHEET_COLUMNS, NA_MARKERS, only_used=True
-    )
-    decoded = cut_lineage(decoded, "decoded")
+    decoded = decoded_rows(files)
     unreadable = decoded.where("problem IS NOT NULL").select("file_id", "file_name", "problem")
     unreadable.write.parquet(f"{dst}/unreadable")
     rows = explode_phones(

@@ -19,20 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.html import Field, Match
-from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, extract_fields
+from sifter.operators.extract import CONTACT_FIELDS, LISTING_FIELDS, PRICE, extract_fields
 from sifter.session import cut_lineage, remove_at_exit, scratch_path
 from sifter.sources.captures import capture_link, is_success, with_url_key
 from sifter.sources.versions import versions
 
 BASE_HREF = Field("base_href", Match(tag="base", has_attrs=("href",)), output="attr:href")
-PAGE_FIELDS = (BASE_HREF, *LISTING_FIELDS, *CONTACT_FIELDS)
+PAGE_FIELDS = (BASE_HREF, *LISTING_FIELDS, *CONTACT_FIELDS, PRICE)
 # Session setting: a shared folder where parsed pages are kept from one application to the next.
 PARSED_DIR = "sifter.parsed.dir"
 
 _SCHEMA = (
     "page_id bigint, url_key string, fetched_at timestamp, ingested_at timestamp, link string, base_href string, "
     "ad_hrefs array<string>, ad_hrefs_target array<string>, next_href string, next_href_target string, "
-    "name string, category string, number string"
+    "name string, category string, number string, price string"
 )
 
 
