@@ -189,11 +189,6 @@ def strip_fragment(c) -> Column:
     return F.regexp_replace(_col(c), r"(?s)#.*$", "")
 
 
-def key_path(c) -> Column:
-    """Path of a URL key (or any URL), without query."""
-    return _group(_col(c), 5)
-
-
 def host_allowed(host, domains) -> Column:
     """True when ``host`` equals an allowed domain or is a subdomain of one."""
     h = F.lower(_col(host))

@@ -51,21 +51,6 @@ def assign_sites(df: DataFrame, host_col, sites: DataFrame) -> DataFrame:
     return joined.drop("__dom").distinct()
 
 
-def filter_allowed_domains(resolved: DataFrame, pages: DataFrame, sites: DataFrame) -> DataFrame:
-    """Keep resolved links whose target host the page's site may follow.
-
-    The page belongs to the site whose allowed domains cover the page's link
-    host. Output: site_id, url_key, pos, target, target_key.
-    """
-    page_host = with_url_columns(pages.select("url_key", "link"), "link", {"host": "page_host"})
-    page_site = assign_sites(page_host, "page_host", sites).select("url_key", "site_id")
-    rows = resolved.where(F.col("target").isNotNull()).join(page_site, "url_key")
-    rows = rows.join(sites.select("site_id", "allowed_domains"), "site_id")
-    rows = with_url_columns(rows, "target", {"host": "__host"})
-    kept = rows.where(host_allowed(F.col("__host"), F.col("allowed_domains")))
-    return kept.select("site_id", "url_key", "pos", "target", "target_key")
-
-
 def dedup_requests(resolved: DataFrame) -> DataFrame:
     """One request per target key: smallest target URL and number of links.
 

@@ -174,10 +174,6 @@ def late_capture_profile(spark: SparkSession, base: str) -> DataFrame:
 
 # -- extraction ---------------------------------------------------------------
 
-def _scan(spark: SparkSession, base: str) -> DataFrame:
-    return scan_of(_captures(spark, base))
-
-
 def extract_contacts(spark: SparkSession, base: str) -> DataFrame:
     """Exactly one contact record per chosen capture, NULLs where nothing matches."""
     return parse_chosen(_captures(spark, base), CONTACT_FIELDS, keep=("url_key", "link"))
@@ -282,11 +278,6 @@ def store_parsed_pages(spark: SparkSession, base: str) -> DataFrame:
 
 # -- ad pages -----------------------------------------------------------------
 
-def ad_pages(captures: DataFrame) -> DataFrame:
-    """Chosen captures of ad URLs (path ends in -adv<digits>.html)."""
-    return scan_of(captures).where(is_ad_key(F.col("url_key")))
-
-
 def ad_contacts(captures: DataFrame) -> DataFrame:
     """Contact fields of every ad page's chosen capture (ad keys filtered before parsing)."""
     return parse_chosen(

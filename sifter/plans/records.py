@@ -19,7 +19,7 @@ from sifter.plans.crawl import Crawl
 from sifter.plans.pages import is_ad_key
 from sifter.session import cut_lineage, scratch_path
 from sifter.sources import feeds
-from sifter.sources.captures import is_success, with_url_key
+from sifter.sources.captures import is_success, one_of_each, with_url_key
 from sifter.sources.parsed import first_captures, parsed_pages_of
 from sifter.sources.tables import Store
 from sifter.sources.versions import versions
@@ -62,7 +62,7 @@ def export_contacts_xml(spark: SparkSession, base: str) -> DataFrame:
 
 def check_captures(captures: DataFrame) -> DataFrame:
     """Distinct capture rows with ``reason`` (first failing rule) and ``valid``."""
-    rows = with_url_key(captures.dropDuplicates(["page_id"]), "url", "__key")
+    rows = with_url_key(one_of_each(captures), "url", "__key")
     reason = (
         F.when(F.col("__key").isNull(), "bad_url")
         .when(F.col("status").isNull(), "no_status")
@@ -72,31 +72,20 @@ def check_captures(captures: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull()).drop("__key")
 
 
-def validate_captures_to(captures: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid rows to ``clean_path`` and the rest, with reason, to ``quarantine_path``.
+def validate_captures_to(captures: DataFrame, folder: str) -> DataFrame:
+    """Write each page_id once: good rows to ``folder``/valid=true, others to ``folder``/valid=false.
 
-    The checked rows are written once to the quarantine side's staging
-    folder so both outputs come from one evaluation; every page_id lands in
-    exactly one of the two tables.
+    Both are tables of captures with a column reason, NULL for good rows, and come
+    from one evaluation and one write. Returns page_id, url, valid and reason.
     """
-    spark = captures.sparkSession
     checked = check_captures(captures)
-    staged = scratch_path(spark, "validated")
-    checked.write.parquet(staged)
-    checked = spark.read.schema(checked.schema).parquet(staged)
-    checked.where(F.col("valid")).drop("reason", "valid").write.parquet(clean_path)
-    checked.where(~F.col("valid")).drop("valid").write.parquet(quarantine_path)
-    clean = spark.read.parquet(clean_path).select(
-        "page_id", "url", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
-    )
-    bad = spark.read.parquet(quarantine_path).select("page_id", "url", F.lit(False).alias("valid"), "reason")
-    return clean.unionByName(bad)
+    checked.write.partitionBy("valid").parquet(folder)
+    return captures.sparkSession.read.schema(checked.schema).parquet(folder).select("page_id", "url", "valid", "reason")
 
 
 def validate_captures(spark: SparkSession, base: str) -> DataFrame:
-    """Check every capture; clean and quarantine tables; one row per page_id."""
-    root = scratch_path(spark, "validate")
-    return validate_captures_to(Store(spark, base).captures, f"{root}/clean", f"{root}/quarantine")
+    """Check every capture; tables of good and quarantined rows; one row per page_id."""
+    return validate_captures_to(Store(spark, base).captures, scratch_path(spark, "validated"))
 
 
 # -- sampling --------------------------------------------------------------------

@@ -6,18 +6,23 @@ gives it: the first successful (2xx) capture to arrive, i.e. the smallest
 page_id. Repeated rows (re-ingestion) collapse because the choice is a
 minimum.
 
-The choice is one ``groupBy(url_key)`` whose partial (map-side) aggregation
-keeps one row per key per task before the shuffle, so a URL captured over and
-over (a front page) costs one row per task, not one per capture.
+The choice is one ``groupBy(url_key)`` over narrow columns, whose partial (map-side)
+aggregation keeps one row per key per task before the shuffle, so a URL captured over
+and over (a front page) costs one row per task, not one per capture. HTML is read
+last, for the chosen pages. On a capture table stored in buckets of page_id
+(``store_buckets``), no step moves it over the network.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.functions.urls import strip_fragment, with_url_columns
-
+from sifter.session import cut_lineage
+from sifter.sources.tables import CAPTURES_SCHEMA
 
 
 def is_success():
@@ -34,25 +39,54 @@ def capture_link(url_col="url", final_col="final_url"):
     return strip_fragment(F.coalesce(F.col(final_col), F.col(url_col)))
 
 
-def scan_captures(captures: DataFrame, with_html: bool = True) -> DataFrame:
+def scan_captures(captures: DataFrame, bucketed: bool = False) -> DataFrame:
     """One row per URL key with a successful capture: the smallest page_id.
 
-    Columns: url_key, page_id, url, link, fetched_at[, html]; NULL html is ''.
-    Only 2xx rows count; the status filter reaches the parquet scan.
+    Columns: url_key, page_id, url, link, fetched_at, html; NULL html is ''. Only 2xx
+    rows count; the status filter reaches the parquet scan. ``bucketed`` tells that
+    ``captures`` comes from ``read_buckets``.
     """
-    cols = ["page_id", "url", "final_url", "fetched_at"] + (["html"] if with_html else [])
-    ok = with_url_key(captures.where(is_success()).select(*cols)).where(F.col("url_key").isNotNull())
-    chosen = ok.groupBy("url_key").agg(F.min(F.struct(*cols)).alias("c"))
-    out = [
-        "url_key",
-        F.col("c.page_id").alias("page_id"),
-        F.col("c.url").alias("url"),
-        capture_link("c.url", "c.final_url").alias("link"),
-        F.col("c.fetched_at").alias("fetched_at"),
-    ]
-    if with_html:
-        out.append(F.coalesce(F.col("c.html"), F.lit("")).alias("html"))
-    return chosen.select(*out)
+    ok = captures.where(is_success())
+    keys = with_url_key(ok.select("page_id", "url")).where(F.col("url_key").isNotNull())
+    chosen = keys.groupBy("url_key").agg(F.min("page_id").alias("page_id")).select("page_id")
+    # Once written, the page_ids' size is known, and a small table of them is broadcast.
+    chosen = cut_lineage(chosen, "chosen-pages")
+    if bucketed:
+        # Hashing the page_ids leaves the pages in their buckets, unsorted.
+        chosen = chosen.hint("shuffle_hash")
+    rows = ok.join(chosen, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return with_url_key(rows).select(
+        "url_key", "page_id", "url", capture_link().alias("link"), "fetched_at", F.coalesce("html", F.lit("")).alias("html")
+    )
+
+
+def one_of_each(captures: DataFrame) -> DataFrame:
+    """Captures with copies removed; only the HTML of repeated rows crosses the network."""
+    counts = captures.groupBy("page_id").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = cut_lineage(counts.where("copies > 1").select("page_id"), "repeated-pages")
+    several = captures.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return captures.join(repeated, "page_id", "left_anti").unionByName(several)
+
+
+def _bucket_table(folder: str) -> str:
+    return "captures_" + hashlib.sha256(folder.encode()).hexdigest()[:16]
+
+
+def store_buckets(captures: DataFrame, folder: str, buckets: int) -> None:
+    """Write captures to ``folder`` in buckets of page_id: one shuffle of HTML that later scans are spared."""
+    spread = captures.repartition(buckets, "page_id")
+    writer = spread.write.bucketBy(buckets, "page_id").format("parquet").option("path", folder)
+    writer.saveAsTable(_bucket_table(folder))
+
+
+def read_buckets(spark: SparkSession, folder: str, buckets: int) -> DataFrame:
+    """The captures that ``store_buckets`` wrote, in this session or an earlier one."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CAPTURES_SCHEMA)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_bucket_table(folder)} ({columns}) USING parquet "
+        f"CLUSTERED BY (page_id) INTO {buckets} BUCKETS LOCATION '{folder}'"
+    )
+    return spark.table(_bucket_table(folder))
 
 
 def parse_chosen(captures: DataFrame, fields, keep=("url_key", "page_id", "link"), key_filter=None) -> DataFrame:
@@ -81,16 +115,6 @@ def parse_chosen(captures: DataFrame, fields, keep=("url_key", "page_id", "link"
     return out.select(*keep, *[c for c in value_cols if c not in keep])
 
 
-def captured_keys(captures: DataFrame) -> DataFrame:
-    """URL keys that have a successful capture (narrow: reads url and status)."""
-    return (
-        with_url_key(captures.where(is_success()).select("url"))
-        .select("url_key")
-        .where(F.col("url_key").isNotNull())
-        .distinct()
-    )
-
-
 def latest_captures(captures: DataFrame) -> DataFrame:
     """The newest successful capture of every URL key, with capture counts.
 
@@ -113,8 +137,3 @@ def latest_captures(captures: DataFrame) -> DataFrame:
         "captures",
         "successful",
     )
-
-
-def distinct_captures(captures: DataFrame) -> DataFrame:
-    """Capture rows with copies removed (rows sharing a page_id are identical)."""
-    return captures.dropDuplicates(["page_id"])

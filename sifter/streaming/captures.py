@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sifter.operators.extract import CONTACT_FIELDS, extract_fields
 from sifter.plans.pages import is_ad_key
-from sifter.sources.captures import capture_link, is_success, with_url_key
+from sifter.sources.captures import is_success, with_url_key
 from sifter.sources.tables import CAPTURES_SCHEMA
 
 
@@ -55,11 +55,10 @@ def ad_contact_stream(stream: DataFrame) -> DataFrame:
     """Qualifying ad captures, each page_id once, with extracted contact fields."""
     rows = with_url_key(stream.where(is_success()))
     rows = rows.where(F.col("url_key").isNotNull() & is_ad_key(F.col("url_key")))
-    rows = rows.dropDuplicates(["page_id"]).withColumn("html", F.coalesce("html", F.lit("")))
-    rows = rows.withColumn("link", capture_link())
-    return extract_fields(
-        rows, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None
-    )
+    rows = rows.withColumn("html", F.coalesce("html", F.lit("")))
+    fields = extract_fields(rows, CONTACT_FIELDS, keep=("page_id", "url_key", "fetched_at"), base_col=None)
+    # Copies go after the parse, so that no page crosses the network.
+    return fields.dropDuplicates(["page_id"])
 
 
 def run_ad_contacts(spark: SparkSession, folder: str, sink: str, checkpoint: str, file_glob: str = "*.parquet") -> DataFrame:
