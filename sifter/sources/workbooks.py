@@ -8,10 +8,11 @@ handled; every value is returned as text, numbers as decimal text, and error
 cells and cells equal to a missing-value marker become NULL.
 
 Writing: a Python data source (``format("sifter_xlsx")``). Each task streams its
-rows, in order, into workbooks of at most ``max_rows`` data rows under hidden
-temporary names; the job commit renames them into place. A write that fails, in
-its commit too, removes the files it made, and their names hold an id of the
-write, so that appending never replaces earlier workbooks. Every value is written
+rows, in order, into workbooks of at most ``max_rows`` data rows in a hidden folder
+of this write. The job commit renames that folder, which shows all workbooks at once:
+whenever the driver stops, either all are there or none. (Object stores can't rename
+folders; there, files are moved one by one.) A write that fails removes what it made,
+and appending adds another folder and never replaces earlier workbooks. Every value is written
 as an inline string cell (leading zeros and '+' survive), characters that XML
 can't hold as ``_x000D_``-style escapes, NULL and '' as an empty cell, with one
 header row and no index column. File names begin with the first row's order
@@ -30,6 +31,7 @@ import zipfile
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from itertools import islice
 from urllib.parse import urlparse
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
@@ -46,6 +48,7 @@ from sifter.session import ship_package
 MAX_SHEET_ROWS = 1_048_575  # data rows per sheet under one header row (2**20 - 1)
 # A zip entry of unknown size may hold 2 GiB; a workbook ends well before that.
 MAX_SHEET_BYTES = 1 << 30
+ROWS_AT_ONCE = 20_000  # rows of a workbook that a reading task holds
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -218,7 +221,12 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None
             shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
         number = 0
         with z.open(_first_sheet_path(z)) as part:
-            for _, row in ET.iterparse(part):
+            parents: list[ET.Element] = []
+            for event, row in ET.iterparse(part, events=("start", "end")):
+                if event == "start":
+                    parents.append(row)
+                    continue
+                parents.pop()
                 if row.tag != row_tag:
                     continue
                 number = int(row.get("r", number + 1))
@@ -227,7 +235,8 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | None
                 for c in row.findall("m:c", _NS):
                     col = _col_index(c.get("r")) if c.get("r") else col + 1
                     cells[col] = _value(c, shared)
-                row.clear()
+                # Rows that were read don't stay in the tree.
+                parents[-1].remove(row)
                 yield number, cells
 
 
@@ -258,7 +267,8 @@ def decode_workbooks(
     ``problem``. A value in ``markers`` becomes NULL. A file that is no readable
     workbook gives a single row with the reason in ``problem`` and no row_num.
     ``only_used`` takes every row up to the last one holding a value, blank ones
-    between included, instead of the rows that the file stores.
+    between included, instead of the rows that the file stores. A long workbook is
+    read twice, first to see that it is whole, so that its rows are never held together.
     """
     ship_package(files.sparkSession)
     keep = [f for f in files.schema.fields if f.name != "content"]
@@ -271,28 +281,39 @@ def decode_workbooks(
     def table(content):
         rows = read_first_sheet(content)
         where: dict = {}
-        out = []
         for number, cells in used_rows(rows) if only_used else rows:
             if number == 1:
                 where = {name: i for i, name in sorted(cells.items(), reverse=True)}
                 continue
             values = [cells.get(where.get(c)) or None for c in columns]
-            out.append((number, *[None if v in missing else v for v in values], None))
-        return out
+            yield (number, *[None if v in missing else v for v in values], None)
+
+    def parts(content):
+        """The workbook's rows in lists of bounded length, once all of it has proved readable."""
+        rows = table(content)
+        try:
+            first = [*islice(rows, ROWS_AT_ONCE)]
+            more = next(rows, None)
+            for _ in rows:
+                pass
+        except _UNREADABLE as e:
+            first, more = [(None, *[None] * len(columns), f"{type(e).__name__}: {e}")], None
+        yield first
+        if more:
+            rows = islice(table(content), len(first), None)
+            while part := [*islice(rows, ROWS_AT_ONCE)]:
+                yield part
 
     def run(batches):
         types = [pa.int64(), *[pa.string()] * (len(columns) + 1)]
         for batch in batches:
             for i, content in enumerate(batch.column("content")):
-                try:
-                    rows = table(content.as_py())
-                except _UNREADABLE as e:
-                    rows = [(None, *[None] * len(columns), f"{type(e).__name__}: {e}")]
-                same = batch.select(names).take(pa.array([i] * len(rows), pa.int64()))
-                cells = list(zip(*rows)) or [()] * len(types)
-                yield pa.RecordBatch.from_arrays(
-                    [*same.columns, *map(pa.array, cells, types)], names=schema.names
-                )
+                for rows in parts(content.as_py()):
+                    same = batch.select(names).take(pa.array([i] * len(rows), pa.int64()))
+                    cells = list(zip(*rows)) or [()] * len(types)
+                    yield pa.RecordBatch.from_arrays(
+                        [*same.columns, *map(pa.array, cells, types)], names=schema.names
+                    )
 
     return files.select(*names, "content").mapInArrow(run, schema)
 
@@ -309,7 +330,7 @@ def read_workbooks(
 
     A file that is no readable workbook fails the job; see ``decode_workbooks``.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     named = files.select(F.regexp_extract("path", "[^/]*$", 0).alias("file_name"), "content")
     rows = decode_workbooks(named, columns, markers, only_used)
     failed = F.raise_error(F.concat("file_name", F.lit(" is no readable workbook: "), "problem"))
@@ -329,8 +350,8 @@ def file_system(path: str) -> tuple[pafs.FileSystem, str]:
 
 
 class _Written(WriterCommitMessage):
-    def __init__(self, moves):
-        self.moves = moves
+    def __init__(self, names):
+        self.names = names
 
 
 class _XlsxWriter(DataSourceWriter):
@@ -342,14 +363,14 @@ class _XlsxWriter(DataSourceWriter):
             f.name for f in schema.fields if f.name != self.order_col
         ]
         self.sheet = options.get("sheet_name", "Sheet1")
-        # Created once on the driver and shipped to every task: it is part of the
-        # names of all files of this write, those of dead task attempts included.
+        # Created once on the driver and shipped to every task, whose files, those of
+        # dead attempts included, are all in this write's folder.
         self.job = uuid.uuid4().hex
 
     def write(self, iterator):
-        files, folder = file_system(self.path)
+        files, folder = self._hidden()
         files.create_dir(folder, recursive=True)
-        moves = []
+        names = []
         row = next(iterator, None)
 
         def sheet_rows():
@@ -365,32 +386,40 @@ class _XlsxWriter(DataSourceWriter):
 
         while row is not None:
             tag = f"{row[self.order_col]:020d}" if self.order_col else uuid.uuid4().hex
-            tmp = f"{folder}/_tmp-{self.job}-{uuid.uuid4().hex}.xlsx"
-            with files.open_output_stream(tmp) as out:
+            names.append(f"part-{tag}-{uuid.uuid4().hex}.xlsx")
+            with files.open_output_stream(f"{folder}/{names[-1]}") as out:
                 write_workbook(out, [(self.sheet, self.columns, sheet_rows())])
-            moves.append((tmp, f"{folder}/part-{tag}-{self.job}.xlsx"))
-        return _Written(moves)
+        return _Written(names)
 
-    def _remove(self, pattern):
-        """Remove files of this write whose names match."""
+    def _hidden(self):
+        """The file system, and the folder of this write while it isn't complete."""
         files, folder = file_system(self.path)
-        for found in files.get_file_info(pafs.FileSelector(folder, allow_not_found=True)):
-            if re.fullmatch(pattern, found.base_name):
-                files.delete_file(found.path)
+        return files, f"{folder}/_write-{self.job}"
 
     def commit(self, messages):
-        files, _ = file_system(self.path)
+        files, folder = self._hidden()
+        shown = folder.replace("/_write-", "/write-")
+        wanted = {name for m in messages if m for name in m.names}
         try:
-            for m in messages:
-                for tmp, final in m.moves:
-                    files.move(tmp, final)
+            found = {f.base_name for f in files.get_file_info(pafs.FileSelector(folder, allow_not_found=True))}
+            if wanted - found:
+                raise FileNotFoundError(f"workbooks are missing from {folder}: {sorted(wanted - found)}")
+            for name in found - wanted:
+                files.delete_file(f"{folder}/{name}")
+            if wanted and isinstance(files, (pafs.LocalFileSystem, pafs.HadoopFileSystem)):
+                files.move(folder, shown)
+            else:
+                for name in wanted:
+                    files.move(f"{folder}/{name}", f"{shown}/{name}")
         except Exception:
             self.abort(messages)
             raise
-        self._remove(f"_tmp-{self.job}-.*")
 
     def abort(self, messages):
-        self._remove(f"_tmp-{self.job}-.*|part-.*-{self.job}[.]xlsx")
+        files, folder = self._hidden()
+        for made in (folder, folder.replace("/_write-", "/write-")):
+            if files.get_file_info(made).type == pafs.FileType.Directory:
+                files.delete_dir(made)
 
 
 class XlsxDataSource(DataSource):

@@ -7,7 +7,7 @@ import zipfile
 import pytest
 
 from sifter.plans.sheets import NA_MARKERS, clean_contact_workbooks, clean_workbook_table
-from sifter.sources.workbooks import _Written, _XlsxWriter, read_workbooks, workbook_bytes, write_workbooks
+from sifter.sources.workbooks import _Written, _XlsxWriter, decode_workbooks, read_workbooks, workbook_bytes, write_workbooks
 
 M = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -54,8 +54,9 @@ def test_round_trip_and_rollover(spark, scratch):
     df = spark.createDataFrame(data, "row_id long, a string, b string, c string").repartition(3)
     out = os.path.join(scratch, "out")
     write_workbooks(df, out, ["a", "b", "c"], order_col="row_id", max_rows=10)
-    files = sorted(f for f in os.listdir(out) if f.endswith(".xlsx"))
-    assert len(files) >= 3 and not [f for f in os.listdir(out) if f.startswith("_tmp")]
+    (write,) = os.listdir(out)
+    files = sorted(f for f in os.listdir(f"{out}/{write}") if f.endswith(".xlsx"))
+    assert len(files) >= 3 and not write.startswith("_")
     back = read_workbooks(spark, out, ["a", "b", "c"]).collect()
     assert sorted((r.a, r.b, r.c) for r in back) == sorted((a, b, c) for _, a, b, c in data)
     blank = spark.createDataFrame([(0, "", None)], "row_id long, a string, b string")
@@ -99,12 +100,33 @@ def test_failed_commit_leaves_no_file(scratch):
         fh.write(b"kept")
     writer = _XlsxWriter({"path": scratch, "columns": "a", "order_col": "n", "max_rows": "1"}, None)
     done = writer.write(iter([{"a": "x", "n": 0}, {"a": "y", "n": 1}]))
-    assert len(done.moves) == 2
+    assert len(done.names) == 2
     with pytest.raises(OSError):
-        writer.commit([done, _Written([(f"{scratch}/missing", f"{scratch}/part-2.xlsx")])])
+        writer.commit([done, _Written(["missing.xlsx"])])
     assert os.listdir(scratch) == ["earlier.xlsx"]
 
 
+def test_workbooks_appear_all_at_once(spark, scratch):
+    """What a driver that dies right before or after the one rename leaves."""
+    writer = _XlsxWriter({"path": scratch, "columns": "a", "order_col": "n", "max_rows": "1"}, None)
+    done = writer.write(iter([{"a": "x", "n": 0}, {"a": "y", "n": 1}]))
+    writer.write(iter([{"a": "from a dead attempt", "n": 0}]))
+    shown = lambda: [f for folder, _, names in os.walk(scratch) if "/_" not in folder for f in names]
+    assert shown() == []
+    writer.commit([done, None])
+    assert len(shown()) == 2 and not any(name.startswith("_") for name in os.listdir(scratch))
+    assert sorted(r.a for r in read_workbooks(spark, scratch, ["a"]).collect()) == ["x", "y"]
+
+
+def test_long_workbooks_come_in_parts(spark):
+    rows = [[str(i)] for i in range(50_000)]
+    whole = workbook_bytes([("S", ["a"], rows)])
+    files = spark.createDataFrame([(1, whole), (2, whole[:-50])], "file_id long, content binary")
+    found = decode_workbooks(files, ["a"]).collect()
+    assert [(r.row_num, r.a) for r in found if r.file_id == 1] == [(i + 2, str(i)) for i in range(50_000)]
+    assert [r.problem is None for r in found if r.file_id == 2] == [False]
+
+
 def test_workbooks_kept_as_rows(spark, scratch):
     hand_written(os.path.join(scratch, "a.xlsx"))
     with open(os.path.join(scratch, "a.xlsx"), "rb") as fh:
