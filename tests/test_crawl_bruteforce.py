@@ -6,6 +6,7 @@ with dictionaries; only the HTML field extraction is shared.
 """
 
 import re
+from collections import Counter
 from urllib.parse import urljoin, urlsplit
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ import pytest
 
 from sifter.functions.html import base_href, evaluate, parse_html
 from sifter.operators.extract import AD_LINKS, CATEGORY, NAME, NEXT_LINK, NUMBER
+from sifter.plans import crawl, pages
 from sifter.plans.crawl import Crawl
 
 from test_urls import py_key
@@ -145,6 +147,7 @@ def py_crawl(base):
                 frontier.append((tk, d + 1))
     contacts = {}
     outcomes = {}
+    links = []
     for (sid, v) in reached:
         site = sites[sid]
         for pos, href in enumerate(parsed[v]["ads"]):
@@ -161,13 +164,15 @@ def py_crawl(base):
                 o = "kept"
                 contacts[(sid, tk)] = (parsed[tk]["link"], *parsed[tk]["fields"])
             outcomes[(sid, v, pos)] = o
-    return reached, outcomes, contacts
+            links.append((sid, v, t, tk, o))
+    store = dict(scan=scan, parsed=parsed, target=target, links=links, robots=robots, sites=sites)
+    return reached, outcomes, contacts, store
 
 
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
 def test_crawl_matches_python(spark, data_dir, store):
     base = f"{data_dir}/{store}"
-    reached, outcomes, contacts = py_crawl(base)
+    reached, outcomes, contacts, _ = py_crawl(base)
     c = Crawl.from_store(spark, base)
     got_reached = {(r.site_id, r.url_key): r.depth for r in c.reached.collect()}
     assert got_reached == reached
@@ -187,3 +192,81 @@ def test_filter_robots_matches_python(spark, data_dir, store):
     assert got
     for url, allowed in got.items():
         assert allowed == py_allowed(robots, url, "contactbot"), url
+
+
+def alone(store, site_id, key):
+    """How many listings a walk from one start reaches."""
+    site, seen = store["sites"][site_id], set()
+    while key in store["parsed"] and key not in seen:
+        seen.add(key)
+        page = store["parsed"][key]
+        t, key = store["target"](page["base"], page["next"]) if page["next"] is not None else (None, None)
+        if not t or not host_ok(urlsplit(t).hostname, site["allowed_domains"]) or not py_allowed(store["robots"], t, site["user_agent"]):
+            break
+    return len(seen)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_reports_match_python(spark, data_dir, name):
+    base = f"{data_dir}/{name}"
+    reached, _, contacts, store = py_crawl(base)
+    parsed, links, sites = store["parsed"], store["links"], store["sites"]
+    found = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    expect = lambda rows: sorted(rows, key=repr)
+
+    def per(outcome, value):
+        groups = {}
+        for sid, v, t, tk, o in links:
+            if o == outcome:
+                groups.setdefault((sid, value(t, tk)), []).append((v, tk))
+        return groups
+
+    dead = per("not_captured", lambda t, tk: tk)
+    assert found(crawl.dead_ad_links(spark, base)) == expect((*k, len(g), len({v for v, _ in g})) for k, g in dead.items())
+    offsite = per("offsite", lambda t, tk: urlsplit(t).hostname)
+    assert found(crawl.offsite_link_hosts(spark, base)) == expect((*k, len(g), len({tk for _, tk in g})) for k, g in offsite.items())
+
+    starts, report, seeds, scraped = rows(base, "start_urls"), [], [], set()
+    for s in starts:
+        key = py_key(s["url"])
+        allowed = py_allowed(store["robots"], s["url"], sites[s["site_id"]]["user_agent"])
+        seeds.append((s["start_id"], s["site_id"], s["kind"], s["url"], key, key in parsed))
+        if s["kind"] == "listing":
+            n = alone(store, s["site_id"], key) if allowed and key in parsed else 0
+            report.append((s["start_id"], s["site_id"], key, allowed, key in parsed, n))
+        elif allowed and key in parsed:
+            scraped.add((s["site_id"], key, *parsed[key]["fields"]))
+    assert found(pages.seed_keys(spark, base)) == expect(seeds)
+    assert found(crawl.start_url_report(spark, base)) == expect(report)
+    assert found(crawl.scrape_contacts(spark, base)) == expect(scraped)
+
+    requests, edges, resolved = {}, Counter(), []
+    for v, page in parsed.items():
+        for pos, href in enumerate(page["ads"]):
+            t, tk = store["target"](page["base"], href)
+            resolved.append((v, pos, href, t, tk))
+            if tk:
+                requests.setdefault(tk, []).append(t)
+                edges[v, tk, "ad"] += 1
+        if page["next"] is not None and (key := store["target"](page["base"], page["next"])[1]):
+            edges[v, key, "next"] += 1
+    assert found(pages.resolve_hrefs(spark, base)) == expect(resolved)
+    assert found(pages.dedup_requests(spark, base)) == expect((k, min(ts), len(ts)) for k, ts in requests.items())
+    followed = [(k, min(ts), store["scan"][k]["page_id"], parsed[k]["link"]) for k, ts in requests.items() if k in parsed]
+    assert found(pages.follow_links(spark, base)) == expect(followed)
+    assert found(crawl.listing_link_graph(spark, base)) == expect((*e, n, e[1] in parsed) for e, n in edges.items())
+    fanin = {}
+    for (_, to, kind), n in edges.items():
+        if kind == "ad" and to in parsed:
+            fanin.setdefault(to, []).append(n)
+    assert found(crawl.ad_link_fanin(spark, base)) == expect((k, len(ns), sum(ns)) for k, ns in fanin.items())
+
+    stats = []
+    for sid in sites:
+        own = [link for link in links if link[0] == sid]
+        numbers = [c[3] for (s, _), c in contacts.items() if s == sid]
+        stats.append((
+            sid, sum(s["site_id"] == sid and s["kind"] == "listing" for s in starts), sum(s == sid for s, _ in reached), len(own),
+            len({tk for *_, tk, o in own if o in ("kept", "not_captured")}), len(numbers), sum((n or "").count(",") + 1 for n in numbers),
+        ))
+    assert found(crawl.crawl_coverage_stats(spark, base)) == expect(stats)
