@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sifter.llm.texts import default_tokenizer, documents, map_texts
-from sifter.llm.tokens import Encoder, PieceCache, id_bytes
+from sifter.llm.tokens import Encoder, id_bytes
 
 ID_BYTES = 4
 
@@ -127,13 +127,13 @@ def pack_documents(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def rows(batches):
-        cache = PieceCache(Encoder(definition.value), id_bytes)
+        encoder = Encoder(definition.value)
         packer = _Packer(capacity, windows_at_once, TaskContext.get().partitionId() << 36)
         end = np.asarray([end_id], "<u4").tobytes()
         for doc_ids, texts in batches:
             for i in range(0, len(doc_ids), rows_at_once):
                 for doc_id, text in zip(doc_ids[i : i + rows_at_once], texts[i : i + rows_at_once], strict=True):
-                    packer.add(doc_id, b"".join(cache.look_up(text)) + end)
+                    packer.add(doc_id, id_bytes(encoder.ids(text or "")) + end)
                 yield packer.take()
         packer.flush()
         yield packer.take()
