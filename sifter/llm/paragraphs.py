@@ -2,10 +2,14 @@
 
 Both are sets of five-word shingles, and similar from a Jaccard index of 0.8 on.
 
-Every line with a word is a paragraph. Equal sets are one; MinHash bands select pairs
-of the others, whose index is then computed exactly. In a band, all are compared with
-one of them first. Only those that this leaves outside the band's largest group are
-compared with all, so a large group of near copies needs few pairs.
+Every line with a word is a paragraph. Equal sets are one; MinHash bands select those
+of the others that may resemble one another. Texts made from one template collide in
+bands too, so colliding paragraphs are only joined where they share a rare shingle:
+with all shingles in one order, from rare to common, the first one that two similar sets
+have in common stands near the beginning of both. The index of a pair is then computed
+exactly. All paragraphs with such a shingle are compared with one of them first, and only
+those that this leaves outside the largest group with all, so a large group of near copies
+needs few pairs.
 
 A copied paragraph may also stand somewhere inside a longer one. For these, texts are
 compared in passages of ``size`` words that begin at words chosen by their own text,
@@ -22,13 +26,15 @@ passage.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sifter.llm.texts import documents, map_texts
+from sifter.llm.texts import documents, map_texts, scratch_tables
 from sifter.operators.components import connected_components
 from sifter.session import cut_lineage
 
@@ -36,6 +42,8 @@ SHINGLE = 5
 BANDS = 3
 # Of two paragraphs with an index of 0.8, these bands miss one pair in 4,500.
 PARAGRAPH_BANDS, BAND_ROWS = 16, 4
+# Shingles are ordered by how often those with the same last bits occur.
+RARITY_BITS = 20
 TEXT_BLOCK = 1 << 22
 LINES_BLOCK = 1 << 18
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -50,12 +58,23 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and of its inverse."""
+@lru_cache(1)
+def _first_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(int(_ODD[2]), -1, 1 << 64)
     return tuple(np.cumprod(np.full(n, x, np.uint64)) for x in (int(_ODD[2]), inverse))
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of an odd number modulo 2**64, and of its inverse."""
+    up, down = _first_powers(max(1 << 16, 1 << n.bit_length()))
+    return up[:n], down[:n]
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Arrow lists of the given lengths, cut from ``values`` in order."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values.view(np.int64))
+
+
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A hash of each word (ASCII-lower-cased), and the words' first bytes and ends."""
     data = np.frombuffer(text.lower(), np.uint8)
@@ -76,9 +95,12 @@ def shingle_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shingles, begins, ends
 
 
-def passages(text: bytes | None, size: int, reach: int, columns: tuple[str, ...]) -> dict[str, list]:
-    """The given columns of one text's passages: first byte, end, a key of the shingle set, its bands and shingles."""
-    out: dict[str, list] = {c: [] for c in columns}
+def passages(text: bytes | None, size: int, reach: int, columns: tuple[str, ...]) -> dict[str, list[np.ndarray]]:
+    """The given columns of one text's passages: first byte, end, a key of the shingle set, its bands and shingles.
+
+    Each column comes in parts, to be concatenated. Shingles may repeat.
+    """
+    out: dict[str, list[np.ndarray]] = {c: [] for c in columns}
     text, start, width, last = text or b"", 0, size - SHINGLE + 1, -1
     while start < len(text):
         stop = start + TEXT_BLOCK
@@ -98,24 +120,26 @@ def passages(text: bytes | None, size: int, reach: int, columns: tuple[str, ...]
             if len(chosen):
                 last = start + int(begins[chosen[-1]])
             for column in columns:
-                out[column] += _column(column, start, chosen, shingles, begins, ends[size - 1 :], width)
+                out[column].append(_column(column, start, chosen, shingles, begins, ends[size - 1 :], width))
         if stop >= len(text):
             break
         start += int(begins[-reach]) if len(begins) > reach else stop - start
     return out
 
 
-def _column(name: str, start: int, chosen: np.ndarray, shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int) -> list:
+def _column(
+    name: str, start: int, chosen: np.ndarray, shingles: np.ndarray, begins: np.ndarray, ends: np.ndarray, width: int
+) -> np.ndarray:
     if name in ("begin", "end"):
-        return (start + (begins if name == "begin" else ends)[chosen]).tolist()
+        return start + (begins if name == "begin" else ends)[chosen]
     sets = shingles[chosen[:, None] + np.arange(width)]
-    if name == "bands":
-        return np.stack([_mix(sets * _ODD[k + 1] + np.uint64(k)).min(1) for k in range(BANDS)], 1).view(np.int64).tolist()
     if name == "shingles":
-        return [[*set(s)] for s in sets.view(np.int64).tolist()]
+        return sets
+    if name == "bands":
+        return np.stack([_mix(sets * _ODD[k + 1] + np.uint64(k)).min(1) for k in range(BANDS)], 1)
     sets = np.sort(sets, axis=1)
     new = np.concatenate([np.ones((len(sets), 1), bool), sets[:, 1:] != sets[:, :-1]], axis=1)
-    return np.bitwise_xor.reduce(sets * new, axis=1).view(np.int64).tolist()
+    return np.bitwise_xor.reduce(sets * new, axis=1).view(np.int64)
 
 
 def _pieces(texts: list[bytes | None]) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -192,23 +216,20 @@ def _paragraph_rows(with_shingles: bool):
                     continue
                 key = np.bitwise_xor.reduceat(shingles, starts).view(np.int64)
                 stops = np.append(starts[1:], len(shingles))
-                large = np.flatnonzero(stops - starts >= LEAST_IF_ONE_DIFFERS)
+                large = stops - starts >= LEAST_IF_ONE_DIFFERS
                 if with_shingles:
-                    values = shingles.view(np.int64)
-                    yield {"key": key[large].tolist(), "shingles": [values[starts[i] : stops[i]] for i in large]}
+                    lengths = (stops - starts)[large]
+                    yield {"key": key[large], "shingles": _lists(shingles[np.repeat(large, stops - starts)], lengths)}
                     continue
                 at = np.cumsum([0, *(len(p[2]) + 1 for p in pieces[:-1])])
                 piece = np.searchsorted(at, begins, "right") - 1
                 moved = np.array([p[1] for p in pieces])[piece] - at[piece]
-                bands: list[list[int]] = [[]] * len(key)
-                for i, own in zip(large.tolist(), _set_bands(shingles, starts)[large].tolist(), strict=True):
-                    bands[i] = own
                 yield {
-                    "doc_id": [ids[pieces[p][0]] for p in piece.tolist()],
-                    "begin": (begins + moved).tolist(),
-                    "end": (ends + moved).tolist(),
-                    "key": key.tolist(),
-                    "bands": bands,
+                    "doc_id": np.array([ids[p[0]] for p in pieces], np.int64)[piece],
+                    "begin": begins + moved,
+                    "end": ends + moved,
+                    "key": key,
+                    "bands": _lists(_set_bands(shingles, starts)[large].ravel(), large * PARAGRAPH_BANDS),
                 }
 
     return rows
@@ -221,9 +242,14 @@ def _passage_rows(size: int, reach: int, columns: tuple[str, ...]):
         for ids, texts in batches:
             for at in range(0, len(ids), 500):
                 found = [passages(t, size, reach, own) for t in texts[at : at + 500]]
-                sizes = [len(f["key"]) for f in found]
-                made = {c: [x for f in found for x in f[c]] for c in own}
-                yield made | {"doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), sizes)}
+                counts = [sum(map(len, f["key"])) for f in found]
+                if not sum(counts):
+                    continue
+                made = {c: np.concatenate([x for f in found for x in f[c]]) for c in own}
+                for column in {"bands", "shingles"} & set(own):
+                    values = made[column]
+                    made[column] = _lists(values.ravel(), np.full(len(values), values.shape[1]))
+                yield made | {"doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), counts)}
 
     return rows
 
@@ -253,21 +279,64 @@ def _resembling(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.where(9 * F.size(F.array_intersect("a_set", "b_set")) >= 4 * total).select("a", "b")
 
 
-def _paragraph_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, component) of the keys in (band, key) rows that resemble another of their band."""
-    hubs = members.groupBy("band").agg(F.min("key").alias("b"))
-    pairs = members.join(hubs, "band").where("key != b").select(F.col("key").alias("a"), "b").distinct()
-    links = cut_lineage(_resembling(pairs, sets), "paragraph-links")
-    grouped = members.join(connected_components(links), F.col("key") == F.col("node"), "left").select(
-        "band", "key", F.coalesce("component", "key").alias("component")
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, key, n, rest) of each set's rarest shingles, among which a similar set has one too.
+
+    ``n`` is the size of the set and ``rest`` how many of its shingles are not rarer than this one.
+    Of two sets with an index of 0.8, the first common one has ``rest`` of at least 8/9 of
+    the smaller set and 4/5 of the larger. The order is by counts in a table of fixed size.
+    """
+    bucket = F.col("shingle").bitwiseAND(F.lit((1 << RARITY_BITS) - 1))
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().toPandas()
+    counts = np.zeros(1 << RARITY_BITS, np.int64)
+    counts[counted["bucket"].to_numpy(np.int64)] = counted["count"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def rows(batches):
+        for batch in batches:
+            shingles = batch.column("shingles")
+            sizes, values = shingles.value_lengths().to_numpy(), shingles.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((values, shared.value[values & ((1 << RARITY_BITS) - 1)], owner))
+            place = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = place <= sizes[owner] // 5
+            owner = owner[first]
+            n = sizes[owner].astype(np.int64)
+            columns = (values[order][first], batch.column("key").to_numpy()[owner], n, n - place[first])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "key", "n", "rest"])
+
+    return sets.select("key", "shingles").mapInArrow(rows, "shingle long, key long, n long, rest long")
+
+
+def _may_resemble(a: str, b: str) -> Column:
+    """Whether two sets can have an index of 0.8 if this is their rarest common shingle."""
+    return 9 * F.least(f"{a}.rest", f"{b}.rest") >= 4 * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _with_hubs(rare: DataFrame) -> DataFrame:
+    """The rows of shingles that can be the rarest common one of two sets, with a set to compare all others with."""
+    # The set with the fewest rarer shingles has the fewest of its own, as an original among its copies.
+    hub = F.min(F.struct((F.col("n") - F.col("rest")).alias("place"), "key", "n", "rest"))
+    hubs = rare.groupBy("shingle").agg(
+        hub.alias("hub"), F.min("key").alias("low"), F.max("key").alias("high"), F.max(9 * F.col("rest") >= 8 * F.col("n")).alias("near")
     )
-    grouped = cut_lineage(grouped, "paragraph-bands")
-    sizes = grouped.groupBy("band", "component").count()
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = grouped.join(largest, "band").where("component != largest")
-    outside = outside.select("band", F.col("key").alias("a"), F.col("component").alias("own"))
-    others = outside.join(grouped, "band").where("component != own")
-    others = others.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")).distinct()
+    return rare.join(hubs.where("low < high AND near").select("shingle", "hub"), "shingle")
+
+
+def _paragraph_groups(sets: DataFrame, store: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(node, component) of the keys in (key, shingles) rows that resemble another."""
+    members = store(_with_hubs(store(_rare_shingles(sets), "rare-shingles")), "shared-shingles")
+    pairs = members.alias("a").where(F.col("key") != F.col("hub.key")).where(_may_resemble("a", "hub"))
+    pairs = pairs.select(F.col("key").alias("a"), F.col("hub.key").alias("b")).distinct()
+    links = store(_resembling(pairs, sets), "paragraph-links")
+    grouped = members.drop("hub").join(connected_components(links), F.col("key") == F.col("node"), "left")
+    grouped = store(grouped.withColumn("component", F.coalesce("component", "key")).drop("node"), "grouped-shingles")
+    sizes = grouped.groupBy("shingle", "component").count()
+    largest = sizes.groupBy("shingle").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = grouped.join(largest, "shingle").where("component != largest").alias("a")
+    others = outside.join(grouped.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
+    others = others.where(F.col("a.component") != F.col("b.component")).where(_may_resemble("a", "b"))
+    others = others.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
     return connected_components(links.union(_resembling(others, sets)))
 
 
@@ -296,15 +365,14 @@ def copied_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts, types = _texts(docs, id_col, text_col), {"doc_id": "bigint", "text": "binary"}
     schema = "doc_id long, begin long, end long, key long, bands array<long>"
-    placed = cut_lineage(map_texts(texts, types, _paragraph_rows(False), schema), "paragraphs")
-    bands = placed.where(F.size("bands") > 0).select("key", "bands").distinct()
-    bands = bands.select("key", F.explode("bands").alias("band"))
-    met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    members = cut_lineage(bands.join(met.select("band"), "band", "left_semi"), "similar-paragraphs")
-    sets = map_texts(texts, types, _paragraph_rows(True), "key long, shingles array<long>")
-    sets = sets.join(members.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    groups = _paragraph_groups(members, cut_lineage(sets, "paragraph-sets"))
-    return _copies(placed.drop("bands"), groups)
+    with scratch_tables(docs.sparkSession) as store:
+        placed = store(map_texts(texts, types, _paragraph_rows(False), schema), "paragraphs")
+        bands = placed.where(F.size("bands") > 0).select("key", F.explode("bands").alias("band"))
+        met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+        members = store(bands.join(met.select("band"), "band", "left_semi").select("key").distinct(), "similar-paragraphs")
+        sets = map_texts(texts, types, _paragraph_rows(True), "key long, shingles array<long>")
+        sets = store(sets.join(members, "key", "left_semi").dropDuplicates(["key"]), "paragraph-sets")
+        return cut_lineage(_copies(placed.drop("bands"), _paragraph_groups(sets, store)), "copied-paragraphs")
 
 
 def copied_passages(
@@ -325,18 +393,18 @@ def copied_passages(
         schema = ", ".join(f"{c} {types[c]}" for c in columns)
         return map_texts(texts, {"doc_id": "bigint", "text": "binary"}, _passage_rows(size, reach, columns), schema)
 
-    placed = cut_lineage(read("doc_id", "begin", "end", "key", "bands"), "passages")
-    bands = placed.select("doc_id", "key", F.explode("bands").alias("band"))
-    met = bands.groupBy("band").agg(
-        *(f(c).alias(f"{name}_{c}") for c in ("key", "doc_id") for f, name in ((F.min, "low"), (F.max, "high")))
-    )
-    # Passages of one document overlap, so many resemble each other; these are no copies.
-    met = met.where("low_key < high_key AND low_doc_id < high_doc_id").select("band")
-    candidates = cut_lineage(bands.join(met, "band").select("key").distinct(), "similar-passages")
-    sets = read("doc_id", "key", "shingles").select("key", "shingles").join(candidates, "key", "left_semi")
-    sets = cut_lineage(sets.dropDuplicates(["key"]), "passage-sets")
-    groups = cut_lineage(connected_components(_similar_sets(sets)), "passage-groups")
-    return _copies(placed, groups)
+    with scratch_tables(docs.sparkSession) as store:
+        placed = store(read("doc_id", "begin", "end", "key", "bands"), "passages")
+        bands = placed.select("doc_id", "key", F.explode("bands").alias("band"))
+        met = bands.groupBy("band").agg(
+            *(f(c).alias(f"{name}_{c}") for c in ("key", "doc_id") for f, name in ((F.min, "low"), (F.max, "high")))
+        )
+        # Passages of one document overlap, so many resemble each other; these are no copies.
+        met = met.where("low_key < high_key AND low_doc_id < high_doc_id").select("band")
+        candidates = store(bands.join(met, "band").select("key").distinct(), "similar-passages")
+        sets = read("key", "shingles").join(candidates, "key", "left_semi").dropDuplicates(["key"])
+        sets = store(sets.withColumn("shingles", F.array_distinct("shingles")), "passage-sets")
+        return cut_lineage(_copies(placed.drop("bands"), connected_components(_similar_sets(sets))), "copied-passages")
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:

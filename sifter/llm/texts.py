@@ -9,13 +9,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sifter.session import ship_package
+from sifter.session import remove_now, scratch_path, ship_package, write_scratch
 
 # A-Z become a-z; ASCII characters other than letters and digits become spaces.
 ALNUM = bytes(
@@ -59,6 +60,22 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function that stores a DataFrame as ``cut_lineage`` does; its tables go when the block ends."""
+    paths: list[str] = []
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        paths.append(scratch_path(spark, name))
+        return write_scratch(df, paths[-1])
+
+    try:
+        yield store
+    finally:
+        for path in paths:
+            remove_now(spark, path)
+
+
 def map_texts(
     docs: DataFrame,
     columns: dict[str, str],
@@ -70,7 +87,7 @@ def map_texts(
 
     ``columns`` maps the names of the columns to read to SQL types they are cast
     to; only these leave the JVM. ``rows`` gets an iterator of batches, each a
-    list of columns (Python lists), and yields dicts of output columns. With
+    list of columns (Python lists), and yields dicts of output columns (lists or arrays). With
     ``carry`` it yields one row for each it gets, and the result begins with the
     whole input row as a struct named ``row``, so that no column name can clash.
     """
@@ -93,7 +110,7 @@ def map_texts(
                 yield [c.to_pylist() for c in batch.columns[int(carry) :]]
 
         for out in rows(read()):
-            made = [pa.array(out[name], kind) for name, kind in types]
+            made = [c if isinstance(c := out[name], pa.Array) else pa.array(c, kind) for name, kind in types]
             yield pa.RecordBatch.from_arrays([*held, *made], names=[*["row"] * carry, *(n for n, _ in types)])
 
     return source.mapInArrow(run, result)

@@ -156,6 +156,15 @@ def test_copied_paragraphs_equal_brute_force(spark):
     assert paragraphs.copied_paragraphs(docs.where("doc_id > 99999")).count() == 0
 
 
+def test_lines_of_one_template_are_not_paired(spark):
+    # Made-up shingles: all sets share the first 30 and have 30 of their own; the last two are nearly the same.
+    rows = [(i, [*range(30), *range(1000 * i + 100, 1000 * i + 130)]) for i in range(2000)]
+    rows.append((2000, rows[-1][1][:-1]))
+    sets = spark.createDataFrame(rows, "key long, shingles array<long>")
+    members = paragraphs._with_hubs(paragraphs._rare_shingles(sets)).collect()
+    assert {r.key for r in members} == {1999, 2000} and len(members) <= 24
+
+
 def test_lines_in_blocks_have_the_same_shingles(monkeypatch):
     texts = ["\n".join(prose(n) for n in (3, 40, 7)).encode(), None, b" ", prose(90).encode()]
 
