@@ -43,7 +43,7 @@ BANDS = 3
 # Of two paragraphs with an index of 0.8, these bands miss one pair in 4,500.
 PARAGRAPH_BANDS, BAND_ROWS = 16, 4
 # Shingles are ordered by how often those with the same last bits occur.
-RARITY_BITS = 20
+RARITY_BITS = 17
 TEXT_BLOCK = 1 << 22
 LINES_BLOCK = 1 << 18
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -287,9 +287,9 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     the smaller set and 4/5 of the larger. The order is by counts in a table of fixed size.
     """
     bucket = F.col("shingle").bitwiseAND(F.lit((1 << RARITY_BITS) - 1))
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().toPandas()
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().toArrow()
     counts = np.zeros(1 << RARITY_BITS, np.int64)
-    counts[counted["bucket"].to_numpy(np.int64)] = counted["count"]
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(counts)
 
     def rows(batches):
