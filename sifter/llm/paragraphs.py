@@ -115,7 +115,9 @@ def passages(text: bytes | None, size: int, reach: int, columns: tuple[str, ...]
                 step = min(done, span - done)
                 low = np.minimum(low[:-step], low[step:])
                 done += step
-            chosen = np.flatnonzero(np.isin(shingles[:n], np.unique(low)))
+            least = np.sort(low[np.concatenate([[True], low[1:] != low[:-1]])])
+            found = np.searchsorted(least, shingles[:n])
+            chosen = np.flatnonzero(least[np.minimum(found, len(least) - 1)] == shingles[:n])
             chosen = chosen[start + begins[chosen] > last]
             if len(chosen):
                 last = start + int(begins[chosen[-1]])
@@ -205,21 +207,22 @@ def _set_bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return bands.view(np.int64)
 
 
-def _paragraph_rows(with_shingles: bool):
-    """Rows of (doc_id, begin, end, key, bands), or of (key, shingles) for the sets that can resemble another."""
+def _paragraph_rows(with_line: bool):
+    """Rows of (doc_id, begin, end, key, bands), or of (key, line) for the lines that can resemble another."""
 
     def rows(batches):
         for ids, texts in batches:
             for pieces in _pieces(texts):
-                begins, ends, starts, shingles = line_sets(b"\n".join(p[2] for p in pieces))
+                joined = b"\n".join(p[2] for p in pieces)
+                begins, ends, starts, shingles = line_sets(joined)
                 if not len(begins):
                     continue
                 key = np.bitwise_xor.reduceat(shingles, starts).view(np.int64)
                 stops = np.append(starts[1:], len(shingles))
                 large = stops - starts >= LEAST_IF_ONE_DIFFERS
-                if with_shingles:
-                    lengths = (stops - starts)[large]
-                    yield {"key": key[large], "shingles": _lists(shingles[np.repeat(large, stops - starts)], lengths)}
+                if with_line:
+                    spans = zip(begins[large].tolist(), ends[large].tolist(), strict=True)
+                    yield {"key": key[large], "line": [joined[begin:end] for begin, end in spans]}
                     continue
                 at = np.cumsum([0, *(len(p[2]) + 1 for p in pieces[:-1])])
                 piece = np.searchsorted(at, begins, "right") - 1
@@ -235,6 +238,14 @@ def _paragraph_rows(with_shingles: bool):
     return rows
 
 
+def _line_shingles(batches):
+    """Rows of (key, shingles) from batches of keys and lines."""
+    for keys, lines in batches:
+        for pieces in _pieces(lines):
+            _, _, starts, shingles = line_sets(b"\n".join(p[2] for p in pieces))
+            yield {"key": [keys[p[0]] for p in pieces], "shingles": _lists(shingles, np.diff(np.append(starts, len(shingles))))}
+
+
 def _passage_rows(size: int, reach: int, columns: tuple[str, ...]):
     own = tuple(c for c in columns if c != "doc_id")
 
@@ -370,8 +381,11 @@ def copied_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         bands = placed.where(F.size("bands") > 0).select("key", F.explode("bands").alias("band"))
         met = bands.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
         members = store(bands.join(met.select("band"), "band", "left_semi").select("key").distinct(), "similar-paragraphs")
-        sets = map_texts(texts, types, _paragraph_rows(True), "key long, shingles array<long>")
-        sets = store(sets.join(members, "key", "left_semi").dropDuplicates(["key"]), "paragraph-sets")
+        # Lines are less to shuffle than their shingles.
+        lines = map_texts(texts, types, _paragraph_rows(True), "key long, line binary")
+        lines = lines.join(members, "key", "left_semi").dropDuplicates(["key"])
+        sets = map_texts(lines, {"key": "bigint", "line": "binary"}, _line_shingles, "key long, shingles array<long>")
+        sets = store(sets, "paragraph-sets")
         return cut_lineage(_copies(placed.drop("bands"), _paragraph_groups(sets, store)), "copied-paragraphs")
 
 
