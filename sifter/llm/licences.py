@@ -1,7 +1,7 @@
 """Licence notices in documents: phrases, identifier tags and what they allow.
 
-One Aho-Corasick automaton finds all notice phrases in the document's words in a
-single pass. Identifier tags (``SPDX-License-Identifier:``) are followed by an
+One Aho-Corasick automaton finds all notice phrases and identifier tags in the document's
+words in a single pass. The tags (``SPDX-License-Identifier:``) are followed by an
 expression of licence names joined by AND, OR and WITH, which a shunting-yard
 parser puts in postfix order and evaluates to how freely the text may be reused.
 """
@@ -18,12 +18,29 @@ from sifter.llm.texts import alnum_words, documents, map_texts
 
 # Phrases that always count, and their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Further phrases and their labels.
+# Further phrases and their labels: names of licences, and sentences that only they hold.
 NOTICE_PHRASES = {
     "mit license": "mit",
+    "mit licence": "mit",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "apache license": "apache",
+    "apache licence": "apache",
     "bsd license": "bsd",
+    "bsd licence": "bsd",
+    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "zlib license": "zlib",
+    "this software is provided as is without any express or implied warranty": "zlib",
+    "boost software license": "bsl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
     "mozilla public license": "mpl",
+    "gnu gpl": "gpl",
+    "gplv2": "gpl",
+    "gplv3": "gpl",
+    "gnu lgpl": "lgpl",
+    "gnu agpl": "agpl",
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
     "cc by nc": "cc-by-nc",
@@ -31,21 +48,33 @@ NOTICE_PHRASES = {
     "cc by sa": "cc-by-sa",
     "cc by nc sa": "cc-by-nc-sa",
     "cc by nc nd": "cc-by-nc-nd",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "creative commons zero": "cc0",
     "cc0": "cc0",
-    "public domain": "public-domain",
+    "is in the public domain": "public-domain",
+    "dedicated to the public domain": "public-domain",
+    "released into the public domain": "public-domain",
     "the unlicense": "unlicense",
+    "this is free and unencumbered software released into the public domain": "unlicense",
 }
+IDENTIFIER_TAG = "spdx license identifier"
 # How freely a text may be reused under a licence, by the beginning of its name.
 FREEDOM = {
     "reserved": 0.0, "proprietary": 0.0, "cc-by-nc-nd": 0.2, "cc-by-nd": 0.3, "cc-by-nc": 0.3, "agpl": 0.5, "gpl": 0.5,
     "cc-by-sa": 0.6, "lgpl": 0.7, "mpl": 0.7, "epl": 0.7, "apache": 0.9, "bsd": 0.9, "mit": 0.9, "isc": 0.9,
-    "cc-by": 0.9, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0,
+    "eupl": 0.6, "zlib": 0.9, "bsl": 0.9, "cc-by": 0.9, "cc0": 1.0, "public-domain": 1.0, "unlicense": 1.0,
 }
 UNKNOWN_FREEDOM = 0.4
 EXCEPTION_BONUS = 0.1
 BINDING = {"or": 1, "and": 2, "with": 3}
 
-_TAG = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.I)
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+_REST_OF_TAG = re.compile(rb":[ \t]*([^\r\n]*)")
 _TERM = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*")
 
 
@@ -111,7 +140,7 @@ def evaluate(terms: list[str]) -> tuple[set[str], float]:
 def notice_automaton():
     """An automaton over words that are each followed by a space, and begin with one."""
     found = ahocorasick.Automaton()
-    for phrase, label in {**NOTICE_PHRASES, **BASE_PHRASES}.items():
+    for phrase, label in {**NOTICE_PHRASES, **BASE_PHRASES, IDENTIFIER_TAG: ""}.items():
         found.add_word(f" {phrase} ", (phrase, label))
     found.make_automaton()
     return found
@@ -127,6 +156,15 @@ def phrase_places(automaton, words: list[bytes]) -> Iterator[tuple[int, str, str
         yield n - phrase.count(" ") - 1, phrase, label
 
 
+def tag_expressions(text: bytes, tags: set[int]) -> Iterator[str]:
+    """What follows the identifier tags that begin at the given words, up to the end of their lines."""
+    last_words = {first + IDENTIFIER_TAG.count(" ") for first in tags}
+    for i, word in enumerate(_WORD.finditer(text) if tags else ()):
+        rest = _REST_OF_TAG.match(text, word.end()) if i in last_words else None
+        if rest:
+            yield rest[1].decode(errors="replace")
+
+
 def scan_text(automaton, text: bytes | None) -> dict:
     """Licence findings of one text."""
     words = alnum_words(text)
@@ -135,15 +173,19 @@ def scan_text(automaton, text: bytes | None) -> dict:
     places: list[int] = []
     scores: list[float] = []
     longest: dict[int, str] = {}
+    tags: set[int] = set()
     for first, phrase, label in phrase_places(automaton, words):
-        labels.add(label)
-        longest[first] = label if len(phrase) >= len(longest.get(first, "")) else longest[first]
+        if phrase == IDENTIFIER_TAG:
+            tags.add(first)
+            continue
+        longest[first] = label  # of the phrases that begin at a word, the longest ends last
         if phrase in BASE_PHRASES:
             base.add(label)
             places.append(first)
+    labels |= base | set(longest.values())
     scores += map(freedom, longest.values())
-    for tag in _TAG.finditer(text or b""):
-        terms = postfix(tag[1].decode(errors="replace"))
+    for expression in tag_expressions(text or b"", tags):
+        terms = postfix(expression)
         if terms:
             names, free = evaluate(terms)
             labels |= names

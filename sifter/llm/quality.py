@@ -14,8 +14,10 @@ from sifter.llm.texts import documents
 
 WHITE = "[ \\t-\\r]"
 SYMBOLS = "[#*$%&|<>]"
-# Marks that end or part sentences, in Latin, Arabic, Devanagari and CJK writing.
-SENTENCE_MARKS = "[.!?,;:…؟।。！？、，]"
+# Marks that end or part sentences: Latin and Greek; Arabic and Urdu; Devanagari; CJK; Ethiopic; Armenian; Burmese; Khmer.
+SENTENCE_MARKS = "[.!?,;:…·" "؟،؛۔" "।॥" "。！？、，；：" "።፣፤፥፧" "։՝՞՜" "၊။" "។៕" "]"
+# Writing that parts sentences with spaces or by other means.
+UNMARKED_LETTERS = "[\\p{IsThai}\\p{IsLao}\\p{IsTibetan}\\p{IsMongolian}]"
 # A word with two or more marks in a row that prose doesn't put there.
 CLUTTERED_WORD = "[^ ](?:[#*$%&|<>=_~]{2,}|!{2,})(?= |$)"
 # Four or more short items, parted by menu signs.
@@ -37,14 +39,14 @@ def failed_line(line: Column, least_words: int = 12) -> Column:
 
     Boilerplate phrases only fail short lines, as prose may quote them. Of
     punctuation, a line fails if marks clutter a third of its words, or if it
-    has ``least_words`` words and no sentence mark at all.
+    has ``least_words`` words and no sentence mark at all, unless its writing uses none.
     """
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
     clutter = F.length(line) - F.length(F.regexp_replace(line, CLUTTERED_WORD, ""))
     return (
         line.rlike(MENU)
         | ((F.length(line) < 200) & line.rlike(BOILERPLATE))
-        | ((spaces >= least_words - 1) & ~line.rlike(SENTENCE_MARKS))
+        | ((spaces >= least_words - 1) & ~line.rlike(f"{SENTENCE_MARKS}|{UNMARKED_LETTERS}"))
         | (line.rlike(CLUTTERED_WORD) & (clutter >= spaces + 1))
     )
 

@@ -35,6 +35,21 @@ def test_quality(spark):
     assert quality.quality_rules(frame(spark, texts)).where("kept AND row.doc_id > 99").count() == 0
 
 
+def test_good_lines_of_many_scripts_are_kept(spark):
+    # Made-up words of each script's letters, with the mark that ends its sentences.
+    scripts = {
+        "latin": ("a", "."), "cyrillic": ("а", "."), "greek": ("α", "·"), "urdu": ("ا", "۔"), "arabic": ("ب", "،"), "hindi": ("क", "।"),
+        "amharic": ("ሀ", "።"), "armenian": ("ա", "։"), "burmese": ("က", "။"), "khmer": ("ក", "។"), "thai": ("ก", ""), "lao": ("ກ", ""),
+        "unmarked": ("a", ""),
+    }
+    rows = []
+    for name, (letter, mark) in scripts.items():
+        words = ["".join(chr(ord(letter) + int(d)) for d in f"{i:03}") for i in range(104)]
+        rows.append((name, "\n".join(" ".join(words[i : i + 13]) + mark for i in range(0, 104, 13))))
+    judged = quality.quality_rules(spark.createDataFrame(rows, "name string, text string")).where("kept")
+    assert {r.row.name for r in judged.collect()} == set(scripts) - {"unmarked"}
+
+
 @pytest.mark.parametrize("block_bytes", [4_000_000, 40])
 def test_benchmark_passages(spark, block_bytes):
     ten = "one two three four five six seven eight nine ten"
@@ -55,6 +70,24 @@ def test_licence_expressions():
     assert licences.postfix("AND mit") == licences.postfix("") == [] and licences.postfix("mit) x") == ["mit"]
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee", "isc"),
+    ("Licensed under the Apache License, Version 2.0", "apache"),
+    ("Creative Commons Attribution 4.0 International", "cc-by"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "cc-by-nc-sa"),
+    ("distributed under the GNU GPL v3", "gpl"),
+    ("the terms of the Mozilla Public License, v. 2.0", "mpl"),
+    ("This is free and unencumbered software released into the public domain.", "public-domain,unlicense"),
+    ("Eclipse Public License - v 2.0", "epl"),
+    ("We removed the public domain photo", ""),
+    ("é; SPDX-License-Identifier: MIT OR Apache-2.0\r\nspdx license identifier", "apache-2.0,mit"),
+])
+def test_notices_of_common_licences(text, labels):
+    assert licences.scan_text(licences.notice_automaton(), text.encode())["labels"] == labels
+
+
 def test_licences(spark):
     texts = ["All rights reserved. CC-BY cc by! General Public License", "// SPDX-License-Identifier: MIT OR GPL-2.0", None, "", "cc byte"]
     got = {r.doc_id: r for r in licences.licence_notices(frame(spark, texts)).collect()}
