@@ -62,8 +62,9 @@ def ad_contact_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_ad_contacts(spark: SparkSession, folder: str, sink: str, checkpoint: str, file_glob: str = "*.parquet") -> DataFrame:
-    _run(ad_contact_stream(capture_stream(spark, folder, file_glob)), sink, checkpoint)
-    return spark.read.parquet(sink).select(
+    contacts = ad_contact_stream(capture_stream(spark, folder, file_glob))
+    _run(contacts, sink, checkpoint)
+    return spark.read.schema(contacts.schema).parquet(sink).select(
         "page_id", "url_key", "fetched_at", "name", "category", "number"
     )
 

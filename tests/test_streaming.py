@@ -102,3 +102,22 @@ def test_new_ads_per_hour_equals_table_at_rest(spark, sf001, scratch):
     host = F.regexp_extract("url_key", r"^[a-z]+://([^/:?#]*)", 1)
     batch = first.groupBy(host.alias("host"), utc_hour(F.col("t")).alias("hour_start")).agg(F.count(F.lit(1)).alias("ads"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_capture_streams_read_a_table_of_part_files(spark, sf001, scratch):
+    from sifter.plans import streams
+    from sifter.sources.tables import read_captures
+
+    read_captures(spark, sf001).repartition(3).write.parquet(os.path.join(scratch, "captures.parquet"))
+    for query in (streams.stream_ad_contacts, streams.stream_dedup_captures, streams.stream_new_ads_per_hour):
+        one, parts = query(spark, sf001), query(spark, scratch)
+        assert one.count() > 0
+        assert sorted(map(repr, parts.collect())) == sorted(map(repr, one.collect()))
+
+
+def test_ad_contact_stream_without_captures_is_empty(spark, scratch):
+    from sifter.streaming.captures import run_ad_contacts
+
+    src = os.path.join(scratch, "in")
+    os.mkdir(src)
+    assert run_ad_contacts(spark, src, os.path.join(scratch, "o"), os.path.join(scratch, "c")).count() == 0
