@@ -37,4 +37,4 @@ def stream_new_ads_per_hour(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_phone_rows(spark: SparkSession, base: str) -> DataFrame:
     sink, ckpt = _paths(spark, "stream-phones")
-    return ss.run_phone_rows(spark, base, sink, ckpt, "contact_sheets.parquet")
+    return ss.run_phone_rows(spark, stream_path(base, "contact_sheets"), sink, ckpt, "*")

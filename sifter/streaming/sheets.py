@@ -29,9 +29,9 @@ def phone_row_stream(stream: DataFrame) -> DataFrame:
 
 
 def run_phone_rows(spark: SparkSession, folder: str, sink: str, checkpoint: str, file_glob: str = "*.parquet") -> DataFrame:
+    rows = phone_row_stream(sheet_stream(spark, folder, file_glob))
     q = (
-        phone_row_stream(sheet_stream(spark, folder, file_glob))
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -39,4 +39,4 @@ def run_phone_rows(spark: SparkSession, folder: str, sink: str, checkpoint: str,
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(sink)
+    return spark.read.schema(rows.schema).parquet(sink)

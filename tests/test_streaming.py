@@ -121,3 +121,13 @@ def test_ad_contact_stream_without_captures_is_empty(spark, scratch):
     src = os.path.join(scratch, "in")
     os.mkdir(src)
     assert run_ad_contacts(spark, src, os.path.join(scratch, "o"), os.path.join(scratch, "c")).count() == 0
+
+
+def test_phone_row_stream_reads_a_table_of_part_files(spark, sf001, scratch):
+    from sifter.plans.streams import stream_phone_rows
+    from sifter.sources.tables import read_contact_sheets
+
+    read_contact_sheets(spark, sf001).repartition(3).write.parquet(os.path.join(scratch, "contact_sheets.parquet"))
+    one, parts = stream_phone_rows(spark, sf001), stream_phone_rows(spark, scratch)
+    assert one.count() > 0
+    assert sorted(map(repr, parts.collect())) == sorted(map(repr, one.collect()))
