@@ -3,6 +3,8 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from sifter.sources.captures import one_of_each, read_buckets, scan_captures, store_buckets
 from sifter.sources.tables import Store
 
@@ -30,3 +32,13 @@ def test_copies_go(spark, data_dir):
     captures = Store(spark, os.path.join(data_dir, "odd")).captures
     rows = one_of_each(captures).select("page_id", "url").collect()
     assert len(rows) == len(set(rows)) == captures.select("page_id").distinct().count() < captures.count()
+
+
+def test_captures_of_one_url_are_chosen_without_a_shuffle(spark, sf001):
+    from sifter.plans.pages import FRONT_PAGE, captures_of
+
+    captures = Store(spark, sf001).captures
+    rows = captures_of(captures, FRONT_PAGE)
+    assert rows.count() == captures.where((F.col("url") == FRONT_PAGE) & F.col("status").between(200, 299)).count() > 0
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
