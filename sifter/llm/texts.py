@@ -82,6 +82,7 @@ def map_texts(
     rows: Callable[[Iterator[list[list]]], Iterator[dict[str, list]]],
     schema: str,
     carry: bool = False,
+    at_once: int | None = None,
 ) -> DataFrame:
     """Run ``rows`` over the tasks' Arrow batches and return its columns.
 
@@ -90,6 +91,7 @@ def map_texts(
     list of columns (Python lists), and yields dicts of output columns (lists or arrays). With
     ``carry`` it yields one row for each it gets, and the result begins with the
     whole input row as a struct named ``row``, so that no column name can clash.
+    ``at_once`` bounds the rows that are Python objects at a time, however many a batch holds.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -106,8 +108,10 @@ def map_texts(
 
         def read():
             for batch in batches:
-                held[:] = batch.columns[: int(carry)]
-                yield [c.to_pylist() for c in batch.columns[int(carry) :]]
+                for start in range(0, batch.num_rows, at_once) if at_once else (0,):
+                    part = batch.slice(start, at_once)
+                    held[:] = part.columns[: int(carry)]
+                    yield [c.to_pylist() for c in part.columns[int(carry) :]]
 
         for out in rows(read()):
             made = [c if isinstance(c := out[name], pa.Array) else pa.array(c, kind) for name, kind in types]

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -124,6 +125,22 @@ def test_scores(spark, sf001):
     assert sorted(r.n_tokens for r in odd) == [1, 1, 1, 1, 3] and all(r.score <= 0 and r.n_known == 0 for r in odd)
 
 
+def test_each_training_word_has_the_class_of_its_neighbours(spark):
+    # Made-up words of two kinds that take turns; all end alike, and most are not among the most frequent.
+    draw = random.Random(1)
+    kinds = [[f"{k}{i}xx" for i in range(1500)] for k in "nv"]
+    weights = [1 / (i + 50) for i in range(1500)]
+    texts = [" ".join(w for pair in zip(*(draw.choices(k, weights, k=40) for k in kinds)) for w in pair) for _ in range(1500)]
+    nouns, verbs = (k[900:1300] for k in kinds)
+    turns = " ".join(w for pair in zip(nouns, verbs) for w in pair)
+    blocks = " ".join([*nouns, *verbs])
+    for most_frequent in (100_000, 1000):
+        got = classes.score_documents(frame(spark, [turns, blocks]), frame(spark, texts), most_frequent=most_frequent).collect()
+        score = {r.doc_id: r.score for r in got if r.n_tokens > 1}
+        # Words that take turns are about twice as likely as under one common class, the others much less.
+        assert score[0] > score[1] + 400
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id % 5 = 0 OR text IS NULL")
