@@ -3,9 +3,10 @@
 1. Every string of ``length`` bytes gets the smallest hash among the short strings in
    it as its anchor, so equal strings have equal anchors. Neighbours mostly share
    one: a text becomes a few fragments, each with the strings of one anchor.
-2. Only fragments whose anchor occurs in several documents go on. They are cut from
-   the texts and brought together by anchor.
-3. Where an anchor has different fragments, these are indexed in shards, each with its
+2. Fragments are told apart by a digest, and equal ones are indexed once: only the
+   fragments of the first document that holds them go on, if others with their anchor
+   stand in another document. They are cut from the texts and brought together by anchor.
+3. The different fragments of an anchor are indexed in shards, each with its
    Burrows-Wheeler transform. The transforms are merged by refining their
    interleaving: each pass takes the two bytes before every suffix, so after h passes it
    orders all suffixes by their first 2h bytes and knows which ones share them, without
@@ -13,8 +14,8 @@
    ``length`` bytes with all its places.
 4. Bytes inside a string that starts in a document with a smaller id are removed.
 
-An anchor with very many places (a passage that a third of all documents hold) is not
-gathered in one task: its strings are grouped one by one, summed up before the shuffle.
+The fragments of an anchor with very many different ones are not gathered in one task:
+their strings are grouped one by one, summed up before the shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ANCHOR_BYTES = 20
 TEXT_BLOCK = 1 << 22
 MERGE_BYTES = 2_000_000
 SHARD_BYTES = 100_000
+PLACES_AT_ONCE = 200_000
+COPY, COMPARED, CROWDED = 0, 1, 2
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9)]
 
 
@@ -51,23 +54,37 @@ def _rolling_hash(data: np.ndarray, width: int) -> np.ndarray:
     return out ^ (out >> np.uint64(29))
 
 
-def anchored_fragments(text: bytes | None, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first byte and end of each fragment; each string of ``length`` bytes is in one."""
+def anchored_fragments(text: bytes | None, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, digest, first byte and end of each fragment; each string of ``length`` bytes is in one.
+
+    A fragment has at most ``length - width + 1`` strings, ``width`` being an anchor's bytes.
+    """
     found = []
     data = np.frombuffer(text or b"", np.uint8)
     width = min(ANCHOR_BYTES, length)
+    most = length - width + 1
     for start in range(0, len(data) - length + 1, TEXT_BLOCK):
-        low = _rolling_hash(data[start : start + TEXT_BLOCK + length - 1], width)
+        hashes = low = _rolling_hash(data[start : start + TEXT_BLOCK + length - 1], width)
         n, span = len(low) - (length - width), 1
         while span <= length - width:
             step = min(span, length - width + 1 - span)
             low = np.minimum(low[:-step], low[step:])
             span += step
         begins = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
-        ends = np.concatenate([begins[1:], [n]]) - 1 + length
-        found.append((low[begins].view(np.int64), start + begins, start + ends))
+        parts = -(-np.diff(begins, append=n) // most)
+        if parts.max() > 1:
+            # The text repeats itself here, and its anchor with it.
+            inside = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            begins = np.repeat(begins, parts) + most * inside
+        ends = np.append(begins[1:], n) - 1 + length
+        # The hashes of pieces that together cover the fragment.
+        digest = (ends - begins).astype(np.uint64)
+        for at in range(0, most - 1 + length, width):
+            digest = (digest ^ hashes[np.minimum(begins + at, ends - width)]) * _ODD[1]
+            digest ^= digest >> np.uint64(32)
+        found.append((low[begins].view(np.int64), digest.view(np.int64), start + begins, start + ends))
     if not found:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -137,6 +154,34 @@ def first_holders(fragments: list[bytes], docs: list[int], length: int) -> list[
     return np.split(least[interval[places]], np.cumsum(counts)[:-1])
 
 
+def likely_sharers(fragments: list[bytes], anchors: list[int], docs: list[int], length: int) -> list[int]:
+    """Numbers of the fragments that may share a string of ``length`` bytes with another document's.
+
+    Half of what such a string has besides its anchor, or more, stands on one side of the
+    anchor. So fragments that share one also share an anchor with that many bytes beside it.
+    """
+    if not fragments:
+        return []
+    width = min(ANCHOR_BYTES, length)
+    beside = (length - width + 1) // 2
+    ends = np.cumsum([len(f) + 1 for f in fragments]) - 1
+    begins = np.append(0, ends[:-1] + 1)
+    data = np.frombuffer(b"\xff".join(fragments) + b"\xff", np.uint8)
+    hashes = _rolling_hash(data, width)
+    own = np.repeat(np.arange(len(fragments)), ends - begins + 1)[: len(hashes)]
+    at = np.flatnonzero(hashes == np.array(anchors, np.int64).view(np.uint64)[own])
+    own = own[at]
+    before, after = at - beside >= begins[own], at + width + beside <= ends[own]
+    longer = _rolling_hash(data, width + beside)
+    _, keys = np.unique(np.concatenate([longer[at[before] - beside], longer[at[after]]]), return_inverse=True)
+    own = np.concatenate([own[before], own[after]])
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    doc = np.array(docs, np.int64)[own[order]]
+    several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
+    return np.unique(own[several[keys]]).tolist()
+
+
 def repeated_spans(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """(doc, first byte, end) of what earlier documents hold, from (anchor, doc, first byte, fragment)."""
     first: dict[bytes, int] = {}
@@ -147,6 +192,7 @@ def repeated_spans(rows: list[tuple[int, int, int, bytes]], length: int) -> list
         anchor_of[fragment] = anchor
     kinds = Counter(anchor_of.values())
     mixed = [f for f, anchor in anchor_of.items() if kinds[anchor] > 1]
+    mixed = [mixed[i] for i in likely_sharers(mixed, [anchor_of[f] for f in mixed], [first[f] for f in mixed], length)]
     holders = dict(zip(mixed, first_holders(mixed, [first[f] for f in mixed], length), strict=True))
     spans = []
     for _, doc, start, fragment in rows:
@@ -193,12 +239,67 @@ def _find_anchors(length: int):
                 yield {
                     "doc_id": np.repeat(np.array(ids[at : at + 500], np.int64), sizes),
                     "anchor": np.concatenate([f[0] for f in found]),
-                    "place": np.concatenate([f[1] << 32 | f[2] - f[1] for f in found]),
+                    "digest": np.concatenate([f[1] for f in found]),
+                    "place": np.concatenate([f[2] << 32 | f[3] - f[2] for f in found]),
                 }
 
     return rows
 
 
+def sorted_places(anchors: np.ndarray, digests: np.ndarray, docs: np.ndarray, most_together: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the places that matter, and what each is: COPY, COMPARED or CROWDED.
+
+    A copy's fragment stands in an earlier document too. Of the others, those go on whose
+    anchor has a fragment that begins in another document.
+    """
+    order = np.argsort(anchors, kind="stable")
+    new = np.diff(anchors[order]) != 0
+    alone = np.append(True, new) & np.append(new, True)
+    order = order[~alone]
+    if not len(order):
+        return order, order
+    order = order[np.lexsort((docs[order], digests[order], anchors[order]))]
+    anchor, digest, doc = anchors[order], digests[order], docs[order]
+    group = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    kind = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (digest[1:] != digest[:-1])))
+    first = np.repeat(doc[kind], np.diff(kind, append=len(doc)))
+    sizes = np.diff(group, append=len(doc))
+    several = np.repeat(np.minimum.reduceat(first, group) < np.maximum.reduceat(first, group), sizes)
+    copy = first < doc
+    crowded = np.repeat(np.add.reduceat(~copy, group, dtype=np.int64) > most_together, sizes)
+    what = np.where(copy, COPY, np.where(crowded, CROWDED, COMPARED))
+    chosen = copy | several
+    return order[chosen], what[chosen]
+
+
+def _choose_places(most_together: int):
+    """Keep the places that matter from rows that come sorted by anchor."""
+
+    def chosen(held: list[list[np.ndarray]]) -> dict[str, np.ndarray]:
+        anchors, digests, docs, places = (np.concatenate(c) for c in zip(*held, strict=True))
+        rows, what = sorted_places(anchors, digests, docs, most_together)
+        return {"doc_id": docs[rows], "anchor": anchors[rows], "place": places[rows], "what": what}
+
+    def rows(batches):
+        held: list[list[np.ndarray]] = []
+        size = 0
+        for columns in batches:
+            anchors = columns[0]
+            if not len(anchors):
+                continue
+            # Rows of the last anchor wait for those of the next batch.
+            cut = int(np.searchsorted(anchors, anchors[-1]))
+            if size >= PLACES_AT_ONCE and (cut or anchors[0] != held[-1][0][-1]):
+                yield chosen([*held, [c[:cut] for c in columns]])
+                held, size, columns = [], 0, [c[cut:] for c in columns]
+            held.append(columns)
+            size += len(columns[0])
+        if held:
+            yield chosen(held)
+
+    return rows
+
+
 def _cut_fragments(batches):
     for ids, texts, anchors, places in batches:
         for doc, text, own, packed in zip(ids, texts, anchors, places, strict=True):
@@ -234,22 +335,26 @@ def find_repeats(
     """(doc_id, begin, end) of byte spans that consist of strings an earlier document holds.
 
     A document's spans may touch and overlap. Rows with a NULL id take no part.
-    ``most_together`` is the number of places up to which an anchor is compared in one task.
+    ``most_together`` is the number of fragments up to which an anchor's are compared in one task.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
-    anchors = map_texts(
-        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, place long"
+    found = map_texts(
+        texts, {"doc_id": "bigint", "text": "binary"}, _find_anchors(length), "doc_id long, anchor long, digest long, place long"
+    )
+    together = found.repartition("anchor").sortWithinPartitions("anchor")
+    columns = dict.fromkeys(("anchor", "digest", "doc_id", "place"), "bigint")
+    places = map_texts(
+        together, columns, _choose_places(most_together), "doc_id long, anchor long, place long, what int", arrays=True
     )
-    shared = anchors.groupBy("anchor").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count(F.lit(1)).alias("n")
+    places = cut_lineage(places, "places")
+    copies = places.where(F.col("what") == COPY).select(
+        "doc_id", F.shiftright("place", 32).alias("begin"), F.expr("(place >> 32) + (place & 4294967295)").alias("end")
     )
-    shared = shared.where("low < high").select("anchor", (F.col("n") > most_together).alias("crowded"))
-    places = cut_lineage(anchors.join(shared, "anchor"), "shared-anchors")
-    together = _fragments(texts, places.where("NOT crowded")).repartition("anchor").sortWithinPartitions("anchor")
+    compared = _fragments(texts, places.where(F.col("what") == COMPARED)).repartition("anchor").sortWithinPartitions("anchor")
     columns = {"anchor": "bigint", "doc_id": "bigint", "begin": "bigint", "fragment": "binary"}
-    spans = map_texts(together, columns, _compare(length), "doc_id long, begin long, end long")
-    crowded = places.where("crowded")
+    spans = copies.union(map_texts(compared, columns, _compare(length), "doc_id long, begin long, end long"))
+    crowded = places.where(F.col("what") == CROWDED)
     if not crowded.isEmpty():
         spans = spans.union(_crowded_spans(_fragments(texts, crowded), length))
     return spans

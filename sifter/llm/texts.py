@@ -83,6 +83,7 @@ def map_texts(
     schema: str,
     carry: bool = False,
     at_once: int | None = None,
+    arrays: bool = False,
 ) -> DataFrame:
     """Run ``rows`` over the tasks' Arrow batches and return its columns.
 
@@ -92,6 +93,7 @@ def map_texts(
     ``carry`` it yields one row for each it gets, and the result begins with the
     whole input row as a struct named ``row``, so that no column name can clash.
     ``at_once`` bounds the rows that are Python objects at a time, however many a batch holds.
+    With ``arrays`` the columns, numbers without NULLs, come as numpy arrays instead of lists.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -111,7 +113,7 @@ def map_texts(
                 for start in range(0, batch.num_rows, at_once) if at_once else (0,):
                     part = batch.slice(start, at_once)
                     held[:] = part.columns[: int(carry)]
-                    yield [c.to_pylist() for c in part.columns[int(carry) :]]
+                    yield [c.to_numpy() if arrays else c.to_pylist() for c in part.columns[int(carry) :]]
 
         for out in rows(read()):
             made = [c if isinstance(c := out[name], pa.Array) else pa.array(c, kind) for name, kind in types]

@@ -95,6 +95,17 @@ def test_removed_bytes_equal_brute_force(docs, monkeypatch, length, most_togethe
         assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_copies_are_not_brought_together(spark, monkeypatch):
+    cut = []
+    fragments = repeats._fragments
+    monkeypatch.setattr(repeats, "_fragments", lambda texts, places: cut.append(places.count()) or fragments(texts, places))
+    rows = [(i, f"{prose(20)} {PASSAGE} {prose(20)}") for i in range(40)]
+    found = repeats.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == set(range(1, 40))
+    # Only the passage's edges differ between documents; its inside is a copy in all but the first.
+    assert sum(cut) < 40 * len(PASSAGE) / 16 / 2
+
+
 def test_shards_merge_like_one_text(monkeypatch):
     monkeypatch.setattr(repeats, "SHARD_BYTES", 300)
     fragments = list({prose(15).encode()[: RND.randrange(60, 90)] for _ in range(60)}) + [PASSAGE.encode()[k : k + 70] for k in range(9)]
