@@ -1,8 +1,11 @@
 """Markup cases for the extraction presets."""
 
+import random
+from html.parser import HTMLParser
+
 import pytest
 
-from sifter.functions.html import Field, Match, evaluate, parse_attributes, parse_html
+from sifter.functions.html import Field, Match, _TreeBuilder, evaluate, parse_attributes, parse_html
 from sifter.operators.extract import AD_LINKS, CATEGORY, NAME, NEXT_LINK, NUMBER, extract_fields
 
 
@@ -105,3 +108,23 @@ def test_end_tags_close_open_paragraphs_but_not_cells():
 def test_title_is_text():
     title = Field("title", Match(tag="title"), output="all_text")
     assert ev("<title>A &amp; <b>B</b> &raquo;</title><p>C", title) == "A & <b>B</b> »"
+
+
+def test_plain_tags_give_the_same_tree_as_the_general_parser(monkeypatch):
+    # Made-up markup with plain tags next to odd ones.
+    pieces = [
+        '<a href="x>y" HREF="z" class="b c">', "</a>", "<A\nid=\"1\">", "<p>", "</P>", "<td>", '<br class="">', "<b/>", "</b >", "a > b",
+        "<i x=1>", '<i x="&amp;">', "<title>", "</title>", "<script>", "</script>", '<u a="1"b="2">', "<s\t>", "</>", "< p>", '<x-y z="1">', "<!-- c -->", '<i q="',
+    ]
+    rnd = random.Random(5)
+    pages = ["".join(rnd.choice(pieces) for _ in range(12)) for _ in range(3000)]
+
+    def trees():
+        return [[(e.tag, e.attrs, e.parent.order, [getattr(c, "value", None) for c in e.children]) for e in parse_html(p)] for p in pages]
+
+    plain = trees()
+    general = []
+    for name in ("parse_starttag", "parse_endtag"):
+        whole = getattr(HTMLParser, name)
+        monkeypatch.setattr(_TreeBuilder, name, lambda self, i, whole=whole: general.append(i) or whole(self, i))
+    assert trees() == plain and general
