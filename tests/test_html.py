@@ -128,3 +128,14 @@ def test_plain_tags_give_the_same_tree_as_the_general_parser(monkeypatch):
         whole = getattr(HTMLParser, name)
         monkeypatch.setattr(_TreeBuilder, name, lambda self, i, whole=whole: general.append(i) or whole(self, i))
     assert trees() == plain and general
+
+
+def test_plain_markup_is_read_in_one_go(monkeypatch):
+    calls = []
+    read = _TreeBuilder.parse_starttag
+    monkeypatch.setattr(_TreeBuilder, "parse_starttag", lambda self, i: calls.append(i) or read(self, i))
+    row = '<tr><td class="a">1 &amp; 2</td><td><a href="?p=1&amp;q=2">x</a></td></tr>'
+    elements = parse_html(f"<table>{row * 50}</table>")
+    assert calls == [0]
+    assert [e.tag for e in elements] == ["table"] + ["tr", "td", "td", "a"] * 50
+    assert elements[-1].attrs == {"href": "?p=1&q=2"} and elements[-3].direct_texts()[0].value == "1 & 2"
